@@ -103,3 +103,63 @@ class VersionedTable:
         record = self.spark.createDataFrame([(version, folder, rows)], _COMMIT_SCHEMA)
         record.coalesce(1).write.mode("append").json(f"{self.root}/commits")
         return version
+
+
+_BATCH_SCHEMA = "batch BIGINT, attempt STRING"
+
+
+class ChangeLog:
+    """Append-only log of keyed updates, one committed folder per batch.
+
+    A streaming job writes what each micro-batch changed. Every attempt at a
+    batch writes to its own new folder ``data/batch=<n>/attempt=<id>`` and
+    then appends a commit record, so a batch that is retried after a failure
+    never overwrites or deletes an earlier attempt; readers only see
+    committed attempts, one per batch.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def append(self, batch_id: int, df: DataFrame) -> None:
+        attempt = "a" + uuid.uuid4().hex[:12]
+        df.write.mode("errorifexists").parquet(f"{self.root}/data/batch={batch_id}/attempt={attempt}")
+        record = self.spark.createDataFrame([(batch_id, attempt)], _BATCH_SCHEMA)
+        record.coalesce(1).write.mode("append").json(f"{self.root}/commits")
+
+    def _commits(self) -> DataFrame | None:
+        try:
+            commits = self.spark.read.schema(_BATCH_SCHEMA).json(f"{self.root}/commits")
+        except AnalysisException:
+            return None
+        return commits.groupBy("batch").agg(F.min("attempt").alias("attempt"))
+
+    def batches(self) -> list[int]:
+        commits = self._commits()
+        return [] if commits is None else sorted(r["batch"] for r in commits.select("batch").collect())
+
+    def read(self, before_batch: int | None = None) -> DataFrame | None:
+        """All committed rows, with their ``batch``; None before any commit."""
+        commits = self._commits()
+        if commits is None:
+            return None
+        data = (
+            self.spark.read.option("basePath", f"{self.root}/data")
+            .parquet(f"{self.root}/data")
+            .withColumn("attempt", F.col("attempt").cast("string"))
+        )
+        if before_batch is not None:
+            commits = commits.where(F.col("batch") < before_batch)
+        return data.join(F.broadcast(commits), ["batch", "attempt"], "left_semi").drop("attempt")
+
+    def latest(self, key: Sequence[str] | str, order: Sequence[str] = ()) -> DataFrame | None:
+        """The last committed row per key, by batch and then ``order``."""
+        rows = self.read()
+        if rows is None:
+            return None
+        keys = [key] if isinstance(key, str) else list(key)
+        values = [c for c in rows.columns if c not in keys and c != "batch"]
+        ordering = F.struct(F.col("batch"), *[F.col(c) for c in order])
+        best = rows.groupBy(*keys).agg(F.max_by(F.struct(*[F.col(c) for c in values]), ordering).alias("_v"))
+        return best.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
