@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 # Token delimiters: space, tab, LF, CR and form feed, as a Java regex class.
 # Everything else (vertical tab, no-break spaces, zero-width space) is part of a token.
-TOKEN_PATTERN = r"[^ \t\n\r\f]+"
+DELIMITER_RUN = r"[ \t\n\r\f]+"
 
 # Line terminators for line-oriented scans: CRLF, CR or LF.
 LINE_BREAK = r"\r\n|\r|\n"
@@ -54,7 +54,9 @@ def token_array(text: Column | str) -> Column:
     Tokens are maximal runs of characters other than space, tab, LF, CR and
     form feed; delimiter runs never yield empty tokens. Null text gives null.
     """
-    return F.regexp_extract_all(_col(text), F.lit(TOKEN_PATTERN), F.lit(0))
+    # Splitting on delimiter runs leaves '' only before a leading or after a
+    # trailing delimiter; removing '' leaves exactly the tokens.
+    return F.array_remove(F.split(_col(text), DELIMITER_RUN, -1), "")
 
 
 def line_array(text: Column | str) -> Column:

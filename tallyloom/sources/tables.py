@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.text import decode_utf8
-from tallyloom.session import broadcast_if_small
+from tallyloom.session import BROADCAST_ROW_LIMIT
 
 # The stop list a word count uses when the caller names none.
 DEFAULT_STOP_LIST = "/config/stopwords/basic.txt"
@@ -54,10 +54,12 @@ def stop_words_of(lists: DataFrame, list_path: str | None) -> DataFrame:
     if list_path is None:
         raise MissingInput("a stop-word list is required")
     lines = lists.where(F.col("list_path") == F.lit(list_path))
-    if lines.limit(1).count() == 0:
+    n_lines = lines.count()
+    if n_lines == 0:
         raise MissingInput(f"no stop-word list at {list_path}")
     words = lines.where(F.col("entry") != "").select(F.col("entry").alias("word")).distinct()
-    return broadcast_if_small(words)
+    # The file's line count bounds the number of distinct words.
+    return F.broadcast(words) if n_lines <= BROADCAST_ROW_LIMIT else words
 
 
 def stop_words(spark: SparkSession, folder: str, list_path: str | None = DEFAULT_STOP_LIST) -> DataFrame:
