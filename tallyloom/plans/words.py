@@ -285,25 +285,34 @@ def stopword_hits(spark: SparkSession, folder: str, list_path: str | None = DEFA
 
 def stop_list_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """For every stop-word file: occurrences and distinct words it would remove,
-    and the removed share of all tokens."""
+    and the removed share of all tokens.
+
+    Tokens are counted once. The per-list sums and the grand total come out of
+    one aggregation over the union of two views of those counts, so both read
+    the same shuffle. A token is never empty, so empty entries need no filter:
+    they match nothing.
+    """
     lists = stop_lists(spark, folder)
-    entries = broadcast_if_small(
-        lists.where(F.col("entry") != "").select("list_id", F.col("entry").alias("word")).distinct()
-    )
+    entries = broadcast_if_small(lists.select("list_id", F.col("entry").alias("word")).distinct())
     counts = token_counts(spark, folder)
-    total = counts.agg(F.sum("cnt")).scalar()
-    per_list = counts.join(entries, "word", "inner").groupBy("list_id").agg(
-        F.sum("cnt").alias("removed"), F.count(F.lit(1)).alias("words")
+    matched = counts.join(entries, "word", "inner").select("list_id", "cnt", F.lit(1).alias("hit"))
+    everything = counts.select(F.lit(None).cast("bigint").alias("list_id"), "cnt", F.lit(0).alias("hit"))
+    sums = matched.unionByName(everything).groupBy("list_id").agg(
+        F.sum("cnt").alias("removed"), F.sum("hit").alias("words")
     )
+    # sums has one row per list plus the total row; a window over it is tiny.
+    total = F.max(F.when(F.col("list_id").isNull(), F.col("removed"))).over(Window.partitionBy())
+    per_list = sums.withColumn("_total", total).where(F.col("list_id").isNotNull())
     ids = lists.select("list_id", "list_path").distinct()
     out = ids.join(per_list, "list_id", "left")
     removed = F.coalesce("removed", F.lit(0)).cast("bigint")
+    grand = F.max("_total").over(Window.partitionBy())
     return out.select(
         "list_id",
         "list_path",
         removed.alias("removed"),
         F.coalesce("words", F.lit(0)).cast("bigint").alias("words"),
-        F.when(F.coalesce(total, F.lit(0)) == 0, F.lit(0.0)).otherwise(removed / total).cast("double").alias("share"),
+        F.when(F.coalesce(grand, F.lit(0)) == 0, F.lit(0.0)).otherwise(removed / grand).cast("double").alias("share"),
     )
 
 
