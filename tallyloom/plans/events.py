@@ -21,6 +21,7 @@ from tallyloom.functions.text import (
     utc_day,
     utc_hour,
 )
+from tallyloom.operators.dedup import distinct_rows
 from tallyloom.operators.ordered import nearest_rank_percentiles
 from tallyloom.operators.tokens import remove_stopwords
 from tallyloom.session import spread
@@ -35,9 +36,10 @@ def lag_seconds():
 
 
 def event_dedup(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per distinct event_id with all columns unchanged."""
+    """One row per distinct event_id with all columns unchanged; only rows
+    whose id may repeat are shuffled (see ``operators.dedup``)."""
     events = stream_events(spark, folder)
-    return events.dropDuplicates(["event_id"]).select(*events.columns)
+    return distinct_rows(events).select(*events.columns)
 
 
 def duplicate_event_report(spark: SparkSession, folder: str) -> DataFrame:

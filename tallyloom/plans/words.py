@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.text import decode_utf8, line_array, token_array, utc_day
 from tallyloom.functions.unicode import normalize_words
+from tallyloom.operators.dedup import distinct_rows
 from tallyloom.operators.tokens import (
     count_words,
     remove_stopwords,
@@ -133,12 +134,13 @@ def word_count_by_lang(spark: SparkSession, folder: str, list_path: str | None =
 def word_count_dedup(spark: SparkSession, folder: str, list_path: str | None = DEFAULT_STOP_LIST) -> DataFrame:
     """Non-stop word counts with each event counted once.
 
-    Copies of an event are identical rows, so the distinct (event_id, body)
-    pairs are exactly the distinct events; that aggregate is itself computed
-    partially per task, so many copies of one event never meet in one task.
+    Copies of an event are identical rows. Only rows whose id may repeat are
+    de-duplicated through a shuffle (see ``operators.dedup``); that step is an
+    aggregate computed partially per task, so many copies of one event never
+    meet in one task.
     """
     stop = stop_words(spark, folder, list_path)
-    events = stream_events(spark, folder).select("event_id", "body").distinct()
+    events = distinct_rows(spread(stream_events(spark, folder).select("event_id", "body")))
     text = events.select(decode_utf8("body").alias("text"))
     return count_words(remove_stopwords(tokenize(text), stop))
 

@@ -133,3 +133,13 @@ def test_top_k_breaks_ties_by_word(spark):
     grouped = spark.createDataFrame([("s", "x", 2), ("s", "y", 3), ("t", "x", 1)], "stream STRING, word STRING, cnt BIGINT")
     got = rows_of(top_k_per_group(grouped, 1, ["stream"]), "stream", "rank", "word", "cnt")
     assert got == [("s", 1, "y", 3), ("t", 1, "x", 1)]
+
+
+def test_distinct_rows_keeps_one_copy_per_id(spark):
+    from tallyloom.operators.dedup import distinct_rows
+
+    rows = [(i, f"body {i}") for i in range(500)]
+    rows += [(7, "body 7")] * 1000 + [(42, "body 42")] * 3
+    df = spark.createDataFrame(rows, "event_id BIGINT, body STRING").repartition(5)
+    got = sorted(tuple(r) for r in distinct_rows(df).collect())
+    assert got == [(i, f"body {i}") for i in range(500)]
