@@ -25,8 +25,9 @@ from tallyloom.operators.legacy import (
     encode_count_store,
 )
 from tallyloom.operators.store import VersionedTable, upsert
+from tallyloom.operators.tokens import count_words, remove_stopwords
 from tallyloom.plans.keyvalue import LINE_ORDER, default_file, file_lines, load_file_pairs
-from tallyloom.plans.words import word_count
+from tallyloom.plans.words import event_tokens, word_count
 from tallyloom.session import fresh_dir
 from tallyloom.sources.tables import (
     DEFAULT_STOP_LIST,
@@ -112,18 +113,21 @@ def open_prop_store(spark: SparkSession, root: str, legacy: DataFrame) -> Versio
     return store
 
 
-def run_word_count(spark: SparkSession, folder: str, store: VersionedTable, list_path: str | None) -> int:
+def run_word_count(
+    spark: SparkSession, folder: str, store: VersionedTable, list_path: str | None, stop: DataFrame | None = None
+) -> int:
     """Count non-stop words over the whole log and upsert the counts: a counted
     word gets its new count (replacing, not adding to, the old one); stored
     words not counted now keep theirs. Returns the new version.
 
-    The stop list is resolved before anything is read or written, so a missing
-    list fails the job up front.
+    The stop list (``stop``, or the file ``list_path`` names) is resolved
+    before anything is read or written, so a missing list fails up front.
     """
-    if list_path is None:
-        raise MissingInput("the word-count job needs a stop-word list")
-    stop_words(spark, folder, list_path)
-    fresh = word_count(spark, folder, list_path)
+    if stop is None:
+        if list_path is None:
+            raise MissingInput("the word-count job needs a stop-word list")
+        stop = stop_words(spark, folder, list_path)
+    fresh = count_words(remove_stopwords(event_tokens(spark, folder, ()), stop))
     return store.commit(upsert(store.read(), fresh, "word"))
 
 
@@ -135,9 +139,9 @@ def word_count_job(
     legacy ``count_store`` table."""
     if list_path is None:
         raise MissingInput("the word-count job needs a stop-word list")
-    stop_words(spark, folder, list_path)
+    stop = stop_words(spark, folder, list_path)
     store = open_count_store(spark, store_root or fresh_dir(spark, "count-store"), count_store_raw(spark, folder))
-    run_word_count(spark, folder, store, list_path)
+    run_word_count(spark, folder, store, list_path, stop)
     return store.read()
 
 
@@ -149,10 +153,16 @@ def word_count_rerun(
     store_root: str | None = None,
 ) -> DataFrame:
     """Run the word-count job with one list, then again with another, on the
-    same store; words the second list removes keep their first-run counts."""
+    same store; words the second list removes keep their first-run counts.
+
+    Both lists are resolved before anything is written. The second run reads
+    the version the first one committed.
+    """
+    first_stop = stop_words(spark, folder, first_list)
+    second_stop = stop_words(spark, folder, second_list)
     store = open_count_store(spark, store_root or fresh_dir(spark, "count-store"), count_store_raw(spark, folder))
-    run_word_count(spark, folder, store, first_list)
-    run_word_count(spark, folder, store, second_list)
+    run_word_count(spark, folder, store, first_list, first_stop)
+    run_word_count(spark, folder, store, second_list, second_stop)
     return store.read()
 
 
