@@ -15,8 +15,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyloom.session import broadcast_if_small
-
 
 def _partitions(df: DataFrame) -> int:
     spark = df.sparkSession
@@ -51,9 +49,8 @@ def with_previous(
                  F.struct(*[F.col(k) for k in keys], ordering)).alias("_last")
     )
     before = Window.orderBy("_pid")
-    boundary = broadcast_if_small(
-        last.select(F.col("_pid"), F.lag("_last").over(before).alias("_before"))
-    )
+    # One row per partition: its size is bounded by the partition count.
+    boundary = F.broadcast(last.select(F.col("_pid"), F.lag("_last").over(before).alias("_before")))
     joined = local.join(boundary, "_pid", "left")
     same_key = F.lit(True)
     for i, k in enumerate(keys):
@@ -76,9 +73,10 @@ def rank_within_groups(df: DataFrame, groups: Sequence[str], order: Sequence[str
     local = ranged.withColumn("_local", F.row_number().over(w))
     slices = ranged.groupBy("_pid", *groups).agg(F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy(*groups).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = broadcast_if_small(
-        slices.select("_pid", *groups, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
-    )
+    # At most one row per (partition, group). Its size is only known at run
+    # time, so the join is left to adaptive execution, which broadcasts it when
+    # the measured side is small and keeps a shuffle join otherwise.
+    offsets = slices.select("_pid", *groups, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
     joined = local.join(offsets, on=["_pid", *groups], how="inner")
     return joined.withColumn(out, F.col("_offset") + F.col("_local")).drop("_pid", "_local", "_offset")
 
@@ -100,5 +98,5 @@ def nearest_rank_percentiles(
                       for name, p in probs.items()])
         ).alias("_t"),
     ).select(*groups, "_t._name", "_t._rank")
-    picked = ranked.join(broadcast_if_small(targets), on=[*groups, "_rank"], how="inner")
+    picked = ranked.join(targets, on=[*groups, "_rank"], how="inner")
     return picked.groupBy(*groups).pivot("_name", list(probs)).agg(F.first(value))
