@@ -147,15 +147,18 @@ def late_dropped_word_counts(spark: SparkSession, folder: str, list_path: str |
     stop, events = _window_rows(spark, folder, list_path)
     hour = utc_hour("ts")
     dropped = events.where(F.col("ingest_ts") >= hour + F.expr("INTERVAL 2 HOURS")).select(
-        hour.alias("window_start"), token_array(decode_utf8("body")).alias("toks")
-    )
-    occurrences = dropped.select("window_start", F.explode("toks").alias("word"), F.lit(1).alias("o"), F.lit(0).alias("r"))
-    holders = dropped.select(
-        "window_start", F.explode(F.array_distinct("toks")).alias("word"), F.lit(0).alias("o"), F.lit(1).alias("r")
-    )
-    kept = remove_stopwords(occurrences.unionByName(holders), stop)
+        hour.alias("window_start"), F.array_sort(token_array(decode_utf8("body"))).alias("toks")
+    )
+    # In a row's sorted tokens the first of each run of equal words marks one
+    # holding row, so a single explode yields occurrences and rows together.
+    n = F.size("toks")
+    previous = F.concat(F.array(F.lit(None).cast("string")), F.slice("toks", 1, F.greatest(n - 1, F.lit(0))))
+    first = F.zip_with("toks", previous, lambda cur, prev: F.coalesce(cur != prev, F.lit(True)))
+    flagged = dropped.select("window_start", F.explode(F.arrays_zip(F.col("toks").alias("word"), first.alias("first"))).alias("t"))
+    tokens = flagged.select("window_start", F.col("t.word").alias("word"), F.col("t.first").cast("int").alias("r"))
+    kept = remove_stopwords(tokens, stop)
     return kept.groupBy("window_start", "word").agg(
-        F.sum("o").cast("bigint").alias("cnt"), F.sum("r").cast("bigint").alias("rows")
+        F.count(F.lit(1)).alias("cnt"), F.sum("r").cast("bigint").alias("rows")
     )
 
 

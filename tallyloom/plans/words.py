@@ -373,12 +373,15 @@ def event_token_stats(spark: SparkSession, folder: str, list_path: str | None =
 
 
 def source_skew_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows, share of all rows and token occurrences per producing host."""
+    """Rows, share of all rows and token occurrences per producing host.
+
+    The total row count is a scalar subquery over the table, which Parquet
+    answers from its footers without reading any column.
+    """
     text = event_text(spark, folder, ("source",))
     per = text.groupBy("source").agg(
         F.count(F.lit(1)).alias("rows"),
         F.sum(F.coalesce(F.size(token_array("text")), F.lit(0))).cast("bigint").alias("tokens"),
     )
-    total = F.sum("rows").over(Window.partitionBy())
+    total = stream_events(spark, folder).agg(F.count(F.lit(1))).scalar()
     return per.select("source", "rows", (F.col("rows") / total).cast("double").alias("share"), "tokens")
-
