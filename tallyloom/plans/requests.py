@@ -110,7 +110,9 @@ def replay_run_requests(spark: SparkSession, folder: str, root: str | None = Non
     )
     props_store = VersionedTable(spark, f"{root}/prop_store")
     props_store.commit(decode_prop_store(prop_store_raw(spark, folder)).select("key", "value"))
-    good, _rejected = loadable_lines(prop_lines(spark, folder))
+    # Only the files some submission names are checked and loaded.
+    requested = prop_lines(spark, folder).join(kv_runs.select("file_path").distinct(), "file_path", "left_semi")
+    good, _rejected = loadable_lines(requested)
     loaded = good.join(kv_runs, "file_path", "inner")
     updates = latest_per_key(loaded, ["submitted_at", "run_id", "line_no"])
     props_store.commit(upsert(props_store.read(), updates, "key"))
