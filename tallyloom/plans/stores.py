@@ -44,10 +44,14 @@ log = logging.getLogger(__name__)
 # ---------------------------------------------------------------- codecs
 
 
-def count_store_decode(spark: SparkSession, folder: str) -> DataFrame:
-    """Stored word counts as (word, cnt); rows whose value is not 4 bytes are
-    left out (see ``count_store_bad_values``)."""
-    return decode_count_store(count_store_raw(spark, folder))
+def count_store_decode(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
+    """Stored word counts as (word, cnt). Rows whose value is not 4 bytes are
+    left out and written, with their length and bytes, to ``quarantine`` (a
+    fresh folder under the work folder by default) before the result is
+    returned."""
+    raw = count_store_raw(spark, folder)
+    _bad_values(raw).write.mode("errorifexists").parquet(quarantine or fresh_dir(spark, "count-store-quarantine"))
+    return decode_count_store(raw)
 
 
 def count_store_bad_values(spark: SparkSession, folder: str) -> DataFrame:
