@@ -1,0 +1 @@
+"""Column expressions over event text, property lines and stored bytes."""

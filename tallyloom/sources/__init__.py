@@ -1,0 +1 @@
+"""Readers for the table folder and for plain text files."""

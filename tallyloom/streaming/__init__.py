@@ -1,0 +1 @@
+"""Structured Streaming jobs: continuous word counts and key-value upserts."""
