@@ -151,7 +151,8 @@ class ChangeLog:
         )
         if before_batch is not None:
             commits = commits.where(F.col("batch") < before_batch)
-        return data.join(F.broadcast(commits), ["batch", "attempt"], "left_semi").drop("attempt")
+        # One commit row per batch; the planner sizes this join from the files.
+        return data.join(commits, ["batch", "attempt"], "left_semi").drop("attempt")
 
     def latest(self, key: Sequence[str] | str, order: Sequence[str] = ()) -> DataFrame | None:
         """The last committed row per key, by batch and then ``order``."""
