@@ -318,6 +318,25 @@ def stop_list_coverage(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def stop_word_candidates(
+    spark: SparkSession, folder: str, min_share: float = 0.2, list_path: str | None = DEFAULT_STOP_LIST
+) -> DataFrame:
+    """Words found in at least ``min_share`` of distinct events that the stop
+    list does not remove yet: the usual candidates for a stop list.
+
+    Columns: word, events (distinct events holding it), share (of all distinct
+    events). Distinct (event, word) pairs are folded per task before the
+    shuffle, and the number of events comes from a scalar subquery.
+    """
+    stop = stop_words(spark, folder, list_path)
+    pairs = event_tokens(spark, folder, ("event_id",)).distinct()
+    per_word = pairs.groupBy("word").agg(F.count(F.lit(1)).alias("events"))
+    total = stream_events(spark, folder).select("event_id").distinct().agg(F.count(F.lit(1))).scalar()
+    share = (F.col("events") / total).cast("double")
+    candidates = per_word.where(share >= F.lit(min_share)).select("word", "events", share.alias("share"))
+    return remove_stopwords(candidates, stop)
+
+
 # ---------------------------------------------------------------- per event
 
 

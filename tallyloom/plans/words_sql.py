@@ -161,3 +161,12 @@ SOURCE_SKEW_SQL = (
     "SELECT r.source, r.rows, r.rows / (SELECT count(*) FROM stream_events) AS share, coalesce(t.tokens, 0) AS tokens "
     "FROM r LEFT JOIN t ON t.source IS NOT DISTINCT FROM r.source"
 )
+
+STOP_WORD_CANDIDATES_SQL = (
+    with_tokens("event_id")
+    + ", stop AS (SELECT DISTINCT entry AS word FROM stop_lists WHERE list_path = '/config/stopwords/basic.txt' "
+    "AND entry <> ''), n AS (SELECT count(DISTINCT event_id) AS n FROM stream_events), "
+    "w AS (SELECT word, count(DISTINCT event_id) AS events FROM tok GROUP BY word) "
+    "SELECT word, events, events / (SELECT n FROM n) AS share FROM w "
+    "WHERE events / (SELECT n FROM n) >= 0.2 AND word NOT IN (SELECT word FROM stop)"
+)

@@ -41,6 +41,7 @@ PAIRS = [
     (words.stop_list_coverage, words_sql.STOP_LIST_COVERAGE_SQL),
     (words.event_token_stats, words_sql.EVENT_TOKEN_STATS_SQL),
     (words.source_skew_report, words_sql.SOURCE_SKEW_SQL),
+    (words.stop_word_candidates, words_sql.STOP_WORD_CANDIDATES_SQL),
     (events.event_dedup, events_sql.DISTINCT_EVENTS_SQL),
     (events.duplicate_event_report, events_sql.REDELIVERED_EVENTS_SQL),
     (events.event_body_invalid_utf8, events_sql.INVALID_UTF8_EVENTS_SQL),
