@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions.text import decode_utf8, line_array, token_array, utc_day
 from tallyloom.functions.unicode import normalize_words
 from tallyloom.operators.dedup import distinct_rows
+from tallyloom.operators.ordered import rank_within_groups
 from tallyloom.operators.tokens import (
     count_words,
     remove_stopwords,
@@ -211,6 +212,24 @@ def inverted_index(spark: SparkSession, folder: str, list_path: str | None = DEF
     return pairs.groupBy("word").agg(F.array_sort(F.collect_list("event_id")).alias("event_ids"))
 
 
+POSTING_BLOCK = 10_000
+
+
+def inverted_index_blocks(
+    spark: SparkSession, folder: str, block_size: int = POSTING_BLOCK, list_path: str | None = DEFAULT_STOP_LIST
+) -> DataFrame:
+    """Word -> event ids in blocks of at most ``block_size`` ascending ids.
+
+    Block ``b`` of a word holds its ids ranked b*block_size+1 to
+    (b+1)*block_size. Ranks come from a range-partitioned global numbering, so
+    a word found in most events is cut into many bounded rows and many tasks.
+    """
+    pairs = kept_tokens(spark, folder, list_path, ("event_id",)).distinct()
+    ranked = rank_within_groups(pairs, ["word"], ["event_id"], out="_rank")
+    blocks = ranked.withColumn("block", ((F.col("_rank") - 1) / F.lit(block_size)).cast("int"))
+    return blocks.groupBy("word", "block").agg(F.array_sort(F.collect_list("event_id")).alias("event_ids"))
+
+
 def word_bigram_count(spark: SparkSession, folder: str) -> DataFrame:
     """Occurrences of each pair of adjacent tokens within one body."""
     text = event_text(spark, folder, ())

@@ -170,3 +170,11 @@ STOP_WORD_CANDIDATES_SQL = (
     "SELECT word, events, events / (SELECT n FROM n) AS share FROM w "
     "WHERE events / (SELECT n FROM n) >= 0.2 AND word NOT IN (SELECT word FROM stop)"
 )
+
+INVERTED_INDEX_IN_BLOCKS_SQL = (
+    with_kept("event_id")
+    + ", d AS (SELECT DISTINCT word, event_id FROM kept), "
+    "r AS (SELECT word, event_id, row_number() OVER (PARTITION BY word ORDER BY event_id) AS rn FROM d) "
+    "SELECT word, CAST((rn - 1) // 10000 AS INTEGER) AS block, list_sort(list(event_id)) AS event_ids "
+    "FROM r GROUP BY word, (rn - 1) // 10000"
+)

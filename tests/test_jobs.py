@@ -33,6 +33,7 @@ PAIRS = [
     (words.new_words_by_day, words_sql.FIRST_DAY_OF_EACH_WORD_SQL),
     (words.word_document_frequency, words_sql.WORD_DOCUMENT_FREQUENCY_SQL),
     (words.inverted_index, words_sql.INVERTED_INDEX_SQL),
+    (words.inverted_index_blocks, words_sql.INVERTED_INDEX_IN_BLOCKS_SQL),
     (words.word_bigram_count, words_sql.ADJACENT_WORD_PAIRS_SQL),
     (words.word_case_variants, words_sql.CASE_VARIANTS_SQL),
     (words.word_length_distribution, words_sql.TOKEN_LENGTHS_PER_STREAM_SQL),
@@ -222,3 +223,17 @@ def test_word_count_plan_has_one_shuffle_a_broadcast_anti_join_and_no_python(spa
     assert "ReadSchema: struct<body:binary>" in df._jdf.queryExecution().explainString(
         spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
     )
+
+
+def test_index_blocks_reassemble_the_full_index(spark):
+    folder = data_dir("sf0.001")
+    full = {r["word"]: list(r["event_ids"]) for r in words.inverted_index(spark, folder).collect()}
+    blocks = {}
+    for r in words.inverted_index_blocks(spark, folder, block_size=3).collect():
+        blocks.setdefault(r["word"], {})[r["block"]] = list(r["event_ids"])
+    assert set(blocks) == set(full)
+    for word, ids in full.items():
+        parts = blocks[word]
+        assert sorted(parts) == list(range(len(parts)))
+        assert all(len(p) <= 3 for p in parts.values())
+        assert [i for b in sorted(parts) for i in parts[b]] == ids
