@@ -59,6 +59,13 @@ def token_array(text: Column | str) -> Column:
     return F.array_remove(F.split(_col(text), DELIMITER_RUN, -1), "")
 
 
+def length_of(arr: Column | str) -> Column:
+    """Number of elements, 0 for a null array, whatever the session's legacy
+    size-of-null setting."""
+    a = _col(arr)
+    return F.when(a.isNull(), F.lit(0)).otherwise(F.size(a))
+
+
 def line_array(text: Column | str) -> Column:
     """Lines of a text as an array, as a line-oriented text scan reads them.
 

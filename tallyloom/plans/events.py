@@ -16,6 +16,7 @@ from tallyloom.functions.text import (
     PADDING_CHARS,
     decode_utf8,
     is_valid_utf8,
+    length_of,
     seconds_between,
     token_array,
     utc_day,
@@ -90,7 +91,7 @@ def stream_daily_stats(spark: SparkSession, folder: str) -> DataFrame:
         "event_id",
         F.col("body").isNull().cast("int").alias("null_body"),
         (F.col("body").isNotNull() & ~is_valid_utf8("body")).cast("int").alias("bad"),
-        F.coalesce(F.size(token_array(decode_utf8("body"))), F.lit(0)).alias("toks"),
+        length_of(token_array(decode_utf8("body"))).alias("toks"),
     )
     per_event = rows.groupBy("stream", "day", "event_id").agg(
         F.count(F.lit(1)).alias("n"), F.sum("null_body").alias("nb"), F.sum("bad").alias("bad"), F.sum("toks").alias("toks")

@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyloom.functions.text import decode_utf8, line_array, token_array, utc_day
+from tallyloom.functions.text import decode_utf8, length_of, line_array, token_array, utc_day
 from tallyloom.functions.unicode import normalize_words
 from tallyloom.operators.dedup import distinct_rows
 from tallyloom.operators.ordered import rank_within_groups
@@ -384,8 +384,8 @@ def event_token_stats(spark: SparkSession, folder: str, list_path: str | None =
         "body_bytes",
         "lines",
         "toks",
-        F.coalesce(F.size("toks"), F.lit(0)).cast("int").alias("tokens"),
-        F.coalesce(F.size(F.array_distinct("toks")), F.lit(0)).cast("int").alias("distinct_tokens"),
+        length_of("toks").cast("int").alias("tokens"),
+        length_of(F.array_distinct("toks")).cast("int").alias("distinct_tokens"),
     )
     rows = per_row.select(
         "event_id", "body_bytes", "lines", "tokens", "distinct_tokens", F.explode_outer("toks").alias("word")
@@ -419,7 +419,7 @@ def source_skew_report(spark: SparkSession, folder: str) -> DataFrame:
     text = event_text(spark, folder, ("source",))
     per = text.groupBy("source").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.sum(F.coalesce(F.size(token_array("text")), F.lit(0))).cast("bigint").alias("tokens"),
+        F.sum(length_of(token_array("text"))).cast("bigint").alias("tokens"),
     )
     total = stream_events(spark, folder).agg(F.count(F.lit(1))).scalar()
     return per.select("source", "rows", (F.col("rows") / total).cast("double").alias("share"), "tokens")
