@@ -21,7 +21,7 @@ LINE_ORDER = ("file_ts", "file_path", "line_no")
 
 
 def start_kv_upsert(
-    lines: DataFrame, result_root: str, checkpoint: str, trigger: dict | None = None
+    lines: DataFrame, result_root: str, checkpoint: str, trigger: dict | None = None, compact_every: int = 100
 ) -> StreamingQuery:
     """Upsert each arriving well-formed property file; see module docs.
 
@@ -45,6 +45,8 @@ def start_kv_upsert(
         )
         rejected_log.append(batch_id, rejected)
         updates_log.append(batch_id, updates)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            updates_log.compact("key", LINE_ORDER)
 
     return (
         lines.writeStream.foreachBatch(write_batch)

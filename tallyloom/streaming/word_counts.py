@@ -20,6 +20,9 @@ from tallyloom.operators.tokens import remove_stopwords, tokenize
 
 DEFAULT_TRIGGER = {"availableNow": True}
 
+# Change logs are folded into a base every this many micro-batches.
+COMPACT_EVERY = 100
+
 
 def _kept(events: DataFrame, stop: DataFrame, keep=()) -> DataFrame:
     text = events.select(*keep, decode_utf8("body").alias("text"))
@@ -30,7 +33,12 @@ def _kept(events: DataFrame, stop: DataFrame, keep=()) -> DataFrame:
 
 
 def start_word_count(
-    events: DataFrame, stop: DataFrame, result_root: str, checkpoint: str, trigger: dict | None = None
+    events: DataFrame,
+    stop: DataFrame,
+    result_root: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Maintain the count of every non-stop word as events arrive.
 
@@ -43,6 +51,8 @@ def start_word_count(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         log.append(batch_id, batch)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            log.compact("word")
 
     return (
         counts.writeStream.outputMode("update")
@@ -130,7 +140,12 @@ def late_rows_result(spark, result_root: str) -> DataFrame:
 
 
 def start_first_seen_words(
-    events: DataFrame, stop: DataFrame, result_root: str, checkpoint: str, trigger: dict | None = None
+    events: DataFrame,
+    stop: DataFrame,
+    result_root: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Report each non-stop word once, the first time it is ever seen, with
     the event_id and ingest_ts of the earliest-arriving row holding it.
@@ -152,6 +167,8 @@ def start_first_seen_words(
         if seen is not None:
             found = found.join(seen.select("word"), "word", "left_anti")
         log.append(batch_id, found)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            log.compact("word")
 
     return (
         events.writeStream.foreachBatch(write_batch)

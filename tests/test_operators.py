@@ -143,3 +143,17 @@ def test_distinct_rows_keeps_one_copy_per_id(spark):
     df = spark.createDataFrame(rows, "event_id BIGINT, body STRING").repartition(5)
     got = sorted(tuple(r) for r in distinct_rows(df).collect())
     assert got == [(i, f"body {i}") for i in range(500)]
+
+
+def test_change_log_compaction_keeps_what_readers_see(spark):
+    log = ChangeLog(spark, tempfile.mkdtemp(prefix="log-"))
+    schema = "word STRING, cnt BIGINT"
+    log.append(0, spark.createDataFrame([("a", 1), ("b", 1)], schema))
+    log.append(1, spark.createDataFrame([("a", 3)], schema))
+    before = rows_of(log.latest("word"), "word", "cnt")
+    assert log.compact("word") == 1
+    assert rows_of(log.latest("word"), "word", "cnt") == before
+    log.append(2, spark.createDataFrame([("b", 5), ("c", 1)], schema))
+    assert rows_of(log.latest("word"), "word", "cnt") == [("a", 3), ("b", 5), ("c", 1)]
+    assert rows_of(log.read(before_batch=2), "word", "cnt") == [("a", 3), ("b", 1)]
+    assert rows_of(log.read(before_batch=1), "word", "cnt") == [("a", 1), ("b", 1)]

@@ -46,7 +46,7 @@ def test_word_count_survives_a_restart(spark, tmp_path):
     start_word_count(event_stream(spark, landing, max_files=1), stop_list(spark), out, ckpt).awaitTermination()
     assert table(word_count_result(spark, out), "word", "cnt") == [("cat", 1), ("hat", 1)]
     land(spark, landing, [event(3, at(2), at(3), "cat\tdog\n"), event(3, at(2), at(3), "cat\tdog\n")])
-    start_word_count(event_stream(spark, landing, max_files=1), stop_list(spark), out, ckpt).awaitTermination()
+    start_word_count(event_stream(spark, landing, max_files=1), stop_list(spark), out, ckpt, compact_every=2).awaitTermination()
     assert table(word_count_result(spark, out), "word", "cnt") == [("cat", 3), ("dog", 2), ("hat", 1)]
 
 
@@ -67,7 +67,9 @@ def test_first_sightings_are_reported_once(spark, tmp_path):
     landing, out, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
     land(spark, landing, [event(5, at(1), at(1, 5), "x y"), event(4, at(1), at(1, 5), "y z")])
     land(spark, landing, [event(6, at(2), at(2), "x w the")])
-    start_first_seen_words(event_stream(spark, landing, max_files=1), stop_list(spark), out, ckpt).awaitTermination()
+    start_first_seen_words(
+        event_stream(spark, landing, max_files=1), stop_list(spark), out, ckpt, compact_every=1
+    ).awaitTermination()
     got = table(first_seen_result(spark, out), "word", "event_id")
     assert got == [("w", 6), ("x", 5), ("y", 4), ("z", 4)]
 
@@ -77,7 +79,7 @@ def test_kv_upsert_applies_whole_files_and_rejects_malformed_ones(spark, tmp_pat
     land(spark, landing, [(1, "/f1", 1, "a=1", at(1)), (2, "/f1", 2, "a = 2", at(1))], PROP_LINE_SCHEMA)
     land(spark, landing, [(3, "/f2", 1, "a=9", at(2)), (4, "/f2", 2, "broken", at(2)), (5, "/f3", 1, "b=7", at(2))],
          PROP_LINE_SCHEMA)
-    start_kv_upsert(prop_line_stream(spark, landing, max_files=1), out, ckpt).awaitTermination()
+    start_kv_upsert(prop_line_stream(spark, landing, max_files=1), out, ckpt, compact_every=1).awaitTermination()
     base = spark.createDataFrame([("a", "0"), ("c", "3")], "key STRING, value STRING")
     assert table(kv_table(spark, base, out), "key", "value") == [("a", "2"), ("b", "7"), ("c", "3")]
     assert table(rejected_lines(spark, out), "file_path", "line") == [("/f2", "broken")]
