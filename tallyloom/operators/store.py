@@ -89,6 +89,24 @@ class VersionedTable:
             raise FileNotFoundError(f"store {self.root} has no version {version}")
         return self.spark.read.parquet(f"{self.root}/data/{rows[0]['dir']}")
 
+    def history(self) -> DataFrame:
+        """Rows of every committed version, with its ``version`` first.
+
+        One read per committed version: their number grows with runs, not data.
+        """
+        commits = self._commits()
+        rows = [] if commits is None else commits.select("version", "dir").orderBy("version").collect()
+        if not rows:
+            raise FileNotFoundError(f"store {self.root} has no committed version")
+        parts = [
+            self.spark.read.parquet(f"{self.root}/data/{r['dir']}").select(F.lit(r["version"]).alias("version"), "*")
+            for r in rows
+        ]
+        out = parts[0]
+        for part in parts[1:]:
+            out = out.unionByName(part)
+        return out
+
     def commit(self, df: DataFrame) -> int:
         """Write ``df`` as the next version and commit it; returns its number.
 

@@ -170,6 +170,22 @@ def word_count_rerun(
     return store.read()
 
 
+def word_count_store_history(
+    spark: SparkSession,
+    folder: str,
+    first_list: str = "/config/stopwords/none.txt",
+    second_list: str = DEFAULT_STOP_LIST,
+    store_root: str | None = None,
+) -> DataFrame:
+    """(version, word, cnt) for every version of a word-count store that is
+    seeded from the legacy table and then run with two stop lists in turn:
+    version 1 is the import, 2 and 3 the two runs. It shows which stored
+    counts each run replaced and which stale ones it left behind."""
+    root = store_root or fresh_dir(spark, "count-store")
+    word_count_rerun(spark, folder, first_list, second_list, store_root=root)
+    return VersionedTable(spark, root).history().select("version", "word", "cnt")
+
+
 @dataclass
 class LoadResult:
     file_path: str

@@ -79,3 +79,15 @@ STORE_AFTER_LOADING_EVERY_FILE_SQL = (
     "AS rn FROM g), u AS (SELECT key, value FROM r WHERE rn = 1) "
     "SELECT key, value FROM u UNION ALL SELECT key, value FROM props WHERE key NOT IN (SELECT key FROM u)"
 )
+
+STORE_VERSIONS_OVER_TWO_RUNS_SQL = (
+    with_tokens() + ", all_counts AS (SELECT word, count(*) AS cnt FROM tok GROUP BY word), "
+    "a AS (SELECT DISTINCT entry AS word FROM stop_lists WHERE list_path = '/config/stopwords/none.txt' AND entry <> ''), "
+    "b AS (SELECT DISTINCT entry AS word FROM stop_lists WHERE list_path = '/config/stopwords/basic.txt' AND entry <> ''), "
+    "ca AS (SELECT * FROM all_counts WHERE word NOT IN (SELECT word FROM a)), "
+    "cab AS (SELECT * FROM all_counts WHERE word NOT IN (SELECT word FROM a) OR word NOT IN (SELECT word FROM b)), "
+    + _STORED + ", s AS (SELECT word, cnt FROM stored WHERE cnt IS NOT NULL) "
+    "SELECT 1 AS version, word, cnt FROM s "
+    "UNION ALL SELECT 2, word, cnt FROM ca UNION ALL SELECT 2, word, cnt FROM s WHERE word NOT IN (SELECT word FROM ca) "
+    "UNION ALL SELECT 3, word, cnt FROM cab UNION ALL SELECT 3, word, cnt FROM s WHERE word NOT IN (SELECT word FROM cab)"
+)

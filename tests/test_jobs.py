@@ -74,6 +74,7 @@ PAIRS = [
     (stores.stale_stop_words, stores_sql.STORED_COUNTS_OF_STOP_WORDS_SQL),
     (stores.word_count_job, stores_sql.STORE_AFTER_WORD_COUNT_SQL),
     (stores.word_count_rerun, stores_sql.STORE_AFTER_TWO_RUNS_SQL),
+    (stores.word_count_store_history, stores_sql.STORE_VERSIONS_OVER_TWO_RUNS_SQL),
     (stores.keyed_upsert, stores_sql.STORE_AFTER_UPSERT_OF_ALL_LINES_SQL),
     (stores.kv_load_job, stores_sql.STORE_AFTER_FIRST_FILE_LOAD_SQL),
     (stores.kv_load_all_files, stores_sql.STORE_AFTER_LOADING_EVERY_FILE_SQL),
