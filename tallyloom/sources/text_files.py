@@ -7,7 +7,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.session import broadcast_if_small
+from tallyloom.functions.text import decode_utf8, line_array
 
 
 def _check_visible(path: str) -> None:
@@ -37,14 +37,23 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+# A stop-word file above this size is not a word list; the bound also proves
+# that the list is small enough to broadcast.
+WORD_LIST_MAX_BYTES = 64 * 1024 * 1024
+
+
 def read_word_list(spark: SparkSession, path: str) -> DataFrame:
-    """A stop-word file as the set of words it removes: each non-empty line,
-    verbatim, once. The list is broadcast after a size check."""
+    """A stop-word file (or folder of them) as the set of words it removes:
+    each non-empty line, verbatim, once.
+
+    Files are read as bytes, so a byte-order mark at the start of a file stays
+    part of the first entry, as it does for a plain line reader; Spark's text
+    source would drop it. Lines end at LF, CR or CRLF; bad UTF-8 becomes U+FFFD.
+    """
     _check_visible(path)
-    words = (
-        spark.read.text(path)
-        .select(F.col("value").alias("word"))
-        .where(F.col("word").isNotNull() & (F.col("word") != ""))
-        .distinct()
-    )
-    return broadcast_if_small(words)
+    files = spark.read.format("binaryFile").load(path)
+    total = files.agg(F.coalesce(F.sum("length"), F.lit(0)).alias("n")).first()["n"]
+    if total > WORD_LIST_MAX_BYTES:
+        raise ValueError(f"{path}: {total} bytes is too large for a stop-word list")
+    lines = files.select(F.explode(line_array(decode_utf8("content"))).alias("word"))
+    return F.broadcast(lines.where(F.col("word") != "").distinct())

@@ -55,3 +55,12 @@ def test_word_count_from_text_files(spark, tmp_path):
     stop = write(tmp_path / "stop.txt", "\nthe\nthe\n")
     got = sorted(tuple(r) for r in word_count_text_files(spark, text, stop).collect())
     assert got == [("The", 1), ("cat", 1), ("cat,", 1), ("hat", 1)]
+
+
+def test_stop_word_file_keeps_a_leading_byte_order_mark(spark, tmp_path):
+    stop = write(tmp_path / "stop.txt", "\ufeffthe\r\nof\n\nof\r")
+    words = sorted(r["word"] for r in read_word_list(spark, stop).collect())
+    assert words == ["of", "\ufeffthe"]
+    text = write(tmp_path / "log.txt", "the \ufeffthe of cat\n")
+    got = sorted(tuple(r) for r in word_count_text_files(spark, text, stop).collect())
+    assert got == [("cat", 1), ("the", 1)]
