@@ -13,11 +13,11 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.text import decode_utf8, int32_be_decode
-from tallyloom.operators.keyvalue import MalformedLine, is_malformed, latest_per_key, parse_key_values
+from tallyloom.operators.keyvalue import MalformedLine, latest_per_key, parse_key_values
 from tallyloom.operators.legacy import (
     count_store_bad_values as _bad_values,
     decode_count_store,
@@ -28,7 +28,7 @@ from tallyloom.operators.store import VersionedTable, upsert
 from tallyloom.operators.tokens import count_words, remove_stopwords
 from tallyloom.plans.keyvalue import LINE_ORDER, default_file, file_lines, load_file_pairs
 from tallyloom.plans.words import event_tokens, word_count
-from tallyloom.session import fresh_dir
+from tallyloom.session import broadcast_if_small, fresh_dir
 from tallyloom.sources.tables import (
     DEFAULT_STOP_LIST,
     MissingInput,
@@ -240,19 +240,20 @@ def loadable_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split parsed lines into those of files without malformed lines and a
     report of rejected files (path, file_ts, bad lines, first bad line).
 
-    Whether a file is rejected is a window over its own lines; files are small
-    (bounded line counts), so no large group is formed.
+    The rejected files are found by an aggregate over the malformed lines
+    only; the lines are then filtered by an anti join against that list of
+    paths, broadcast after a size check. No line is shuffled by file, so even
+    a single file holding a large share of all lines stays spread out.
     """
-    parsed = parse_key_values(lines).withColumn("_bad", is_malformed())
-    per_file = Window.partitionBy("file_path")
-    flagged = parsed.withColumn("_file_bad", F.max(F.col("_bad").cast("int")).over(per_file))
-    good = flagged.where(F.col("_file_bad") == 0).drop("_bad", "_file_bad")
-    bad = parsed.where(F.col("_bad"))
+    parsed = parse_key_values(lines)
+    bad = parsed.where(F.col("key").isNull())
     first = F.min(F.struct("line_no", "line"))
     rejected = bad.groupBy("file_path").agg(
         F.max("file_ts").alias("file_ts"), F.count(F.lit(1)).alias("bad_lines"), first.alias("_f")
     ).select("file_path", "file_ts", "bad_lines",
              F.col("_f.line_no").alias("first_bad_line_no"), F.col("_f.line").alias("first_bad_line"))
+    bad_files = broadcast_if_small(bad.select("file_path").distinct())
+    good = parsed.join(bad_files, "file_path", "left_anti")
     return good, rejected
 
 
