@@ -157,3 +157,27 @@ def test_change_log_compaction_keeps_what_readers_see(spark):
     assert rows_of(log.latest("word"), "word", "cnt") == [("a", 3), ("b", 5), ("c", 1)]
     assert rows_of(log.read(before_batch=2), "word", "cnt") == [("a", 3), ("b", 1)]
     assert rows_of(log.read(before_batch=1), "word", "cnt") == [("a", 1), ("b", 1)]
+
+
+def test_loadable_lines_rejects_whole_files_only(spark):
+    from tallyloom.plans.stores import loadable_lines
+
+    rows = [(i, "/big", i + 1, f"k{i % 50}={i}") for i in range(3000)]
+    rows += [(5000, "/bad", 1, "a=1"), (5001, "/bad", 2, "oops"), (5002, "/bad", 3, "=x")]
+    rows += [(6000, "/ok", 1, "a = 2")]
+    lines = spark.createDataFrame(rows, "line_id BIGINT, file_path STRING, line_no INT, line STRING").withColumn(
+        "file_ts", F.lit("2026-03-01 00:00:00").cast("timestamp")
+    )
+    good, rejected = loadable_lines(lines)
+    assert good.select("file_path").distinct().count() == 2
+    assert good.count() == 3001
+    assert rows_of(rejected, "file_path", "bad_lines", "first_bad_line_no", "first_bad_line") == [("/bad", 2, 2, "oops")]
+
+
+def test_spread_only_repartitions_narrow_inputs(spark):
+    from tallyloom.session import spread
+
+    wide = spark.range(0, 100, numPartitions=16)
+    assert spread(wide) is wide
+    narrow = spark.range(0, 100, numPartitions=1)
+    assert spread(narrow).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
