@@ -33,7 +33,6 @@ from tallyloom.session import broadcast_if_small, spread
 from tallyloom.sources.tables import DEFAULT_STOP_LIST, stop_lists, stop_words, stream_events
 
 
-
 def day_col():
     """UTC day of event time, as column ``day``."""
     return utc_day("ts").alias("day")
