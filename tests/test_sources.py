@@ -11,7 +11,7 @@ def lists(spark):
     return spark.createDataFrame(
         [
             (1, "/a.txt", 1, ""),
-            (1, "/a.txt", 2, "﻿the"),
+            (1, "/a.txt", 2, "\ufeffthe"),
             (1, "/a.txt", 3, "the "),
             (1, "/a.txt", 4, "The"),
             (1, "/a.txt", 5, "The"),
@@ -23,7 +23,7 @@ def lists(spark):
 
 def test_entries_are_taken_verbatim_and_once(spark):
     words = sorted(r["word"] for r in stop_words_of(lists(spark), "/a.txt").collect())
-    assert words == ["The", "the ", "﻿the"]
+    assert words == ["The", "the ", "\ufeffthe"]
 
 
 def test_a_list_of_blank_lines_removes_nothing(spark):
