@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.llm import language, quality
+from tallyloom.llm import language, nearcopies, passages, quality
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -30,3 +30,14 @@ def document_language(spark: SparkSession, folder: str) -> DataFrame:
     model = language.fit_language_model(documents.where(~held_out()))
     found = language.identify_language(documents.select("doc_id", "text"), model)
     return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate group of every document, at a similarity of 0.85."""
+    return nearcopies.near_duplicates(table(spark, folder, "documents"), percent=85)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the passages that earlier documents hold."""
+    found = passages.remove_repeated_passages(table(spark, folder, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256"), "factors")
