@@ -8,6 +8,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField, StructType
 
+PART_BYTES = 4 << 20  # rows of a batch that are handled and returned together
+
+
+def _parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Cut a batch so that long texts do not pile up in one result."""
+    rows = max(1, int(len(batch) * PART_BYTES / max(batch.nbytes, 1)))
+    for first in range(0, len(batch), rows):
+        yield batch.slice(first, rows)
+
 
 def add_columns(
     df: DataFrame, text: str, fields: list[StructField], compute: Callable[[pa.Array], list[pa.Array]]
@@ -24,8 +33,9 @@ def add_columns(
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = compute(batch.column(batch.schema.get_field_index(text)))
-            columns = [batch.column(batch.schema.get_field_index(c)) for c in kept]
-            yield pa.RecordBatch.from_arrays(columns + values, names=kept + [f.name for f in fields])
+            for part in _parts(batch):
+                values = compute(part.column(part.schema.get_field_index(text)))
+                columns = [part.column(part.schema.get_field_index(c)) for c in kept]
+                yield pa.RecordBatch.from_arrays(columns + values, names=kept + [f.name for f in fields])
 
     return df.mapInArrow(run, schema)

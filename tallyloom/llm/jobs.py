@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.llm import language, nearcopies, passages, quality
+from tallyloom.llm import archive, credentials, language, mixing, nearcopies, passages, pieces, quality
+
+from tallyloom.session import fresh_dir
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -41,3 +43,25 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without the passages that earlier documents hold."""
     found = passages.remove_repeated_passages(table(spark, folder, "documents"))
     return found.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256"), "factors")
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page as read back from a web archive that this job writes to the work folder."""
+    path = fresh_dir(spark, "archive")
+    archive_id = archive.write_archive(table(spark, folder, "pages"), path)
+    return archive.read_records(spark, path, archive_id)
+
+
+def leaked_credentials(spark: SparkSession, folder: str) -> DataFrame:
+    """Spans of passwords, keys and tokens in every document."""
+    return credentials.find_credentials(table(spark, folder, "documents"))
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The piece ids of every document, and whether they decode to its text."""
+    return pieces.encode_texts(table(spark, folder, "documents").select("doc_id", "text")).drop("text")
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document a mix of one and a half times the corpus takes."""
+    return mixing.mix_sources(table(spark, folder, "documents"))
