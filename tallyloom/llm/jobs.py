@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.llm import archive, credentials, language, mixing, nearcopies, passages, pieces, quality
+from tallyloom.llm import archive, credentials, language, lines, mixing, nearcopies, passages, pieces, quality, search
 
 from tallyloom.session import fresh_dir
 
@@ -65,3 +65,14 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document a mix of one and a half times the corpus takes."""
     return mixing.mix_sources(table(spark, folder, "documents"))
+
+
+def documents_without_shared_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the line blocks that earlier documents hold."""
+    return lines.remove_shared_lines(table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five best inner products of every fiftieth vector with all others."""
+    vectors = table(spark, folder, "embeddings")
+    return search.top_inner_products(vectors, vectors.where("vec_id % 50 = 0"), k=5)

@@ -7,16 +7,17 @@ weighs 0 if merging the text of both pieces by the model's scores would leave
 just these two, and infinity otherwise. Of all ways to cut a text exactly one
 has a finite weight, and that is the model's own encoding: no merge in it ever
 crosses the border of two neighbours. The shortest path to each character
-therefore has a single last piece, and composing with a text takes one step per
-character and piece.
+therefore is the only one, which the search through the composition relies on.
 
 No piece spans two words, so a word is encoded once and then looked up.
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
 import re
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StringType, S
 from tallyloom.llm.arrow import add_columns
 
 SPACE = "▁"  # stands for a space in pieces
-KNOWN_WORDS = 1_000_000  # encoded words that a task remembers before it starts afresh
+KNOWN_WORDS = 1_000_000  # encoded words that a worker remembers before it starts afresh
 
 
 class PieceTransducer:
@@ -37,7 +38,9 @@ class PieceTransducer:
 
         model = model_format.ModelProto()
         with open(model_file, "rb") as f:
-            model.ParseFromString(f.read())
+            data = f.read()
+        model.ParseFromString(data)
+        self.name = hashlib.sha256(data).hexdigest()
         kinds, rules = model_format.ModelProto.SentencePiece, model.normalizer_spec
         if model.trainer_spec.model_type != model_format.TrainerSpec.BPE or not model.trainer_spec.byte_fallback:
             raise ValueError("the model must be a byte-pair model with byte fallback")
@@ -53,7 +56,10 @@ class PieceTransducer:
                 self.bytes[value], self.surface[i] = i, bytes([value])
             elif p.type == kinds.NORMAL:
                 self.surface[i] = p.piece.replace(SPACE, " ").encode()
-        self.longest = max(map(len, self.ids))
+        # How long the pieces that begin with the same two characters get.
+        self.reach: dict[str, int] = {}
+        for p in self.ids:
+            self.reach[p[:2]] = max(len(p), self.reach.get(p[:2], 1))
         if any(SPACE in p.lstrip(SPACE) for p in self.ids):
             raise ValueError("a piece of the model spans two words")
         # Control characters that no longer piece holds end a word as well.
@@ -61,40 +67,78 @@ class PieceTransducer:
         breaks = "".join(re.escape(c) for c in "\n\t\r\x0b\x0c" if c not in inside)
         self.word = f"{SPACE}*[^{SPACE}{breaks}]+|{SPACE}+" + (f"|[{breaks}]" if breaks else "")
         self._fits: dict[tuple[str, str], bool] = {}
-
-    def _merge(self, text: str) -> list[str]:
-        """Merge neighbours, best score first and leftmost among equals."""
-        parts = list(text)
-        while len(parts) > 1:
-            best = max(((self.scores.get(a + b, -np.inf), -i) for i, (a, b) in enumerate(zip(parts[:-1], parts[1:], strict=True))))
-            if best[0] == -np.inf:
-                break
-            i = -best[1]
-            parts[i : i + 2] = [parts[i] + parts[i + 1]]
-        return parts
+        self._grown: dict[str, list[tuple[float, str, str]] | None] = {}
+
+    def _growth(self, piece: str) -> list[tuple[float, str, str]] | None:
+        """The merges that build a piece from its characters, best score first
+        and leftmost among equals: (score, first part, last part) after each.
+        None if they end in more than one part, so that no text has this piece."""
+        if piece not in self._grown:
+            parts, steps = list(piece), []
+            while len(parts) > 1:
+                score, i = max((self.scores.get(a + b, -np.inf), -i) for i, (a, b) in enumerate(zip(parts[:-1], parts[1:], strict=True)))
+                if score == -np.inf:
+                    break
+                parts[-i : 2 - i] = [parts[-i] + parts[1 - i]]
+                steps.append((score, parts[0], parts[-1]))
+            self._grown[piece] = steps if len(parts) < 2 else None
+        return self._grown[piece]
 
     def _weight_is_finite(self, left: str, right: str) -> bool:
-        pair = (left, right)
-        if pair not in self._fits:
-            if len(self._fits) > 4 * KNOWN_WORDS:
-                self._fits.clear()
-            self._fits[pair] = self._merge(left + right) == [left, right]
-        return self._fits[pair]
+        """Whether merging both texts side by side never joins them. The start
+        of a word, an empty text, fits every piece that a text can have."""
+        if len(self._fits) > KNOWN_WORDS:
+            self._fits.clear()
+        known = self._fits[left, right] = self._stay_apart(left, right)
+        return known
+
+    def _stay_apart(self, left: str, right: str) -> bool:
+        a, b = self._growth(left), self._growth(right)
+        if a is None or b is None:
+            return False
+        if not left:
+            return True
+        end, begin, i, j = left[-1], right[0], 0, 0
+        while True:
+            next_a = a[i][0] if i < len(a) else -np.inf
+            next_b = b[j][0] if j < len(b) else -np.inf
+            across = self.scores.get(end + begin)
+            if across is not None and across > next_a and across >= next_b:
+                return False
+            if i == len(a) and j == len(b):
+                return True
+            if next_a >= next_b:
+                end, i = a[i][2], i + 1
+            else:
+                begin, j = b[j][1], j + 1
 
     def encode_word(self, word: str) -> list[int]:
-        """Shortest path through the transducer composed with ``word``."""
-        last = [""]  # the last piece on the one finite path to each position
-        for end in range(1, len(word) + 1):
-            for begin in range(max(0, end - self.longest), end):
+        """The path of finite weight through the transducer composed with ``word``.
+
+        Tries long pieces first. Only one path of finite weight leads to each
+        position, so one from which there is no way on is never tried again.
+        """
+        ids, fits, reach, size = self.ids, self._fits, self.reach, len(word)
+        dead, pieces, before, begin = set(), [], "", 0
+        end = min(size, reach.get(word[:2], 1))
+        while begin < size:
+            while end > begin:
                 piece = word[begin:end]
-                if (piece in self.ids or end - begin == 1) and (begin == 0 or self._weight_is_finite(last[begin], piece)):
-                    last.append(piece)
-                    break
-        pieces, end = [], len(word)
-        while end:
-            pieces.append(last[end])
-            end -= len(last[end])
-        return [i for p in reversed(pieces) for i in ([self.ids[p]] if p in self.ids else [self.bytes[b] for b in p.encode()])]
+                if (piece in ids or end == begin + 1) and end not in dead:
+                    fit = fits.get((before, piece))
+                    if fit or fit is None and self._weight_is_finite(before, piece):
+                        break
+                end -= 1
+            if end > begin:
+                pieces.append(piece)
+                before, begin = piece, end
+                end = min(size, begin + reach.get(word[begin : begin + 2], 1))
+            else:
+                dead.add(begin)
+                end = begin - 1
+                begin -= len(pieces.pop())
+                before = pieces[-1] if pieces else ""
+        return [i for p in pieces for i in ([ids[p]] if p in ids else [self.bytes[b] for b in p.encode()])]
 
 
 class _Coder:
@@ -113,8 +157,8 @@ class _Coder:
         if not text:
             return b""
         words = self.words.findall(SPACE + text.replace(" ", SPACE))
-        for word in set(words) - self.known.keys():
-            self.known[word] = np.array(self.transducer.encode_word(word), dtype=np.int32).tobytes()
+        for word in [w for w in set(words) if w not in self.known]:
+            self.known[word] = array("i", self.transducer.encode_word(word)).tobytes()
         out = b"".join(map(self.known.__getitem__, words))
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
@@ -129,6 +173,17 @@ class _Coder:
         return data[1:] if data[:1] == b" " else data
 
 
+# Workers outlive their tasks, and so do the words they know.
+_coders: dict[str, _Coder] = {}
+
+
+def _coder(transducer: PieceTransducer) -> _Coder:
+    if transducer.name not in _coders:
+        _coders.clear()
+        _coders[transducer.name] = _Coder(transducer)
+    return _coders[transducer.name]
+
+
 def encode_texts(documents: DataFrame, model_file: str | None = None, text: str = "text") -> DataFrame:
     """``documents`` with ``piece_ids`` (array of int) and ``exact``: whether
     decoding these ids gives the text back.
@@ -139,15 +194,13 @@ def encode_texts(documents: DataFrame, model_file: str | None = None, text: str
     that holds U+2581 itself, which the model reads as a space, is not exact.
     """
     transducer = PieceTransducer(model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    coder: list[_Coder] = []
 
     def encode(batch: pa.Array) -> list[pa.Array]:
-        if not coder:
-            coder.append(_Coder(transducer))
+        coder = _coder(transducer)
         found, exact = [], []
         for value in batch.to_pylist():
-            found.append(None if value is None else coder[0].encode(value))
-            exact.append(None if value is None else coder[0].decode(np.frombuffer(found[-1], dtype=np.int32)) == value.encode())
+            found.append(None if value is None else coder.encode(value))
+            exact.append(None if value is None else coder.decode(np.frombuffer(found[-1], dtype=np.int32)) == value.encode())
         ends = np.cumsum([0] + [len(f or b"") // 4 for f in found])
         ids = pa.array(np.frombuffer(b"".join(f or b"" for f in found), dtype=np.int32))
         offsets = pa.array(ends.astype(np.int32), mask=np.array([f is None for f in found] + [False]))
@@ -159,12 +212,10 @@ def encode_texts(documents: DataFrame, model_file: str | None = None, text: str
 def decode_pieces(encoded: DataFrame, model_file: str | None = None, ids: str = "piece_ids") -> DataFrame:
     """``encoded`` with ``decoded``, the text of its piece ids; null ids give null."""
     transducer = PieceTransducer(model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    coder: list[_Coder] = []
 
     def decode(batch: pa.Array) -> list[pa.Array]:
-        if not coder:
-            coder.append(_Coder(transducer))
-        return [pa.array([None if v is None else coder[0].decode(np.array(v, dtype=np.int32)).decode(errors="replace")
+        coder = _coder(transducer)
+        return [pa.array([None if v is None else coder.decode(np.array(v, dtype=np.int32)).decode(errors="replace")
                           for v in batch.to_pylist()], pa.string())]
 
     return add_columns(encoded, ids, [StructField("decoded", StringType())], decode)
