@@ -1,33 +1,11 @@
-"""De-duplication of redelivered rows that avoids shuffling the single ones.
-
-Copies of an event are identical rows with the same id, and only a small
-share of ids is delivered more than once. A plain ``distinct`` shuffles every
-row, bodies included. Here only the ids are aggregated; ids seen more than
-once are hashed into a bucket set of bounded size, which is broadcast. A row
-whose bucket is not in the set is certainly single and is kept in place;
-only rows in a marked bucket (real copies and a few others sharing their
-buckets) go through the exact, shuffled de-duplication. With many duplicated
-ids every bucket is marked and the plan does what a plain ``distinct`` does.
-"""
+"""De-duplication of redelivered rows."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# Size of the bucket set of duplicated ids: at most this many rows are broadcast.
-DUPLICATE_BUCKETS = 1 << 22
-
-
-def _bucket(key: str):
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(DUPLICATE_BUCKETS))
 
 
 def distinct_rows(rows: DataFrame, key: str = "event_id") -> DataFrame:
-    """One row per ``key``, for tables whose rows with equal keys are equal."""
-    repeated = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
-    marked = F.broadcast(repeated.select(_bucket(key).alias("_b")).distinct())
-    tagged = rows.withColumn("_b", _bucket(key))
-    single = tagged.join(marked, "_b", "left_anti").drop("_b")
-    maybe = tagged.join(marked, "_b", "left_semi").drop("_b").dropDuplicates([key])
-    return single.unionByName(maybe)
+    """One row per ``key``, for tables whose rows with equal keys are equal.
+    The rows are scanned and shuffled once."""
+    return rows.dropDuplicates([key])

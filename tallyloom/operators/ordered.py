@@ -2,83 +2,51 @@
 
 A window partitioned by a key puts every row of that key in a single task; a
 key holding a third of all rows would then be a third of the job in one task.
-These operators range-partition on (group, order) instead, so Spark cuts a
-large group into many partitions of similar size. Each partition is processed
-on its own, and what crosses a partition boundary is patched from a table with
-one row per partition (or per group slice), which stays small.
+Here each group is cut into slices, given by an expression over the row itself
+that never falls along the order: a day, a whole second, a range of ids. A
+window works within a slice, and what crosses from one slice to the next, the
+last value or the number of rows, comes from a table with one row per slice.
+
+Keys and slices must not be null. Columns named ``_slice`` and the like are
+used on the way.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _partitions(df: DataFrame) -> int:
-    spark = df.sparkSession
-    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle, spark.sparkContext.defaultParallelism)
-
-
-def _ranged(df: DataFrame, groups: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Range-partition on (groups, order) and tag rows with their partition."""
-    ranged = df.repartitionByRange(_partitions(df), *groups, *order)
-    return ranged.withColumn("_pid", F.spark_partition_id())
-
-
 def with_previous(
-    df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, out: str = "previous"
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, slice_by: Column, out: str = "previous"
 ) -> DataFrame:
     """Add ``out``: ``value`` on the previous row with the same keys in
-    ``order`` (which must order rows uniquely within a key), or null.
-
-    Within a partition a window keyed by (partition, keys) finds the previous
-    row. The first row of a partition may continue a key from the partition
-    before it; that row's predecessor is the last row of the nearest earlier
-    non-empty partition, taken from a one-row-per-partition table.
-    """
-    ranged = _ranged(df, keys, order)
-    w = Window.partitionBy("_pid", *keys).orderBy(*order)
-    local = ranged.withColumn("_prev", F.lag(value).over(w)).withColumn("_first", F.row_number().over(w) == 1)
-
-    ordering = F.struct(*[F.col(c) for c in order])
-    last = ranged.groupBy("_pid").agg(
-        F.max_by(F.struct(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], F.col(value).alias("_v")),
-                 F.struct(*[F.col(k) for k in keys], ordering)).alias("_last")
-    )
-    before = Window.orderBy("_pid")
-    # One row per partition: its size is bounded by the partition count.
-    boundary = F.broadcast(last.select(F.col("_pid"), F.lag("_last").over(before).alias("_before")))
-    joined = local.join(boundary, "_pid", "left")
-    same_key = F.lit(True)
-    for i, k in enumerate(keys):
-        same_key = same_key & (F.col(f"_before._k{i}") == F.col(k))
-    carried = F.when(F.col("_first") & F.coalesce(same_key, F.lit(False)), F.col("_before._v"))
-    result = joined.withColumn(out, F.when(F.col("_first"), carried).otherwise(F.col("_prev")))
-    return result.drop("_pid", "_prev", "_first", "_before")
-
-
-def rank_within_groups(df: DataFrame, groups: Sequence[str], order: Sequence[str], out: str = "rank") -> DataFrame:
+    ``order`` (which must order rows uniquely within a key), or null."""
+    sliced = df.withColumn("_slice", slice_by)
+    rows = Window.partitionBy(*keys, "_slice").orderBy(*order)
+    local = sliced.withColumn("_prev", F.lag(value).over(rows)).withColumn("_first", F.row_number().over(rows) == 1)
+    last = sliced.groupBy(*keys, "_slice").agg(F.max_by(value, F.struct(*order)).alias("_last"))
+    slices = Window.partitionBy(*keys).orderBy("_slice")
+    before = last.select(*keys, "_slice", F.lag("_last").over(slices).alias("_before"))
+    joined = local.join(before, [*keys, "_slice"], "left")
+    result = joined.withColumn(out, F.when(F.col("_first"), F.col("_before")).otherwise(F.col("_prev")))
+    return result.drop("_slice", "_prev", "_first", "_before")
+
+
+def rank_within_groups(
+    df: DataFrame, groups: Sequence[str], order: Sequence[str], slice_by: Column, out: str = "rank"
+) -> DataFrame:
     """Add ``out``: the 1-based position of each row within its group under
-    ``order`` (ties in any order), computed without gathering a group.
-
-    Rows are numbered inside each (partition, group) slice; a slice's offset is
-    the number of rows of its group in earlier partitions, summed over a table
-    with one row per slice.
-    """
-    ranged = _ranged(df, groups, order)
-    w = Window.partitionBy("_pid", *groups).orderBy(*order)
-    local = ranged.withColumn("_local", F.row_number().over(w))
-    slices = ranged.groupBy("_pid", *groups).agg(F.count(F.lit(1)).alias("_n"))
-    earlier = Window.partitionBy(*groups).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    # At most one row per (partition, group). Its size is only known at run
-    # time, so the join is left to adaptive execution, which broadcasts it when
-    # the measured side is small and keeps a shuffle join otherwise.
-    offsets = slices.select("_pid", *groups, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
-    joined = local.join(offsets, on=["_pid", *groups], how="inner")
-    return joined.withColumn(out, F.col("_offset") + F.col("_local")).drop("_pid", "_local", "_offset")
+    ``order`` (ties in any order)."""
+    sliced = df.withColumn("_slice", slice_by)
+    sizes = sliced.groupBy(*groups, "_slice").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(*groups).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(*groups, "_slice", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    rows = Window.partitionBy(*groups, "_slice").orderBy(*order)
+    local = sliced.withColumn("_local", F.row_number().over(rows)).join(offsets, [*groups, "_slice"])
+    return local.withColumn(out, F.col("_offset") + F.col("_local")).drop("_slice", "_local", "_offset")
 
 
 def nearest_rank_percentiles(
@@ -87,16 +55,19 @@ def nearest_rank_percentiles(
     """Exact nearest-rank percentiles per group: for each name -> p, the
     smallest value with at least ``p`` of the group's values at or below it
     (rank ceil(p * n)). Null values are ignored.
+
+    Equal values are counted first; the groups are cut at whole numbers.
     """
-    vals = df.where(F.col(value).isNotNull()).select(*groups, value)
-    ranked = rank_within_groups(vals, groups, [value], out="_rank")
-    counts = vals.groupBy(*groups).agg(F.count(F.lit(1)).alias("_n"))
-    targets = counts.select(
-        *groups,
-        F.explode(
-            F.array(*[F.struct(F.lit(name).alias("_name"), F.greatest(F.ceil(F.lit(p) * F.col("_n")), F.lit(1)).alias("_rank"))
-                      for name, p in probs.items()])
-        ).alias("_t"),
-    ).select(*groups, "_t._name", "_t._rank")
-    picked = ranked.join(targets, on=[*groups, "_rank"], how="inner")
-    return picked.groupBy(*groups).pivot("_name", list(probs)).agg(F.first(value))
+    counts = df.where(F.col(value).isNotNull()).groupBy(*groups, value).agg(F.count(F.lit(1)).alias("_copies"))
+    sliced = counts.withColumn("_slice", F.floor(value))
+    sizes = sliced.groupBy(*groups, "_slice").agg(F.sum("_copies").alias("_n"))
+    slices = Window.partitionBy(*groups).orderBy("_slice")
+    offsets = sizes.select(
+        *groups, "_slice", (F.sum("_n").over(slices) - F.col("_n")).alias("_offset"),
+        F.sum("_n").over(Window.partitionBy(*groups)).alias("_total"))
+    within = Window.partitionBy(*groups, "_slice").orderBy(value)
+    upto = sliced.withColumn("_upto", F.sum("_copies").over(within)).join(offsets, [*groups, "_slice"])
+    reached = F.col("_offset") + F.col("_upto")
+    return upto.groupBy(*groups).agg(*[
+        F.min(F.when(reached >= F.greatest(F.ceil(F.lit(p) * F.col("_total")), F.lit(1)), F.col(value))).alias(name)
+        for name, p in probs.items()])

@@ -21,6 +21,19 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+
+
+def _read_records(spark: SparkSession, schema: str, path: str) -> DataFrame | None:
+    """Commit records, or None before the first commit. Any other read error is
+    raised, so that a store that cannot be read never counts as empty."""
+    try:
+        return spark.read.schema(schema).json(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 _COMMIT_SCHEMA = "version BIGINT, dir STRING, rows BIGINT"
 
 
@@ -55,10 +68,7 @@ class VersionedTable:
         self.root = root.rstrip("/")
 
     def _commits(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(_COMMIT_SCHEMA).json(f"{self.root}/commits")
-        except AnalysisException:
-            return None
+        return _read_records(self.spark, _COMMIT_SCHEMA, f"{self.root}/commits")
 
     def latest(self) -> tuple[int, str] | None:
         """(version, folder) of the newest committed version, or None."""
@@ -151,11 +161,8 @@ class ChangeLog:
         record.coalesce(1).write.mode("append").json(f"{self.root}/commits")
 
     def _records(self, name: str) -> DataFrame | None:
-        try:
-            records = self.spark.read.schema(_BATCH_SCHEMA).json(f"{self.root}/{name}")
-        except AnalysisException:
-            return None
-        return records.groupBy("batch").agg(F.min("attempt").alias("attempt"))
+        records = _read_records(self.spark, _BATCH_SCHEMA, f"{self.root}/{name}")
+        return None if records is None else records.groupBy("batch").agg(F.min("attempt").alias("attempt"))
 
     def _commits(self) -> DataFrame | None:
         return self._records("commits")
@@ -189,17 +196,13 @@ class ChangeLog:
             commits = commits.where(F.col("batch") < before_batch)
         if base is not None:
             commits = commits.where(F.col("batch") > base[0])
-        data = (
-            self.spark.read.option("basePath", f"{self.root}/data")
-            .parquet(f"{self.root}/data")
-            .withColumn("attempt", F.col("attempt").cast("string"))
-        )
-        # One commit row per batch; the planner sizes this join from the files.
-        rows = data.join(commits, ["batch", "attempt"], "left_semi").drop("attempt")
+        # One record per batch since the base; only their folders are opened.
+        parts = [f"{self.root}/data/batch={r['batch']}/attempt={r['attempt']}" for r in commits.collect()]
+        rows = self.spark.read.option("basePath", f"{self.root}/data").parquet(*parts).drop("attempt") if parts else None
         if base is None:
             return rows
-        folded = self.spark.read.parquet(base[1]).withColumn("batch", F.lit(base[0]).cast(rows.schema["batch"].dataType))
-        return folded.unionByName(rows)
+        folded = self.spark.read.parquet(base[1]).withColumn("batch", F.lit(base[0]).cast("int"))
+        return folded if rows is None else folded.unionByName(rows)
 
     def latest(self, key: Sequence[str] | str, order: Sequence[str] = ()) -> DataFrame | None:
         """The last committed row per key, by batch and then ``order``."""

@@ -41,6 +41,24 @@ def remove_stopwords(tokens: DataFrame, stop: DataFrame, word_col: str = "word")
     return tokens.join(stop_keyed, on=word_col, how="left_anti").select(*tokens.columns)
 
 
+def blank_stopwords(tokens: DataFrame, stop: DataFrame) -> DataFrame:
+    """Like ``remove_stopwords``, but a stop word becomes null and its row stays,
+    so a group that holds nothing else can still report zero."""
+    flagged = tokens.join(stop.select("word", F.lit(True).alias("_stop")), "word", "left")
+    return flagged.withColumn("word", F.when(F.col("_stop").isNull(), F.col("word"))).select(*tokens.columns)
+
+
+def tokenize_flagged(df: DataFrame, text_col: str = "text", keep: Sequence[str] = ()) -> DataFrame:
+    """``tokenize`` with ``first``: 1 on one occurrence of each word in its row
+    and 0 on the others, so that one pass counts occurrences and rows."""
+    words = df.select(*keep, F.array_sort(token_array(text_col)).alias("_words")).where(F.size("_words") > 0)
+    # In sorted order, the first of each run of equal words.
+    before = F.concat(F.array(F.lit(None).cast("string")), F.slice("_words", 1, F.size("_words") - 1))
+    first = F.zip_with("_words", before, lambda now, last: F.coalesce(now != last, F.lit(True)).cast("int"))
+    zipped = words.select(*keep, F.explode(F.arrays_zip(F.col("_words").alias("word"), first.alias("first"))).alias("_t"))
+    return zipped.select(*keep, "_t.word", "_t.first")
+
+
 def count_words(tokens: DataFrame, by: Sequence[str] = (), word_col: str = "word", out: str = "cnt") -> DataFrame:
     """Occurrences per (``by``..., word): the grouped sum of ones."""
     return tokens.groupBy(*by, word_col).agg(F.count(F.lit(1)).alias(out))

@@ -24,7 +24,7 @@ from tallyloom.functions.text import (
 )
 from tallyloom.operators.dedup import distinct_rows
 from tallyloom.operators.ordered import nearest_rank_percentiles
-from tallyloom.operators.tokens import remove_stopwords
+from tallyloom.operators.tokens import remove_stopwords, tokenize_flagged
 from tallyloom.session import spread
 from tallyloom.sources.tables import DEFAULT_STOP_LIST, stop_lists, stop_words, stop_words_of, stream_events
 
@@ -117,8 +117,8 @@ def ingest_lag_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Exact arrival-lag statistics per stream and UTC day over distinct
     events: count, nearest-rank p50 and p95, maximum and late events.
 
-    Percentiles use a range-partitioned global rank, so a stream-day holding a
-    large share of all events is still spread over many tasks.
+    Lags are ranked second by second, so a stream-day holding a large share of
+    all events is still spread over many tasks.
     """
     base = (
         stream_events(spark, folder)
@@ -148,18 +148,11 @@ def late_dropped_word_counts(spark: SparkSession, folder: str, list_path: str |
     stop, events = _window_rows(spark, folder, list_path)
     hour = utc_hour("ts")
     dropped = events.where(F.col("ingest_ts") >= hour + F.expr("INTERVAL 2 HOURS")).select(
-        hour.alias("window_start"), F.array_sort(token_array(decode_utf8("body"))).alias("toks")
+        hour.alias("window_start"), decode_utf8("body").alias("text")
     )
-    # In a row's sorted tokens the first of each run of equal words marks one
-    # holding row, so a single explode yields occurrences and rows together.
-    n = F.size("toks")
-    previous = F.concat(F.array(F.lit(None).cast("string")), F.slice("toks", 1, F.greatest(n - 1, F.lit(0))))
-    first = F.zip_with("toks", previous, lambda cur, prev: F.coalesce(cur != prev, F.lit(True)))
-    flagged = dropped.select("window_start", F.explode(F.arrays_zip(F.col("toks").alias("word"), first.alias("first"))).alias("t"))
-    tokens = flagged.select("window_start", F.col("t.word").alias("word"), F.col("t.first").cast("int").alias("r"))
-    kept = remove_stopwords(tokens, stop)
+    kept = remove_stopwords(tokenize_flagged(dropped, keep=("window_start",)), stop)
     return kept.groupBy("window_start", "word").agg(
-        F.count(F.lit(1)).alias("cnt"), F.sum("r").cast("bigint").alias("rows")
+        F.count(F.lit(1)).alias("cnt"), F.sum("first").cast("bigint").alias("rows")
     )
 
 

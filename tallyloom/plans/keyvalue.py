@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyloom.functions.text import utc_day
 from tallyloom.operators.keyvalue import (
     is_malformed,
     latest_per_key,
@@ -113,7 +114,7 @@ def kv_value_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Every well-formed line that sets its key for the first time or to a
     value different from the key's previous line."""
     pairs = well_formed_pairs(prop_lines(spark, folder)).select("line_id", "key", "value", *LINE_ORDER)
-    with_prev = with_previous(pairs, ["key"], list(LINE_ORDER) + ["line_id"], "value", out="old_value")
+    with_prev = with_previous(pairs, ["key"], list(LINE_ORDER) + ["line_id"], "value", utc_day("file_ts"), out="old_value")
     changed = with_prev.where(F.col("old_value").isNull() | (F.col("old_value") != F.col("value")))
     return changed.select("line_id", "key", "old_value", F.col("value").alias("new_value"))
 

@@ -18,7 +18,7 @@ from tallyloom.operators.legacy import decode_count_store, decode_prop_store
 from tallyloom.operators.store import VersionedTable, upsert
 from tallyloom.plans.stores import loadable_lines
 from tallyloom.plans.words import token_counts
-from tallyloom.session import broadcast_if_small, fresh_dir
+from tallyloom.session import fresh_dir
 from tallyloom.sources.tables import (
     count_store_raw,
     prop_lines,
@@ -53,7 +53,7 @@ def validate_requests(requests: DataFrame, list_paths: DataFrame, file_paths: Da
     known = list_paths.select(F.lit("word_count").alias("program"), "path").unionByName(
         file_paths.select(F.lit("kv_load").alias("program"), "path")
     )
-    asked = broadcast_if_small(parsed.where(F.col("path").isNotNull()).select("program", "path").distinct())
+    asked = parsed.where(F.col("path").isNotNull()).select("program", "path").distinct()
     found = known.join(asked, ["program", "path"], "inner").distinct().withColumn("_found", F.lit(True))
     joined = parsed.join(found, ["program", "path"], "left")
     error = (
@@ -93,21 +93,22 @@ def replay_run_requests(spark: SparkSession, folder: str, root: str | None = Non
     runs = valid.join(requests, "run_id")
 
     # Word counts.
-    wc_runs = broadcast_if_small(runs.where(F.col("program") == "word_count").select("run_id", F.col("path").alias("list_path")))
+    wc_runs = runs.where(F.col("program") == "word_count").select("run_id", F.col("path").alias("list_path"))
     n_runs = wc_runs.count()
     counts_store = VersionedTable(spark, f"{root}/count_store")
     counts_store.commit(decode_count_store(count_store_raw(spark, folder)))
     if n_runs > 0:
         entries = stop_lists(spark, folder).where(F.col("entry") != "").select("list_path", F.col("entry").alias("word"))
         per_word = entries.join(wc_runs, "list_path").groupBy("word").agg(F.count_distinct("run_id").alias("_runs"))
-        removed_by_all = broadcast_if_small(per_word.where(F.col("_runs") == n_runs).select("word"))
+        removed_by_all = per_word.where(F.col("_runs") == n_runs).select("word")
         fresh = token_counts(spark, folder).join(removed_by_all, "word", "left_anti")
         counts_store.commit(upsert(counts_store.read(), fresh, "word"))
 
     # Key-value loads.
-    kv_runs = broadcast_if_small(
-        runs.where(F.col("program") == "kv_load").select("run_id", "submitted_at", F.col("path").alias("file_path"))
-    )
+    # Of several submissions of a file only the last one leaves its values.
+    kv_runs = runs.where(F.col("program") == "kv_load").groupBy(F.col("path").alias("file_path")).agg(
+        F.max(F.struct("submitted_at", "run_id")).alias("_run")
+    ).select("file_path", "_run.submitted_at", "_run.run_id")
     props_store = VersionedTable(spark, f"{root}/prop_store")
     props_store.commit(decode_prop_store(prop_store_raw(spark, folder)).select("key", "value"))
     # Only the files some submission names are checked and loaded.

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.text import utc_day, utc_hour
-from tallyloom.operators.tokens import remove_stopwords, tokenize_outer
+from tallyloom.operators.tokens import blank_stopwords, tokenize_outer
 from tallyloom.plans.events import lag_seconds
 from tallyloom.plans.words import event_text, kept_tokens
 from tallyloom.sources.tables import DEFAULT_STOP_LIST, stop_words, stream_events
@@ -51,7 +51,7 @@ def approx_distinct_words_daily(
     day has no kept token)."""
     stop = stop_words(spark, folder, list_path)
     text = event_text(spark, folder, (utc_day("ts").alias("day"),))
-    kept = remove_stopwords(tokenize_outer(text, keep=("day",)), stop)
+    kept = blank_stopwords(tokenize_outer(text, keep=("day",)), stop)
     return kept.groupBy("day").agg(F.coalesce(approx_distinct("word"), F.lit(0)).alias("words"))
 
 
@@ -79,31 +79,19 @@ def approx_heavy_hitters(spark: SparkSession, folder: str, list_path: str | None
     return items.where(F.col("cnt") >= F.col("n") * F.lit(HEAVY_CUTOFF)).select("word", F.col("cnt").cast("bigint"))
 
 
-# Count-min sketch shape: width w and depth d give an overcount above N/w*e
-# with probability below e**-d per word (e**-5 < 1%); N/w*e is 0.0083% of N.
-CMS_WIDTH = 32_768
-CMS_DEPTH = 5
-
-
-def _cms_cells(words: DataFrame) -> DataFrame:
-    """(row, bucket) cells for every word, one per sketch row."""
-    rows = F.explode(F.sequence(F.lit(0), F.lit(CMS_DEPTH - 1))).alias("row")
-    with_row = words.select("word", rows)
-    return with_row.select("word", "row", F.pmod(F.xxhash64(F.col("row"), F.col("word")), F.lit(CMS_WIDTH)).alias("bucket"))
+# A word's estimate exceeds its count by what the other words in its counter
+# add up to: N / COUNTERS on average, so over 0.0001 * N for fewer than 1 in 200.
+COUNTERS = 1 << 21
 
 
 def approx_word_count(spark: SparkSession, folder: str, list_path: str | None = DEFAULT_STOP_LIST) -> DataFrame:
     """Estimated count of every non-stop word, never below the true count.
 
-    A count-min sketch of CMS_DEPTH x CMS_WIDTH counters is built from every
-    kept token; its aggregation state per task is bounded by the sketch size,
-    not by the vocabulary. Each distinct word then reads its estimate as the
-    minimum of its counters. The sketch has a fixed, known size, so it is
-    broadcast to the words.
+    Words are hashed into a fixed number of counters, so a task's memory is
+    bounded by these and not by the vocabulary. Each distinct word then reads
+    its counter.
     """
+    counter = F.pmod(F.xxhash64("word"), F.lit(COUNTERS)).alias("counter")
     kept = kept_tokens(spark, folder, list_path, ())
-    sketch = _cms_cells(kept).groupBy("row", "bucket").agg(F.count(F.lit(1)).alias("c"))
-    words = kept.select("word").distinct()
-    cells = _cms_cells(words).join(F.broadcast(sketch), ["row", "bucket"], "inner")
-    return cells.groupBy("word").agg(F.min("c").alias("est"))
-
+    counts = kept.groupBy(counter).agg(F.count(F.lit(1)).alias("est"))
+    return kept.select("word").distinct().withColumn("counter", counter).join(counts, "counter").select("word", "est")

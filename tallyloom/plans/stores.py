@@ -28,7 +28,7 @@ from tallyloom.operators.store import VersionedTable, upsert
 from tallyloom.operators.tokens import count_words, remove_stopwords
 from tallyloom.plans.keyvalue import LINE_ORDER, default_file, file_lines, load_file_pairs
 from tallyloom.plans.words import event_tokens, word_count
-from tallyloom.session import broadcast_if_small, fresh_dir
+from tallyloom.session import fresh_dir
 from tallyloom.sources.tables import (
     DEFAULT_STOP_LIST,
     MissingInput,
@@ -242,8 +242,7 @@ def loadable_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     The rejected files are found by an aggregate over the malformed lines
     only; the lines are then filtered by an anti join against that list of
-    paths, broadcast after a size check. No line is shuffled by file, so even
-    a single file holding a large share of all lines stays spread out.
+    paths, which Spark broadcasts or splits where a file is skewed.
     """
     parsed = parse_key_values(lines)
     bad = parsed.where(F.col("key").isNull())
@@ -252,7 +251,7 @@ def loadable_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.max("file_ts").alias("file_ts"), F.count(F.lit(1)).alias("bad_lines"), first.alias("_f")
     ).select("file_path", "file_ts", "bad_lines",
              F.col("_f.line_no").alias("first_bad_line_no"), F.col("_f.line").alias("first_bad_line"))
-    bad_files = broadcast_if_small(bad.select("file_path").distinct())
+    bad_files = bad.select("file_path").distinct()
     good = parsed.join(bad_files, "file_path", "left_anti")
     return good, rejected
 

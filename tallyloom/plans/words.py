@@ -22,14 +22,16 @@ from tallyloom.functions.unicode import normalize_words
 from tallyloom.operators.dedup import distinct_rows
 from tallyloom.operators.ordered import rank_within_groups
 from tallyloom.operators.tokens import (
+    blank_stopwords,
     count_words,
     remove_stopwords,
     tokenize,
+    tokenize_flagged,
     tokenize_outer,
     top_k,
     top_k_per_group,
 )
-from tallyloom.session import broadcast_if_small, spread
+from tallyloom.session import spread
 from tallyloom.sources.tables import DEFAULT_STOP_LIST, stop_lists, stop_words, stream_events
 
 
@@ -180,7 +182,7 @@ def distinct_words_per_day(spark: SparkSession, folder: str, list_path: str | No
     """
     stop = stop_words(spark, folder, list_path)
     text = event_text(spark, folder, (day_col(),))
-    kept = remove_stopwords(tokenize_outer(text, keep=("day",)), stop)
+    kept = blank_stopwords(tokenize_outer(text, keep=("day",)), stop)
     per_word = kept.groupBy("day", "word").agg(F.count(F.lit(1)).alias("cnt"))
     return per_word.groupBy("day").agg(
         F.count("word").alias("words"),
@@ -195,10 +197,20 @@ def new_words_by_day(spark: SparkSession, folder: str, list_path: str | None = D
     return first.select("word", F.col("f.day").alias("first_day"), F.col("f.cnt").alias("cnt_first_day"))
 
 
+def event_words(spark: SparkSession, folder: str) -> DataFrame:
+    """Token occurrences of distinct events: word, ``first`` (1 on one of the
+    word's occurrences in the event, else 0) and ``copies``, how often the event
+    was delivered. Copies are folded before tokenizing, so each body is shuffled
+    once and no (event, word) pair ever is."""
+    events = spread(stream_events(spark, folder).select("event_id", "body"))
+    folded = events.groupBy("event_id").agg(F.first("body").alias("body"), F.count(F.lit(1)).alias("copies"))
+    return tokenize_flagged(folded.select("copies", decode_utf8("body").alias("text")), keep=("copies",))
+
+
 def word_document_frequency(spark: SparkSession, folder: str, list_path: str | None = DEFAULT_STOP_LIST) -> DataFrame:
     """Per non-stop word: distinct events holding it and total occurrences."""
-    per_event = count_words(kept_tokens(spark, folder, list_path, ("event_id",)), by=("event_id",))
-    return per_event.groupBy("word").agg(F.count(F.lit(1)).alias("events"), F.sum("cnt").alias("cnt"))
+    kept = remove_stopwords(event_words(spark, folder), stop_words(spark, folder, list_path))
+    return kept.groupBy("word").agg(F.sum("first").cast("bigint").alias("events"), F.sum("copies").cast("bigint").alias("cnt"))
 
 
 def inverted_index(spark: SparkSession, folder: str, list_path: str | None = DEFAULT_STOP_LIST) -> DataFrame:
@@ -212,6 +224,7 @@ def inverted_index(spark: SparkSession, folder: str, list_path: str | None = DEF
 
 
 POSTING_BLOCK = 10_000
+ID_RANGE = 100_000  # ids that are numbered together
 
 
 def inverted_index_blocks(
@@ -220,11 +233,11 @@ def inverted_index_blocks(
     """Word -> event ids in blocks of at most ``block_size`` ascending ids.
 
     Block ``b`` of a word holds its ids ranked b*block_size+1 to
-    (b+1)*block_size. Ranks come from a range-partitioned global numbering, so
-    a word found in most events is cut into many bounded rows and many tasks.
+    (b+1)*block_size. Ids are numbered within ranges of ids, so a word found in
+    most events is cut into many bounded rows and many tasks.
     """
     pairs = kept_tokens(spark, folder, list_path, ("event_id",)).distinct()
-    ranked = rank_within_groups(pairs, ["word"], ["event_id"], out="_rank")
+    ranked = rank_within_groups(pairs, ["word"], ["event_id"], F.floor(F.col("event_id") / ID_RANGE), out="_rank")
     blocks = ranked.withColumn("block", ((F.col("_rank") - 1) / F.lit(block_size)).cast("int"))
     return blocks.groupBy("word", "block").agg(F.array_sort(F.collect_list("event_id")).alias("event_ids"))
 
@@ -283,7 +296,7 @@ def word_count_normalized(spark: SparkSession, folder: str, list_path: str | Non
     raw_stop = stop_words(spark, folder, list_path)
     stop = raw_stop.select(normalize_words("word").alias("word")).where(F.col("word") != "").distinct()
     counts = token_counts(spark, folder).select(normalize_words("word").alias("word"), "cnt")
-    kept = remove_stopwords(counts.where(F.col("word") != ""), broadcast_if_small(stop))
+    kept = remove_stopwords(counts.where(F.col("word") != ""), stop)
     return kept.groupBy("word").agg(F.sum("cnt").alias("cnt"))
 
 
@@ -313,7 +326,7 @@ def stop_list_coverage(spark: SparkSession, folder: str) -> DataFrame:
     they match nothing.
     """
     lists = stop_lists(spark, folder)
-    entries = broadcast_if_small(lists.select("list_id", F.col("entry").alias("word")).distinct())
+    entries = lists.select("list_id", F.col("entry").alias("word")).distinct()
     counts = token_counts(spark, folder)
     matched = counts.join(entries, "word", "inner").select("list_id", "cnt", F.lit(1).alias("hit"))
     everything = counts.select(F.lit(None).cast("bigint").alias("list_id"), "cnt", F.lit(0).alias("hit"))
@@ -343,12 +356,10 @@ def stop_word_candidates(
     list does not remove yet: the usual candidates for a stop list.
 
     Columns: word, events (distinct events holding it), share (of all distinct
-    events). Distinct (event, word) pairs are folded per task before the
-    shuffle, and the number of events comes from a scalar subquery.
+    events). The number of events comes from a scalar subquery.
     """
     stop = stop_words(spark, folder, list_path)
-    pairs = event_tokens(spark, folder, ("event_id",)).distinct()
-    per_word = pairs.groupBy("word").agg(F.count(F.lit(1)).alias("events"))
+    per_word = event_words(spark, folder).groupBy("word").agg(F.sum("first").cast("bigint").alias("events"))
     total = stream_events(spark, folder).select("event_id").distinct().agg(F.count(F.lit(1))).scalar()
     share = (F.col("events") / total).cast("double")
     candidates = per_word.where(share >= F.lit(min_share)).select("word", "events", share.alias("share"))

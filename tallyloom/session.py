@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 # Settings a job of this library expects; callers may override any of them.
 RECOMMENDED_CONF = {
@@ -22,11 +20,6 @@ RECOMMENDED_CONF = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
-# A side is broadcast only when it has at most this many rows. Stop lists,
-# per-partition boundary tables and similar small inputs stay far below it.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
 def build_session(master: str | None = None, app_name: str = "tallyloom", **conf: str) -> SparkSession:
     """Create or fetch a session with the recommended settings applied."""
     builder = SparkSession.builder.appName(app_name)
@@ -40,44 +33,35 @@ def build_session(master: str | None = None, app_name: str = "tallyloom", **conf
 def work_root(spark: SparkSession) -> str:
     """The shared folder for store versions, stream checkpoints and lineage cuts.
 
-    It is the session's checkpoint folder (``spark.checkpoint.dir``). A local
-    session without one gets a fresh temporary folder; a cluster session
-    without one is an error, since a machine-local folder is not shared.
+    It is the session's checkpoint folder (``spark.checkpoint.dir``). A session
+    without one uses a folder in its warehouse, which all executors share too.
     """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    if not sc.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
-    root = tempfile.mkdtemp(prefix="tallyloom-")
-    sc.setCheckpointDir(root)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/tallyloom-work")
     return sc.getCheckpointDir().rstrip("/")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written to the work folder, so that later steps never compute it again."""
+    work_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def fresh_dir(spark: SparkSession, kind: str) -> str:
     """A new, unused path under the work folder, for one run of one job."""
     return f"{work_root(spark)}/{kind}-{uuid.uuid4().hex[:12]}"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a narrow input over all cores before heavy per-row work.
-
-    A scan of few large row groups yields fewer partitions than the cluster has
-    cores, which would leave tokenizing to a handful of tasks. Only then is the
-    input repartitioned; a large scan that is already split finely is returned
-    unchanged, so no shuffle is added at scale.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
+SPREAD_SETTING = "spark.tallyloom.inputPartitions"
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking its row count.
+def spread(df: DataFrame) -> DataFrame:
+    """Deal the rows of a scan out over as many partitions as the setting
+    ``spark.tallyloom.inputPartitions`` names, before heavy work on each row.
 
-    Above the limit the planner keeps a shuffle join, which scales with any size.
+    Unset by default, which leaves the scan as it is. It helps where a table has
+    fewer row groups than the cluster has cores; elsewhere it only costs a shuffle.
     """
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
+    partitions = df.sparkSession.conf.get(SPREAD_SETTING, None)
+    return df.repartition(int(partitions)) if partitions else df

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.text import decode_utf8
-from tallyloom.session import BROADCAST_ROW_LIMIT
 
 # The stop list a word count uses when the caller names none.
 DEFAULT_STOP_LIST = "/config/stopwords/basic.txt"
@@ -47,19 +46,13 @@ def stop_words_of(lists: DataFrame, list_path: str | None) -> DataFrame:
     """The words one stop-word file removes: its distinct non-empty entries,
     verbatim (no trimming, case folding or normalisation; a byte-order mark
     stays). Raises ``MissingInput`` when no file has that path.
-
-    The result is small by nature and is marked for broadcast once its size has
-    been checked.
     """
     if list_path is None:
         raise MissingInput("a stop-word list is required")
     lines = lists.where(F.col("list_path") == F.lit(list_path))
-    n_lines = lines.count()
-    if n_lines == 0:
+    if lines.isEmpty():
         raise MissingInput(f"no stop-word list at {list_path}")
-    words = lines.where(F.col("entry") != "").select(F.col("entry").alias("word")).distinct()
-    # The file's line count bounds the number of distinct words.
-    return F.broadcast(words) if n_lines <= BROADCAST_ROW_LIMIT else words
+    return lines.where(F.col("entry") != "").select(F.col("entry").alias("word")).distinct()
 
 
 def stop_words(spark: SparkSession, folder: str, list_path: str | None = DEFAULT_STOP_LIST) -> DataFrame:

@@ -37,11 +37,6 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-# A stop-word file above this size is not a word list; the bound also proves
-# that the list is small enough to broadcast.
-WORD_LIST_MAX_BYTES = 64 * 1024 * 1024
-
-
 def read_word_list(spark: SparkSession, path: str) -> DataFrame:
     """A stop-word file (or folder of them) as the set of words it removes:
     each non-empty line, verbatim, once.
@@ -52,8 +47,5 @@ def read_word_list(spark: SparkSession, path: str) -> DataFrame:
     """
     _check_visible(path)
     files = spark.read.format("binaryFile").load(path)
-    total = files.agg(F.coalesce(F.sum("length"), F.lit(0)).alias("n")).first()["n"]
-    if total > WORD_LIST_MAX_BYTES:
-        raise ValueError(f"{path}: {total} bytes is too large for a stop-word list")
     lines = files.select(F.explode(line_array(decode_utf8("content"))).alias("word"))
-    return F.broadcast(lines.where(F.col("word") != "").distinct())
+    return lines.where(F.col("word") != "").distinct()

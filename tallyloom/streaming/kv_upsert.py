@@ -39,10 +39,7 @@ def start_kv_upsert(
         order = F.struct(*LINE_ORDER)
         best = good.groupBy("key").agg(F.max_by(F.struct("value", *LINE_ORDER), order).alias("b"))
         updates = best.select("key", "b.value", "b.file_ts", "b.file_path", "b.line_no")
-        bad_files = batch.where(is_malformed()).select("file_path").distinct()
-        rejected = batch.join(bad_files, "file_path", "left_semi").where(is_malformed()).select(
-            "file_path", "file_ts", "line_no", "line"
-        )
+        rejected = batch.where(is_malformed()).select("file_path", "file_ts", "line_no", "line")
         rejected_log.append(batch_id, rejected)
         updates_log.append(batch_id, updates)
         if compact_every and (batch_id + 1) % compact_every == 0:

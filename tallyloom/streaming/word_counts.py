@@ -126,6 +126,18 @@ def start_windowed_word_count(
     return counts_query, late_query
 
 
+def require_nothing_dropped(counts: StreamingQuery) -> None:
+    """Raise if the watermark made the counts query drop accepted rows.
+
+    That happens when a producer's clock runs further ahead than
+    ``clock_skew_hours``: it moves the watermark past windows that other
+    producers still fill. Looks at the progress reports that Spark keeps.
+    """
+    dropped = sum(s["numRowsDroppedByWatermark"] for p in counts.recentProgress for s in p["stateOperators"])
+    if dropped:
+        raise RuntimeError(f"{dropped} accepted (window, word) rows came after the watermark; raise clock_skew_hours and count again")
+
+
 def windowed_word_count_result(spark, result_root: str) -> DataFrame:
     """(window_start, word, cnt) for every window emitted so far."""
     return spark.read.parquet(f"{result_root}/windows")
@@ -145,33 +157,23 @@ def start_first_seen_words(
     result_root: str,
     checkpoint: str,
     trigger: dict | None = None,
-    compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Report each non-stop word once, the first time it is ever seen, with
     the event_id and ingest_ts of the earliest-arriving row holding it.
 
-    Micro-batches follow arrival order. Within a batch each word keeps its
-    earliest (ingest_ts, event_id); words already reported by an earlier
-    committed batch are dropped by an anti join with the change log, which is
-    the durable set of seen words. A retried batch reads only earlier batches,
-    so it reports exactly what its first attempt did.
+    Micro-batches follow arrival order. The seen words live in Spark's
+    checkpointed state store, each with the time of the micro-batch that first
+    held it; a word is reported by that micro-batch alone, also when it is
+    retried, as its time is part of the checkpoint.
     """
-    spark = events.sparkSession
-    log = ChangeLog(spark, result_root)
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        kept = _kept(batch, stop, keep=("event_id", "ingest_ts"))
-        first = kept.groupBy("word").agg(F.min(F.struct("ingest_ts", "event_id")).alias("f"))
-        found = first.select("word", F.col("f.event_id").alias("event_id"), F.col("f.ingest_ts").alias("ingest_ts"))
-        seen = log.read(before_batch=batch_id)
-        if seen is not None:
-            found = found.join(seen.select("word"), "word", "left_anti")
-        log.append(batch_id, found)
-        if compact_every and (batch_id + 1) % compact_every == 0:
-            log.compact("word")
-
+    log = ChangeLog(events.sparkSession, result_root)
+    kept = _kept(events, stop, keep=("event_id", "ingest_ts")).withColumn("batch_time", F.current_timestamp())
+    seen = kept.groupBy("word").agg(
+        F.min(F.struct("ingest_ts", "event_id")).alias("f"), F.min("batch_time").alias("born"), F.max("batch_time").alias("now"))
+    found = seen.where("born = now").select("word", F.col("f.event_id").alias("event_id"), F.col("f.ingest_ts").alias("ingest_ts"))
     return (
-        events.writeStream.foreachBatch(write_batch)
+        found.writeStream.outputMode("update")
+        .foreachBatch(lambda batch, batch_id: log.append(batch_id, batch))
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or DEFAULT_TRIGGER))
         .start()

@@ -6,6 +6,7 @@ import random
 import tempfile
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tallyloom.operators.keyvalue import MalformedLine, latest_per_key, require_well_formed, well_formed_pairs
@@ -31,7 +32,7 @@ def hot_key_rows(n=3000, seed=5):
 def test_previous_value_matches_brute_force_with_hot_key(spark):
     rows = hot_key_rows()
     df = spark.createDataFrame(rows, "line_id BIGINT, key STRING, value STRING, ts BIGINT")
-    got = {r["line_id"]: r["prev"] for r in with_previous(df, ["key"], ["ts", "line_id"], "value", out="prev").collect()}
+    got = {r["line_id"]: r["prev"] for r in with_previous(df, ["key"], ["ts", "line_id"], "value", F.floor(F.col("ts") / 50_000), out="prev").collect()}
     last = {}
     want = {}
     for line_id, key, value, ts in sorted(rows, key=lambda r: (r[1], r[3], r[0])):
@@ -40,21 +41,27 @@ def test_previous_value_matches_brute_force_with_hot_key(spark):
     assert got == want
 
 
-def test_previous_value_spreads_a_hot_key_over_partitions(spark):
-    rows = hot_key_rows()
-    df = spark.createDataFrame(rows, "line_id BIGINT, key STRING, value STRING, ts BIGINT")
-    ranged = df.repartitionByRange(8, "key", "ts", "line_id").where(F.col("key") == "hot")
-    tasks_with_hot_rows = ranged.select(F.spark_partition_id().alias("p")).distinct().count()
-    assert tasks_with_hot_rows >= 2
-    plan = with_previous(df, ["key"], ["ts", "line_id"], "value")._jdf.queryExecution().executedPlan().toString()
-    assert "rangepartitioning" in plan.lower()
+@pytest.mark.parametrize("reuse", ["true", "false"])
+def test_ordered_operators_with_other_columns_and_no_shared_shuffle(spark, reuse):
+    rows = [(*r, "x" * (r[0] % 9)) for r in hot_key_rows()]
+    df = spark.createDataFrame(rows, "line_id BIGINT, key STRING, value STRING, ts BIGINT, note STRING").repartition(7)
+    spark.conf.set("spark.sql.exchange.reuse", reuse)
+    try:
+        plain = Window.partitionBy("key").orderBy("ts", "line_id")
+        want = df.select("line_id", "note", F.lag("value").over(plain).alias("prev"), F.row_number().over(plain).alias("rank"))
+        cut = F.floor(F.col("ts") / 50_000)
+        got = with_previous(df, ["key"], ["ts", "line_id"], "value", cut, out="prev")
+        got = rank_within_groups(got, ["key"], ["ts", "line_id"], cut).select("line_id", "note", "prev", "rank")
+        assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()), key=lambda r: r[0])
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
 
 
 def test_rank_and_percentiles_match_brute_force(spark):
     rng = random.Random(9)
     rows = [("big" if i % 2 else f"g{i % 7}", float(rng.randint(0, 500))) for i in range(4000)]
     df = spark.createDataFrame(rows, "g STRING, v DOUBLE")
-    ranked = rank_within_groups(df, ["g"], ["v"], out="rank")
+    ranked = rank_within_groups(df, ["g"], ["v"], F.floor(F.col("v") / 10), out="rank")
     by_group = {}
     for r in ranked.collect():
         by_group.setdefault(r["g"], []).append((r["rank"], r["v"]))
@@ -174,10 +181,13 @@ def test_loadable_lines_rejects_whole_files_only(spark):
     assert rows_of(rejected, "file_path", "bad_lines", "first_bad_line_no", "first_bad_line") == [("/bad", 2, 2, "oops")]
 
 
-def test_spread_only_repartitions_narrow_inputs(spark):
-    from tallyloom.session import spread
+def test_spread_follows_its_setting(spark):
+    from tallyloom.session import SPREAD_SETTING, spread
 
-    wide = spark.range(0, 100, numPartitions=16)
-    assert spread(wide) is wide
     narrow = spark.range(0, 100, numPartitions=1)
-    assert spread(narrow).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert spread(narrow) is narrow
+    spark.conf.set(SPREAD_SETTING, "5")
+    try:
+        assert spread(narrow).rdd.getNumPartitions() == 5
+    finally:
+        spark.conf.unset(SPREAD_SETTING)

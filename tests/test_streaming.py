@@ -68,7 +68,7 @@ def test_first_sightings_are_reported_once(spark, tmp_path):
     land(spark, landing, [event(5, at(1), at(1, 5), "x y"), event(4, at(1), at(1, 5), "y z")])
     land(spark, landing, [event(6, at(2), at(2), "x w the")])
     start_first_seen_words(
-        event_stream(spark, landing, max_files=1), stop_list(spark), out, ckpt, compact_every=1
+        event_stream(spark, landing, max_files=1), stop_list(spark), out, ckpt
     ).awaitTermination()
     got = table(first_seen_result(spark, out), "word", "event_id")
     assert got == [("w", 6), ("x", 5), ("y", 4), ("z", 4)]
