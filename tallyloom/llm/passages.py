@@ -31,8 +31,8 @@ from pyspark.sql import functions as F
 
 from tallyloom.llm.wordhash import Words, mix, run_hashes, run_starts, slices
 
-BLOCK_BYTES = 16 << 20  # text whose runs make up one index block
-BATCH_RUNS = 2_000_000  # runs that are settled with one another before they are sent
+BLOCK_BYTES = 8 << 20  # text whose runs make up one index block
+BATCH_RUNS = 1_000_000  # runs that are settled with one another before they are sent
 KEY_BYTES = 7  # of a run's hash; the index block it belongs to tells more of it
 _KEY = np.uint64((1 << 8 * KEY_BYTES) - 1)
 _PACKED = "at int, docs binary, counts binary, keys binary, sources binary"
