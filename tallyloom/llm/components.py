@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.session import checkpointed
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """(``node``, ``component``) for every node of ``edges`` (``a``, ``b``, long).
@@ -18,8 +20,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     number of rounds grows with the logarithm of the longest path. Rounds are
     cut from each other with ``checkpoint``, so a lost executor costs one round.
     """
-    now = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where(
-        "a is not null and b is not null and a <> b").distinct().checkpoint()
+    now = checkpointed(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where(
+        "a is not null and b is not null and a <> b").distinct())
     before = None
     while True:
         state = now.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
@@ -31,5 +33,5 @@ def connected_components(edges: DataFrame) -> DataFrame:
         smallest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
         hung = both.join(smallest, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
         smallest = hung.groupBy("a").agg(F.min("b").alias("m"))
-        now = hung.join(smallest, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b")).union(
-            smallest.select("a", "m")).where("a <> b").distinct().checkpoint()
+        now = checkpointed(hung.join(smallest, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b")).union(
+            smallest.select("a", "m")).where("a <> b").distinct())

@@ -15,6 +15,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.session import checkpointed
+
 # Kinds in the order in which spans with one start are listed.
 ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ASSIGN_LEAST = 12
@@ -71,8 +73,8 @@ def find_credentials(documents: DataFrame, text: str = "text", owner: str = "sou
         F.concat(_spans(body, ASSIGN, 1, 2, ASSIGN_LEAST), _spans(body, ACCESS, 2), _spans(body, HEX, 3)).alias("base"),
         _spans(body, TOKEN, 4).alias("tokens"))
     # Positions and hashes only; cut here so that the texts are searched once.
-    found = found.select("doc_id", "owner", "base", F.filter("tokens", lambda t: ~F.exists(
-        F.col("base"), lambda b: (b["start"] < t["end"]) & (b["end"] > t["start"]))).alias("tokens")).checkpoint()
+    found = checkpointed(found.select("doc_id", "owner", "base", F.filter("tokens", lambda t: ~F.exists(
+        F.col("base"), lambda b: (b["start"] < t["end"]) & (b["end"] > t["start"]))).alias("tokens")))
 
     each = found.select("doc_id", "owner", F.explode(F.concat("base", "tokens")).alias("span"))
     values = each.select("doc_id", "owner", F.col("span.value").alias("value"))

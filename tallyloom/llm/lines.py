@@ -22,6 +22,7 @@ from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField
 
 from tallyloom.llm.arrow import add_columns
 from tallyloom.llm.wordhash import slices
+from tallyloom.session import checkpointed
 
 
 def patience_match(a: list[int], b: list[int]) -> list[int]:
@@ -118,7 +119,7 @@ def remove_shared_lines(documents: DataFrame, text: str = "text", least_words: i
     and not null.
     """
     fields = [StructField("lines", ArrayType(LongType())), StructField("line_words", ArrayType(IntegerType())), StructField("numbers", ArrayType(IntegerType()))]
-    prints = add_columns(documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col(text).alias("_text")), "_text", fields, _line_hashes).drop("_text").checkpoint()
+    prints = checkpointed(add_columns(documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col(text).alias("_text")), "_text", fields, _line_hashes).drop("_text"))
     each = prints.select("doc_id", F.explode(F.array_distinct("lines")).alias("line"))
     shared = each.groupBy("line").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
     pairs = each.join(shared, "line").where("doc_id <> first").select("doc_id", "first").distinct()

@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyloom.session import checkpointed
+
 WORD = r"[^\x20\x09-\x0D]+"
 BLOCK_WORDS = 256
 SHARD_SLOTS = 4096
@@ -120,8 +122,8 @@ def mix_sources(
     a null text, take no part but are returned. A null source is a source, the
     last one. ``doc_id`` must be unique and not null.
     """
-    sizes = documents.select("doc_id", "source", F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long").alias("size")).checkpoint()
-    sources = source_targets(sizes, list(weights), share, float(most)).checkpoint()
+    sizes = checkpointed(documents.select("doc_id", "source", F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long").alias("size")))
+    sources = checkpointed(source_targets(sizes, list(weights), share, float(most)))
     known = sizes.join(sources.withColumnRenamed("source", "name"), F.col("source").eqNullSafe(F.col("name"))).drop("name", "source")
     numbered = _numbered(known.where("size > 0").select("doc_id", "size", "source_no"))
 

@@ -29,6 +29,7 @@ from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField
 from tallyloom.llm.arrow import add_columns
 from tallyloom.llm.components import connected_components
 from tallyloom.llm.wordhash import Words, mix, run_hashes, run_starts, slices
+from tallyloom.session import checkpointed
 
 BAND_ROWS = 8
 MISSED_AT_THRESHOLD = 1e-6  # chance that a pair right at the threshold shares no band
@@ -208,7 +209,7 @@ def near_duplicates(documents: DataFrame, text: str = "text", shingle: int = 5,
     shingle, its whole text. A null text, or one without words, has none and is
     linked with nothing. ``doc_id`` must be unique and not null.
     """
-    prints = _fingerprints(documents, text, shingle, percent).checkpoint()
+    prints = checkpointed(_fingerprints(documents, text, shingle, percent))
     classes = prints.where("n_shingles > 0").groupBy("set_hash").agg(
         F.min("doc_id").alias("first"), F.min("bands").alias("bands"), F.count(F.lit(1)).alias("copies"))
     bands = classes.select(F.col("first").alias("id"), F.explode("bands").alias("band"))
