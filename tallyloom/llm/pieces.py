@@ -27,7 +27,7 @@ from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StringType, S
 from tallyloom.llm.arrow import add_columns
 
 SPACE = "▁"  # stands for a space in pieces
-KNOWN_WORDS = 1_000_000  # encoded words that a worker remembers before it starts afresh
+KNOWN_WORDS = 200_000  # encoded words that a worker remembers before it starts afresh
 
 
 class PieceTransducer:
