@@ -6,6 +6,8 @@ signed integer as value; the key-value store keeps UTF-8 bytes on both sides.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,10 +42,11 @@ def encode_count_store(counts: DataFrame, word_col: str = "word", count_col: str
     )
 
 
-def decode_prop_store(raw: DataFrame) -> DataFrame:
+def decode_prop_store(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Text (key, value) with invalid UTF-8 replaced by U+FFFD, and ``valid``
-    telling whether the value bytes were well-formed."""
+    telling whether the value bytes were well-formed, after the ``keep`` columns."""
     return raw.select(
+        *keep,
         decode_utf8("prop_key").alias("key"),
         decode_utf8("prop_value").alias("value"),
         is_valid_utf8("prop_value").alias("valid"),

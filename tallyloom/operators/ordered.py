@@ -49,6 +49,18 @@ def rank_within_groups(
     return local.withColumn(out, F.col("_offset") + F.col("_local")).drop("_slice", "_local", "_offset")
 
 
+def total_before(df: DataFrame, groups: Sequence[str], at: str, value: str, slice_by: Column, out: str = "before") -> DataFrame:
+    """Add ``out``: the sum of ``value`` over the rows of the same group whose
+    ``at`` (a whole number) is smaller, 0 if there are none."""
+    sliced = df.withColumn("_slice", slice_by)
+    earlier = Window.partitionBy(*groups).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sliced.groupBy(*groups, "_slice").agg(F.sum(value).alias("_n")).select(
+        *groups, "_slice", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    smaller = Window.partitionBy(*groups, "_slice").orderBy(at).rangeBetween(Window.unboundedPreceding, -1)
+    local = sliced.withColumn("_local", F.coalesce(F.sum(value).over(smaller), F.lit(0))).join(offsets, [*groups, "_slice"])
+    return local.withColumn(out, F.col("_offset") + F.col("_local")).drop("_slice", "_local", "_offset")
+
+
 def nearest_rank_percentiles(
     df: DataFrame, groups: Sequence[str], value: str, probs: dict[str, float]
 ) -> DataFrame:

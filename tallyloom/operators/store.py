@@ -34,7 +34,7 @@ def _read_records(spark: SparkSession, schema: str, path: str) -> DataFrame | No
         return None
 
 
-_COMMIT_SCHEMA = "version BIGINT, dir STRING, rows BIGINT"
+_COMMIT_SCHEMA = "version BIGINT, dir STRING, rows BIGINT, mark BIGINT"
 
 
 def upsert(existing: DataFrame, updates: DataFrame, key: Sequence[str] | str) -> DataFrame:
@@ -85,6 +85,12 @@ class VersionedTable:
         found = self.latest()
         return found[0] if found else 0
 
+    def mark(self) -> int | None:
+        """How far the newest version has read its input, as its job recorded it."""
+        commits = self._commits()
+        row = None if commits is None else commits.orderBy(F.col("version").desc()).select("mark").first()
+        return row["mark"] if row else None
+
     def read(self) -> DataFrame:
         """The newest committed snapshot."""
         found = self.latest()
@@ -117,8 +123,9 @@ class VersionedTable:
             out = out.unionByName(part)
         return out
 
-    def commit(self, df: DataFrame) -> int:
+    def commit(self, df: DataFrame, mark: int | None = None) -> int:
         """Write ``df`` as the next version and commit it; returns its number.
+        ``mark`` goes into the same commit record, so the two never disagree.
 
         The snapshot goes to a folder never used before, so nothing that a
         reader may be using is ever overwritten or deleted.
@@ -128,7 +135,7 @@ class VersionedTable:
         df.write.mode("errorifexists").parquet(f"{self.root}/data/{folder}")
         written = self.spark.read.parquet(f"{self.root}/data/{folder}")
         rows = written.count()
-        record = self.spark.createDataFrame([(version, folder, rows)], _COMMIT_SCHEMA)
+        record = self.spark.createDataFrame([(version, folder, rows, mark)], _COMMIT_SCHEMA)
         record.coalesce(1).write.mode("append").json(f"{self.root}/commits")
         return version
 

@@ -119,6 +119,57 @@ def kv_value_changes(spark: SparkSession, folder: str) -> DataFrame:
     return changed.select("line_id", "key", "old_value", F.col("value").alias("new_value"))
 
 
+# ---------------------------------------------------------------- hosts
+
+
+def host_settings(spark: SparkSession, folder: str) -> DataFrame:
+    """(host, key, value): what each host's latest well-formed line with the key
+    sets. Files outside the hosts' configuration folder do not count."""
+    pairs = well_formed_pairs(prop_lines(spark, folder)).withColumn("host", host_col()).where("host <> ''")
+    return latest_per_key(pairs, [*LINE_ORDER, "line_id"], by=("host", "key"))
+
+
+def kv_host_config_diff(spark: SparkSession, folder: str, host_a: str | None = None, host_b: str | None = None) -> DataFrame:
+    """Compare the effective configuration of two hosts: a row per key that
+    either sets, with both values (null where unset) and 'only_a', 'only_b',
+    'same' or 'different'. By default these are the two hosts with most lines."""
+    if host_a is None or host_b is None:
+        hosts = prop_lines(spark, folder).select(host_col()).where("host <> ''").groupBy("host").count()
+        busiest = [r["host"] for r in hosts.orderBy(F.desc("count"), "host").limit(3).collect()]
+        host_a = host_a or next((h for h in busiest if h != host_b), None)
+        host_b = host_b or next((h for h in busiest if h != host_a), None)
+    host = F.col("host")
+    both = host_settings(spark, folder).where(host.isin([h for h in (host_a, host_b) if h is not None])).groupBy("key").agg(
+        F.max(F.when(host == F.lit(host_a), F.col("value"))).alias("value_a"),
+        F.max(F.when(host == F.lit(host_b), F.col("value"))).alias("value_b"))
+    status = (
+        F.when(F.col("value_b").isNull(), F.lit("only_a"))
+        .when(F.col("value_a").isNull(), F.lit("only_b"))
+        .when(F.col("value_a") == F.col("value_b"), F.lit("same"))
+        .otherwise(F.lit("different"))
+    )
+    return both.withColumn("status", status)
+
+
+def kv_config_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Hosts whose effective value of a key is not the one most hosts have.
+
+    ``common_values`` are the values held by the most hosts (several if they
+    tie), ``common_hosts`` the number of hosts holding each of them, and
+    ``hosts`` how many hosts set the key. Common values are only gathered for
+    keys with other values, so a key that differs on every host costs nothing.
+    """
+    settings = host_settings(spark, folder)
+    per_value = settings.groupBy("key", "value").agg(F.count(F.lit(1)).alias("n"))
+    uneven = per_value.groupBy("key").agg(
+        F.max("n").alias("common_hosts"), F.min("n").alias("_least"), F.sum("n").alias("hosts")).where("_least < common_hosts").drop("_least")
+    counted = per_value.join(uneven, "key")
+    common = counted.where("n = common_hosts").groupBy("key").agg(F.array_sort(F.collect_list("value")).alias("common_values"))
+    rare = counted.where("n < common_hosts").drop("n")
+    return settings.join(rare, ["key", "value"]).join(common, "key").select(
+        "host", "key", "value", "common_values", "common_hosts", "hosts")
+
+
 # ---------------------------------------------------------------- one file
 
 

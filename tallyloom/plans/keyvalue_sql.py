@@ -74,3 +74,26 @@ FIRST_FILE_DIFF_SQL = (
     "SELECT n.key, s.old_value, n.new_value, CASE WHEN s.old_value IS NULL THEN 'added' "
     "WHEN s.old_value = n.new_value THEN 'same' ELSE 'changed' END AS change FROM n LEFT JOIN s ON s.key = n.key"
 )
+
+_HOSTS = (
+    "hosted AS (SELECT *, regexp_extract(file_path, '^/landing/config/([^/]+)', 1) AS host FROM kv "
+    "WHERE regexp_extract(file_path, '^/landing/config/([^/]+)', 1) <> ''), "
+    "settings AS (SELECT host, key, arg_max(value, (file_ts, file_path, line_no, line_id)) AS value FROM hosted "
+    "WHERE NOT malformed GROUP BY host, key)"
+)
+
+BUSIEST_HOSTS_COMPARED_SQL = (
+    _WITH + ", " + _HOSTS + ", busy AS (SELECT host, row_number() OVER (ORDER BY count(*) DESC, host) AS place FROM hosted GROUP BY host), "
+    "a AS (SELECT key, value FROM settings WHERE host = (SELECT host FROM busy WHERE place = 1)), "
+    "b AS (SELECT key, value FROM settings WHERE host = (SELECT host FROM busy WHERE place = 2)) "
+    "SELECT key, a.value AS value_a, b.value AS value_b, CASE WHEN b.value IS NULL THEN 'only_a' WHEN a.value IS NULL THEN 'only_b' "
+    "WHEN a.value = b.value THEN 'same' ELSE 'different' END AS status FROM a FULL JOIN b USING (key)"
+)
+
+UNCOMMON_SETTINGS_SQL = (
+    _WITH + ", " + _HOSTS + ", n AS (SELECT key, value, count(*) AS n FROM settings GROUP BY key, value), "
+    "m AS (SELECT key, max(n) AS common_hosts, CAST(sum(n) AS BIGINT) AS hosts FROM n GROUP BY key), "
+    "c AS (SELECT key, list(value ORDER BY value) AS common_values FROM n JOIN m USING (key) WHERE n = common_hosts GROUP BY key) "
+    "SELECT host, key, value, common_values, common_hosts, hosts FROM settings JOIN c USING (key) JOIN m USING (key) "
+    "WHERE NOT list_contains(common_values, value)"
+)

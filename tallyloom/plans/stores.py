@@ -10,13 +10,15 @@ current and readable.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.functions.text import decode_utf8, int32_be_decode
+from tallyloom.functions.text import decode_utf8, int32_be_decode, utc_hour
 from tallyloom.operators.keyvalue import MalformedLine, latest_per_key, parse_key_values
 from tallyloom.operators.legacy import (
     count_store_bad_values as _bad_values,
@@ -24,11 +26,13 @@ from tallyloom.operators.legacy import (
     decode_prop_store,
     encode_count_store,
 )
+from tallyloom.operators.ordered import rank_within_groups, with_previous
 from tallyloom.operators.store import VersionedTable, upsert
-from tallyloom.operators.tokens import count_words, remove_stopwords
+from tallyloom.operators.tokens import count_words, remove_stopwords, tokenize
 from tallyloom.plans.keyvalue import LINE_ORDER, default_file, file_lines, load_file_pairs
+from tallyloom.plans.textfiles import kv_load_text_file
 from tallyloom.plans.words import event_tokens, word_count
-from tallyloom.session import fresh_dir
+from tallyloom.session import fresh_dir, spread
 from tallyloom.sources.tables import (
     DEFAULT_STOP_LIST,
     MissingInput,
@@ -36,6 +40,7 @@ from tallyloom.sources.tables import (
     prop_lines,
     prop_store_raw,
     stop_words,
+    stream_events,
 )
 
 log = logging.getLogger(__name__)
@@ -98,22 +103,31 @@ def stale_stop_words(spark: SparkSession, folder: str, list_path: str | None = D
 # ---------------------------------------------------------------- stores
 
 
-def open_count_store(spark: SparkSession, root: str, legacy: DataFrame) -> VersionedTable:
+def open_count_store(spark: SparkSession, root: str, legacy: DataFrame, mark: int | None = None) -> VersionedTable:
     """The word-count store at ``root``; an empty root first imports ``legacy``
-    (word_key, count_value bytes) and quarantines unreadable counts."""
+    (word_key, count_value bytes) and quarantines unreadable counts. Keys that
+    decode to the same word add up. ``mark``: the arrival time, in
+    microseconds, up to which the imported counts go, if that is known."""
     store = VersionedTable(spark, root)
     if store.version() == 0:
         _bad_values(legacy).write.mode("append").parquet(f"{store.root}/quarantine")
-        store.commit(decode_count_store(legacy))
+        store.commit(decode_count_store(legacy).groupBy("word").agg(F.sum("cnt").alias("cnt")), mark)
     return store
 
 
+def imported_props(legacy: DataFrame) -> DataFrame:
+    """(key, value) of the legacy key-value table, invalid UTF-8 replaced by
+    U+FFFD; of keys that decode alike, the last in byte order counts."""
+    typed = decode_prop_store(legacy.select("*", F.col("prop_key").alias("_raw")), keep=("_raw",))
+    return typed.groupBy("key").agg(F.max_by("value", "_raw").alias("value"))
+
+
 def open_prop_store(spark: SparkSession, root: str, legacy: DataFrame) -> VersionedTable:
     """The key-value store at ``root``; an empty root first imports ``legacy``
-    (prop_key, prop_value bytes), decoding invalid UTF-8 with U+FFFD."""
+    (prop_key, prop_value bytes)."""
     store = VersionedTable(spark, root)
     if store.version() == 0:
-        store.commit(decode_prop_store(legacy).select("key", "value"))
+        store.commit(imported_props(legacy))
     return store
 
 
@@ -186,6 +200,64 @@ def word_count_store_history(
     return VersionedTable(spark, root).history().select("version", "word", "cnt")
 
 
+# The arrival time up to which the legacy word-count table has counted the log.
+LEGACY_COUNTED_UNTIL = dt.datetime(2026, 3, 16, tzinfo=dt.timezone.utc)
+
+
+def _micros(time: dt.datetime) -> int:
+    return (time - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)) // dt.timedelta(microseconds=1)
+
+
+def add_new_arrivals(
+    spark: SparkSession, folder: str, store: VersionedTable, stop: DataFrame, until: dt.datetime | None = None
+) -> int:
+    """Add the non-stop words of events that arrived since the store's newest
+    version to its counts; returns the version that is then current.
+
+    Each version records the arrival time up to which it has counted, so a run
+    reads only what came after it, and a run without new arrivals writes nothing.
+    ``until`` leaves later arrivals to the next run; by default all of them
+    count. Where events may still land with the arrival time of the last one,
+    give an ``until`` that lies safely in the past.
+    """
+    since = store.mark()
+    if since is None:
+        raise ValueError(f"store {store.root} does not say up to when it has counted")
+    new = stream_events(spark, folder).where(F.col("ingest_ts") >= F.timestamp_micros(F.lit(since)))
+    if until is not None:
+        new = new.where(F.col("ingest_ts") < F.timestamp_micros(F.lit(_micros(until))))
+    last = new.agg(F.max(F.unix_micros("ingest_ts"))).first()[0]
+    if last is None:
+        return store.version()
+    mark = last + 1 if until is None else _micros(until)
+    # Events that land while this runs stay out, also if they are older than ``until``'s.
+    bodies = spread(new.where(F.col("ingest_ts") < F.timestamp_micros(F.lit(mark))).select("body"))
+    added = count_words(remove_stopwords(tokenize(bodies.select(decode_utf8("body").alias("text"))), stop))
+    return store.commit(store.read().unionByName(added).groupBy("word").agg(F.sum("cnt").alias("cnt")), mark)
+
+
+def word_count_incremental(
+    spark: SparkSession,
+    folder: str,
+    list_path: str | None = DEFAULT_STOP_LIST,
+    counted_until: dt.datetime = LEGACY_COUNTED_UNTIL,
+    until: dt.datetime | None = None,
+    store_root: str | None = None,
+) -> DataFrame:
+    """Bring the stored word counts up to date without recounting the log;
+    returns the store after the run.
+
+    An empty ``store_root`` (a fresh folder by default) first imports the legacy
+    table, which has counted all arrivals before ``counted_until``. Stored words
+    that the stop list now removes keep their count.
+    """
+    stop = stop_words(spark, folder, list_path)
+    root = store_root or fresh_dir(spark, "count-store")
+    store = open_count_store(spark, root, count_store_raw(spark, folder), _micros(counted_until))
+    add_new_arrivals(spark, folder, store, stop, until)
+    return store.read()
+
+
 @dataclass
 class LoadResult:
     file_path: str
@@ -202,8 +274,12 @@ def run_kv_load(spark: SparkSession, store: VersionedTable, lines: DataFrame, fi
     ``<root>/failures`` and the store keeps its current version.
     """
     file_lines(lines, file_path)
+    return _load_pairs(spark, store, file_path, lambda: load_file_pairs(lines, file_path))
+
+
+def _load_pairs(spark: SparkSession, store: VersionedTable, file_path: str, read: Callable[[], DataFrame]) -> LoadResult:
     try:
-        pairs = load_file_pairs(lines, file_path)
+        pairs = read()
     except MalformedLine as err:
         log.warning("key-value load rejected: %s", err)
         record = spark.createDataFrame([(file_path, str(err))], "file_path STRING, error STRING")
@@ -226,6 +302,22 @@ def kv_load_job(
     return store.read()
 
 
+def kv_text_file_to_store(spark: SparkSession, path: str | None, legacy: DataFrame, store_root: str | None = None) -> DataFrame:
+    """Load the plain text file of ``key=value`` lines at ``path`` into the
+    key-value store, all or nothing; returns the store after the run.
+
+    A missing path fails before anything is written. A malformed line fails the
+    load: it is recorded under ``<root>/failures`` and the store stays as it is.
+    An empty ``store_root`` first imports ``legacy``, the byte-valued table.
+    """
+    if path is None:
+        raise MissingInput("a property file is required")
+    spark.read.text(path)  # raises if there is no such file
+    store = open_prop_store(spark, store_root or fresh_dir(spark, "prop-store"), legacy)
+    _load_pairs(spark, store, path, lambda: kv_load_text_file(spark, path))
+    return store.read()
+
+
 def keyed_upsert(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
     """Upsert the latest value of every key on any well-formed line (malformed
     lines skipped) into the stored table, as a new version."""
@@ -272,3 +364,28 @@ def kv_load_all_files(spark: SparkSession, folder: str, store_root: str | None =
     updates = latest_per_key(good, LINE_ORDER)
     store.commit(upsert(store.read(), updates, "key"))
     return store.read()
+
+
+VERSIONS_PER_SLICE = 100_000  # versions of one key that are looked at together
+
+
+def kv_store_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Per key, the value that each version of the key-value store set:
+    (key, version, next_version, value, file_path).
+
+    Version 0 is the legacy table. Property files then load one by one, in the
+    order (file_ts, file_path); each that has no malformed line makes the next
+    version. ``next_version`` is the next one that sets the key (null if none),
+    so version v of the store is the rows with version <= v < next_version. The
+    history follows from the lines alone, without writing any of the versions.
+    """
+    good, _ = loadable_lines(prop_lines(spark, folder))
+    files = good.groupBy("file_path").agg(F.max("file_ts").alias("file_ts"))
+    versions = rank_within_groups(files, [], ["file_ts", "file_path"], utc_hour("file_ts"), out="version").drop("file_ts")
+    loaded = latest_per_key(good, ["line_no"], by=("file_path", "key")).join(versions, "file_path")
+    first = imported_props(prop_store_raw(spark, folder)).select(
+        "key", "value", F.lit(0).cast("bigint").alias("version"), F.lit(None).cast("string").alias("file_path"))
+    # From the last version to the first, the previous row holds the next version.
+    back = loaded.unionByName(first).withColumn("_back", -F.col("version"))
+    found = with_previous(back, ["key"], ["_back"], "version", F.floor(F.col("_back") / VERSIONS_PER_SLICE), out="next_version")
+    return found.select("key", F.col("version").cast("bigint").alias("version"), F.col("next_version").cast("bigint").alias("next_version"), "value", "file_path")

@@ -91,3 +91,21 @@ STORE_VERSIONS_OVER_TWO_RUNS_SQL = (
     "UNION ALL SELECT 2, word, cnt FROM ca UNION ALL SELECT 2, word, cnt FROM s WHERE word NOT IN (SELECT word FROM ca) "
     "UNION ALL SELECT 3, word, cnt FROM cab UNION ALL SELECT 3, word, cnt FROM s WHERE word NOT IN (SELECT word FROM cab)"
 )
+
+STORE_WITH_NEW_ARRIVALS_SQL = (
+    with_kept("ingest_ts") + ", " + _STORED + ", both_counts AS (SELECT word, cnt FROM stored WHERE cnt IS NOT NULL "
+    "UNION ALL SELECT word, 1 FROM kept WHERE ingest_ts >= TIMESTAMPTZ '2026-03-16 00:00:00+00') "
+    "SELECT word, CAST(sum(cnt) AS BIGINT) AS cnt FROM both_counts GROUP BY word"
+)
+
+_LAST_PROPS = (
+    "props AS (SELECT " + decode_sql("prop_key") + " AS key, arg_max(" + decode_sql("prop_value") + ", prop_key) AS value FROM prop_store GROUP BY 1)"
+)
+
+VALUES_OF_EVERY_VERSION_SQL = (
+    "WITH " + kv_cte() + ", " + _LAST_PROPS + ", good AS (SELECT * FROM kv WHERE file_path NOT IN (SELECT file_path FROM kv WHERE malformed)), "
+    "v AS (SELECT file_path, row_number() OVER (ORDER BY max(file_ts), file_path) AS version FROM good GROUP BY file_path), "
+    "s AS (SELECT key, version, arg_max(value, line_no) AS value, file_path FROM good JOIN v USING (file_path) GROUP BY key, version, file_path "
+    "UNION ALL SELECT key, 0, value, NULL FROM props) "
+    "SELECT key, version, lead(version) OVER (PARTITION BY key ORDER BY version) AS next_version, value, file_path FROM s"
+)

@@ -213,6 +213,25 @@ def word_document_frequency(spark: SparkSession, folder: str, list_path: str | N
     return kept.groupBy("word").agg(F.sum("first").cast("bigint").alias("events"), F.sum("copies").cast("bigint").alias("cnt"))
 
 
+def event_keywords(spark: SparkSession, folder: str, k: int = 10, list_path: str | None = DEFAULT_STOP_LIST) -> DataFrame:
+    """The ``k`` non-stop words that set each event apart from the rest of the
+    log: (event_id, rank, word, score), score being the word's occurrences in
+    the event times ln(events / events with the word), to 6 decimals.
+
+    Copies of an event are folded by one shuffle on its id, and its words are
+    counted where it then lies. Only the words' event counts, pre-counted in
+    every task, and the join with them move data again.
+    """
+    events = stream_events(spark, folder).select("event_id", "body")
+    total = events.agg(F.count_distinct("event_id")).scalar()
+    text = distinct_rows(spread(events)).select("event_id", decode_utf8("body").alias("text"))
+    per_event = count_words(remove_stopwords(tokenize(text, keep=("event_id",)), stop_words(spark, folder, list_path)), ("event_id",))
+    holding = per_event.groupBy("word").agg(F.count(F.lit(1)).alias("events"))
+    scored = per_event.join(holding, "word").select(
+        "event_id", "word", F.round(F.col("cnt") * F.log(total / F.col("events")), 6).alias("score"))
+    return top_k_per_group(scored, k, ("event_id",), count_col="score")
+
+
 def inverted_index(spark: SparkSession, folder: str, list_path: str | None = DEFAULT_STOP_LIST) -> DataFrame:
     """Word -> ascending distinct event ids whose body holds it.
 

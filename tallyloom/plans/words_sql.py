@@ -178,3 +178,12 @@ INVERTED_INDEX_IN_BLOCKS_SQL = (
     "SELECT word, CAST((rn - 1) // 10000 AS INTEGER) AS block, list_sort(list(event_id)) AS event_ids "
     "FROM r GROUP BY word, (rn - 1) // 10000"
 )
+
+EVENT_KEYWORDS_SQL = (
+    with_kept("event_id") + ", n AS (SELECT event_id, count(*) AS copies FROM stream_events GROUP BY event_id), "
+    "tf AS (SELECT event_id, word, count(*) // any_value(copies) AS cnt FROM kept JOIN n USING (event_id) GROUP BY event_id, word), "
+    "df AS (SELECT word, count(*) AS events FROM tf GROUP BY word), "
+    "s AS (SELECT event_id, word, round(cnt * ln((SELECT count(*) FROM n) / events), 6) AS score FROM tf JOIN df USING (word)), "
+    "r AS (SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY score DESC, word) AS rank FROM s) "
+    "SELECT event_id, CAST(rank AS INTEGER) AS rank, word, score FROM r WHERE rank <= 10"
+)

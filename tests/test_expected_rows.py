@@ -8,7 +8,8 @@ import datetime as dt
 
 import pytest
 
-from tallyloom.plans import events, keyvalue, sketches, words
+from tallyloom.operators.store import VersionedTable
+from tallyloom.plans import events, keyvalue, releases, sketches, stores, words
 
 LIST = "/lists/and.txt"
 DAY = dt.date(2026, 3, 1)
@@ -80,3 +81,68 @@ def test_property_lines(spark, folder):
     assert rows(keyvalue.kv_latest(spark, folder), "key", "value") == [("j", "2"), ("k", "2")]
     assert sorted(tuple(r) for r in keyvalue.kv_value_changes(spark, folder).collect()) == [(1, "k", None, "1"), (3, "k", "1", "2"), (5, "j", None, "2")]
     assert rows(keyvalue.kv_failed_files(spark, folder), "file_path") == [("/b",)]
+
+
+def test_keywords_ignore_redelivered_copies(spark, folder):
+    # Seven events: 'data' and 'late' are in one of them, 'more' in two.
+    assert [tuple(r) for r in words.event_keywords(spark, folder, 2, LIST).orderBy("event_id", "rank").collect()] == [
+        (1, 1, "data", 3.89182), (1, 2, "Data", 1.94591), (2, 1, "late", 3.89182), (6, 1, "more", 1.252763)]
+
+
+@pytest.fixture(scope="module")
+def with_stores(spark, folder):
+    # Two keys whose bad bytes decode alike, and one count of the wrong length.
+    counts = [(b"more", b"\x00\x00\x00\x05"), (b"\xff", b"\x00\x00\x00\x01"), (b"\xfe", b"\x00\x00\x00\x02"), (b"bad", b"\x01")]
+    spark.createDataFrame(counts, "word_key BINARY, count_value BINARY").write.parquet(f"{folder}/count_store.parquet")
+    props = [(b"k", b"0"), (b"\xff", b"last"), (b"\xfe", b"first")]
+    spark.createDataFrame(props, "prop_key BINARY, prop_value BINARY").write.parquet(f"{folder}/prop_store.parquet")
+    return folder
+
+
+def test_new_arrivals_are_added_once(spark, with_stores, tmp_path):
+    def count(root, until=None):
+        job = stores.word_count_incremental(spark, with_stores, LIST, at(1, 3), until, str(tmp_path / root))
+        return rows(job, "word", "cnt")
+
+    after = [("late", 2), ("more", 7), ("\ufffd", 3)]
+    assert count("once") == after
+    assert count("steps", at(2)) == [("late", 2), ("more", 5), ("\ufffd", 3)]
+    assert count("steps", at(3, 1, 2)) == [("late", 2), ("more", 5), ("\ufffd", 3)]
+    assert count("steps") == after
+    version = VersionedTable(spark, str(tmp_path / "steps")).version()
+    assert count("steps") == after
+    assert VersionedTable(spark, str(tmp_path / "steps")).version() == version
+
+
+def test_store_history(spark, with_stores):
+    got = stores.kv_store_history(spark, with_stores).orderBy("key", "version").collect()
+    assert [tuple(r) for r in got] == [
+        ("j", 2, None, "2", "/c"), ("k", 0, 1, "0", None), ("k", 1, None, "1", "/a"), ("\ufffd", 0, None, "last", None)]
+
+
+@pytest.fixture(scope="module")
+def hosts(spark, tmp_path_factory):
+    """Three hosts; h1 changes its release twice, a day apart, and sends four events."""
+    root = str(tmp_path_factory.mktemp("hosts"))
+    files = [("h1/1/a", at(2), ["app.release=1", "x=1", "y=1"]), ("h1/2/a", at(3), ["app.release=2", "oops"]), ("h1/3/a", at(4), ["app.release = 2"]),
+             ("h2/1/a", at(2), ["app.release=2", "x=1"]), ("h3/1/a", at(2), ["x=2"])]
+    lines = [("/landing/config/" + f, n, line, time) for f, time, file in files for n, line in enumerate(file, 1)] + [("/else/h9/a", 1, "x=9", at(5))]
+    spark.createDataFrame([(i, *line) for i, line in enumerate(lines)], "line_id BIGINT, file_path STRING, line_no INT, line STRING, file_ts TIMESTAMP").write.parquet(
+        f"{root}/prop_lines.parquet")
+    sent = [(1, "h1", at(1)), (2, "h1", at(2)), (2, "h1", at(2)), (3, "h1", at(2, 23, 59)), (4, "h1", at(3)), (5, None, at(3)), (6, "h3", at(2))]
+    spark.createDataFrame(sent, "event_id BIGINT, source STRING, ts TIMESTAMP").write.parquet(f"{root}/stream_events.parquet")
+    return root
+
+
+def test_events_around_releases(spark, hosts):
+    got = releases.release_traffic_change(spark, hosts)
+    assert rows(got.fillna("-"), "host", "old_value", "new_value", "events_before", "events_after") == [
+        ("h1", "-", "1", 1, 2), ("h1", "1", "2", 2, 1), ("h2", "-", "2", 0, 0)]
+
+
+def test_hosts_compared(spark, hosts):
+    same = [("app.release", "2", "2", "same"), ("x", "1", "1", "same"), ("y", "1", None, "only_a")]
+    assert rows(keyvalue.kv_host_config_diff(spark, hosts), "key", "value_a", "value_b", "status") == same
+    assert rows(keyvalue.kv_host_config_diff(spark, hosts, "h3", "h1"), "key", "value_a", "value_b", "status") == [
+        ("app.release", None, "2", "only_b"), ("x", "2", "1", "different"), ("y", None, "1", "only_b")]
+    assert [tuple(r) for r in keyvalue.kv_config_drift(spark, hosts).collect()] == [("h3", "x", "2", ["1"], 2, 3)]

@@ -10,7 +10,7 @@ from compare import assert_same, duck, spark_rows
 from conftest import data_dir
 from tallyloom.operators.legacy import decode_count_store, decode_prop_store
 from tallyloom.operators.store import VersionedTable
-from tallyloom.plans import events, events_sql, keyvalue, keyvalue_sql, requests, requests_sql, sketches
+from tallyloom.plans import events, events_sql, keyvalue, keyvalue_sql, releases, releases_sql, requests, requests_sql, sketches
 from tallyloom.plans import stores, stores_sql, words, words_sql
 from tallyloom.sources.tables import MissingInput, count_store_raw, prop_lines, prop_store_raw, run_requests
 
@@ -79,6 +79,12 @@ PAIRS = [
     (stores.kv_load_job, stores_sql.STORE_AFTER_FIRST_FILE_LOAD_SQL),
     (stores.kv_load_all_files, stores_sql.STORE_AFTER_LOADING_EVERY_FILE_SQL),
     (requests.run_request_validation, requests_sql.SUBMISSION_CHECKS_SQL),
+    (words.event_keywords, words_sql.EVENT_KEYWORDS_SQL),
+    (keyvalue.kv_host_config_diff, keyvalue_sql.BUSIEST_HOSTS_COMPARED_SQL),
+    (keyvalue.kv_config_drift, keyvalue_sql.UNCOMMON_SETTINGS_SQL),
+    (releases.release_traffic_change, releases_sql.EVENTS_AROUND_RELEASES_SQL),
+    (stores.word_count_incremental, stores_sql.STORE_WITH_NEW_ARRIVALS_SQL),
+    (stores.kv_store_history, stores_sql.VALUES_OF_EVERY_VERSION_SQL),
 ]
 
 SCALES = os.environ.get("JOB_SCALES", "sf0.001,odd").split(",")

@@ -1,10 +1,14 @@
 """Plain-text inputs: line files and stop-word files written by the tests
 (the property lines and words are made up for the tests)."""
 
+import os
+
 import pytest
 
 from tallyloom.operators.keyvalue import MalformedLine
+from tallyloom.plans.stores import kv_text_file_to_store
 from tallyloom.plans.textfiles import kv_load_text_file, word_count_text_files
+from tallyloom.sources.tables import MissingInput
 from tallyloom.sources.text_files import read_lines, read_word_list
 
 
@@ -64,3 +68,18 @@ def test_stop_word_file_keeps_a_leading_byte_order_mark(spark, tmp_path):
     text = write(tmp_path / "log.txt", "the \ufeffthe of cat\n")
     got = sorted(tuple(r) for r in word_count_text_files(spark, text, stop).collect())
     assert got == [("cat", 1), ("the", 1)]
+
+
+def test_text_file_loads_into_the_store_whole_or_not_at_all(spark, tmp_path):
+    legacy = spark.createDataFrame([(b"a", b"0"), (b"z", b"9")], "prop_key BINARY, prop_value BINARY")
+    root = str(tmp_path / "store")
+    with pytest.raises(MissingInput):
+        kv_text_file_to_store(spark, None, legacy, root)
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        kv_text_file_to_store(spark, str(tmp_path / "absent"), legacy, root)
+    assert not os.path.exists(root)
+    bad = write(tmp_path / "bad.properties", "a=1\noops\n")
+    assert sorted(tuple(r) for r in kv_text_file_to_store(spark, bad, legacy, root).collect()) == [("a", "0"), ("z", "9")]
+    assert "oops" in spark.read.json(f"{root}/failures").first()["error"]
+    good = write(tmp_path / "good.properties", "a=1\r\nb = 2\ra=3\n")
+    assert sorted(tuple(r) for r in kv_text_file_to_store(spark, good, legacy, root).collect()) == [("a", "3"), ("b", "2"), ("z", "9")]
