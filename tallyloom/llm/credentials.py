@@ -3,9 +3,9 @@
 Fixed patterns find assignments, access keys and hex strings. A wider pattern
 finds random-looking tokens, most of which are harmless. The hashes of all
 these values are counted over the corpus: how many documents (repositories)
-and how many sources (owners) hold them. A value that many owners hold is a
-copied example; a random token that few owners hold looks like a live
-credential and is reported as well.
+and how many sources (owners) hold them. A value that many owners or many
+documents hold is a copied example; a random token that few of them hold looks
+like a live credential and is reported as well.
 """
 
 from __future__ import annotations
@@ -56,15 +56,15 @@ def _listed(spans: Column) -> Column:
         ":", F.element_at(kinds, s["rank"]), s["start"].cast("string"), s["end"].cast("string"))), ",")
 
 
-def find_credentials(documents: DataFrame, text: str = "text", owner: str = "source", most_owners: int = 2) -> DataFrame:
+def find_credentials(documents: DataFrame, text: str = "text", owner: str = "source", most_owners: int = 2, most_documents: int = 20) -> DataFrame:
     """Spans of credentials in every document.
 
     Returns ``doc_id``, ``n_assign``, ``n_access``, ``n_hex`` (pattern matches),
     ``base_sha256`` (digest of the list of these), ``spans`` (all spans as
     kind:start:end, in code points) and ``n_live``, how many of them hold a
-    value that at most ``most_owners`` owners hold. Random-looking tokens count
-    as spans (kind ``owned``) only if they are such values and lie outside the
-    others. A null text is empty; documents without an owner share one.
+    value that at most ``most_owners`` owners and ``most_documents`` documents
+    hold. Random-looking tokens count as spans (kind ``owned``) only if they are
+    such values and lie outside the others. A null text is empty; documents without an owner share one.
     ``doc_id`` must be unique and not null.
     """
     body = F.coalesce(F.col(text), F.lit(""))
@@ -76,12 +76,15 @@ def find_credentials(documents: DataFrame, text: str = "text", owner: str = "sou
     found = checkpointed(found.select("doc_id", "owner", "base", F.filter("tokens", lambda t: ~F.exists(
         F.col("base"), lambda b: (b["start"] < t["end"]) & (b["end"] > t["start"]))).alias("tokens")))
 
-    each = found.select("doc_id", "owner", F.explode(F.concat("base", "tokens")).alias("span"))
-    values = each.select("doc_id", "owner", F.col("span.value").alias("value"))
+    each = found.select("doc_id", F.explode(F.concat("base", "tokens")).alias("span"))
+    # A document counts once for each value that it holds.
+    values = found.select("owner", F.explode(F.array_distinct(F.transform(F.concat("base", "tokens"), lambda s: s["value"]))).alias("value"))
     # One row per value and owner first, so that an example found everywhere
     # costs one row per task and owner.
-    owners = values.groupBy("value", "owner").agg(F.count(F.lit(1)).alias("uses")).groupBy("value").agg(F.count(F.lit(1)).alias("owners"))
-    live = each.withColumn("value", F.col("span.value")).join(owners.where(F.col("owners") <= most_owners), "value").groupBy("doc_id").agg(
+    holders = values.groupBy("value", "owner").agg(F.count(F.lit(1)).alias("documents")).groupBy("value").agg(
+        F.count(F.lit(1)).alias("owners"), F.sum("documents").alias("documents"))
+    few = holders.where((F.col("owners") <= most_owners) & (F.col("documents") <= most_documents)).select("value")
+    live = each.withColumn("value", F.col("span.value")).join(few, "value").groupBy("doc_id").agg(
         F.count(F.lit(1)).alias("n_live"), F.collect_list(F.when(F.col("span.rank") == 4, F.col("span"))).alias("owned"))
 
     def count(rank: int) -> Column:

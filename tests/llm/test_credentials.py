@@ -39,5 +39,12 @@ def test_tokens_of_few_owners_are_added(spark):
     assert out == {i: "" for i in range(6)} | {10: "owned:2:29", 11: "owned:0:27"}
 
 
+def test_tokens_of_many_documents_are_examples(spark):
+    forked, own = "Zx9" + "QwErTy12" * 3, "Ab3" + "kLmNoP45" * 3
+    rows = [(i, forked, "s1") for i in range(4)] + [(10, f"{own} {own} {own} {own}", "s1")]
+    found = find_credentials(spark.createDataFrame(rows, "doc_id long, text string, source string"), most_documents=3)
+    assert {r.doc_id: r.n_live for r in found.collect()} == {0: 0, 1: 0, 2: 0, 3: 0, 10: 4}
+
+
 def test_no_documents(spark):
     assert find_credentials(spark.createDataFrame([], "doc_id long, text string, source string")).count() == 0
