@@ -17,22 +17,34 @@ from tallyloom.llm.pieces import encode_texts
 from tallyloom.session import fresh_dir
 
 
+COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
+
+
+def _own_names(docs: DataFrame) -> DataFrame:
+    """``docs`` with its further columns renamed, so that no operator replaces them."""
+    return docs.toDF(*[c if c in COLUMNS else f"further column {i}" for i, c in enumerate(docs.columns)])
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts without letters and texts far from every known language."""
-    model = fit_language_model(docs)
-    return identify_language(docs, model).where("not rejected").select(*docs.columns)
+    named = _own_names(docs)
+    found = identify_language(named, fit_language_model(named)).where("not rejected")
+    return found.select(*named.columns).toDF(*docs.columns)
 
 
 def cut_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut line blocks that an earlier document holds, and count characters anew.
     Documents of which nothing is left stay, with an empty text."""
-    return remove_shared_lines(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    named = _own_names(docs)
+    cut = remove_shared_lines(named).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return cut.select(*named.columns).toDF(*docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of every near-duplicate group."""
-    kept = near_duplicates(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """Keep the first document of every near-duplicate group, and one of the rows
+    that repeat an id and a text. Rows without an id stay if their texts differ."""
+    copies = near_duplicates(docs).groupBy("doc_id").agg(F.max("kept").alias("kept")).where("not kept").select("doc_id")
+    return docs.join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -37,26 +37,28 @@ def write_archive(pages: DataFrame, folder: str, captured: str = "1970-01-01T00:
     The payload is the HTML in UTF-8, a null one is empty. Of pages with equal
     payloads of at least 100 bytes, the one with the smallest id is a response
     and the others are revisits that refer to it and hold no payload.
-    ``page_id`` must be unique and not null.
+
+    A page without an id is always a response. Rows that repeat an id become a
+    record each, and none of them refers to another.
     """
     archive_id = str(uuid.uuid4())
     payload = F.coalesce(F.col("html"), F.lit(""))
-    digests = pages.select("page_id", F.octet_length(payload).alias("bytes"), F.sha2(payload.cast("binary"), 256).alias("digest"))
-    long = digests.where(F.col("bytes") >= LEAST_REVISIT_BYTES)
+    digested = pages.select("page_id", "url", "html", F.sha2(payload.cast("binary"), 256).alias("digest"))
+    long = digested.where(F.octet_length(payload) >= LEAST_REVISIT_BYTES).select("page_id", "digest")
     copied = long.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    revisits = long.join(copied, "digest").where("page_id <> refers_to").select("page_id", "refers_to")
+    revisits = long.join(copied, "digest").where("page_id <> refers_to").select("page_id", "digest", "refers_to").distinct()
 
     body = F.when(F.col("refers_to").isNull(), payload).otherwise("")
     n_chunks = F.greatest(F.ceil(F.length(body) / CHUNK_CHARS), F.lit(1)).cast("int")
-    records = pages.select("page_id", "url", "html").join(revisits, "page_id", "left").select(
-        "page_id", "refers_to", F.regexp_replace(F.coalesce("url", F.lit("")), r"[\x00-\x20\x7F]", "").alias("url"),
-        F.octet_length(payload).alias("bytes"), F.sha2(payload.cast("binary"), 256).alias("digest"),
+    records = digested.join(revisits, ["page_id", "digest"], "left").withColumn("record", F.monotonically_increasing_id()).select(
+        "record", F.coalesce(F.col("page_id").cast("string"), F.lit("")).alias("page_id"), "refers_to", F.regexp_replace(F.coalesce("url", F.lit("")), r"[\x00-\x20\x7F]", "").alias("url"),
+        F.octet_length(payload).alias("bytes"), "digest",
         body.alias("body"), n_chunks.alias("n_chunks"), F.explode(F.sequence(F.lit(1), n_chunks)).alias("chunk"))
 
     first, more = F.col("chunk") == 1, F.col("n_chunks") > 1
     part = F.when(more, F.substring("body", (F.col("chunk") - 1) * CHUNK_CHARS + 1, F.lit(CHUNK_CHARS))).otherwise(F.col("body"))
     block = F.concat(F.when(first, _HTTP).otherwise(""), part)
-    name = F.concat(F.lit(f"<urn:uuid:{archive_id}:"), F.col("page_id").cast("string"), F.lit(":"), F.col("chunk").cast("string"), F.lit(">"))
+    name = F.concat(F.lit(f"<urn:uuid:{archive_id}:"), F.col("page_id"), F.lit(":"), F.col("chunk").cast("string"), F.lit(">"))
 
     def line(header: str, value: Column | str) -> Column:
         return F.concat(F.lit(header + ": "), value if isinstance(value, Column) else F.lit(value), F.lit("\r\n"))
@@ -68,12 +70,13 @@ def write_archive(pages: DataFrame, folder: str, captured: str = "1970-01-01T00:
         line("WARC-Target-URI", F.col("url")),
         line("WARC-Payload-Digest", F.concat(F.lit("sha256:"), F.col("digest"))),
         line("X-Payload-Length", F.col("bytes").cast("string")),
+        line("X-Record-Number", F.col("record").cast("string")),
         F.when(F.col("refers_to").isNotNull(), F.concat(
             line("WARC-Profile", "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"),
             line("WARC-Refers-To", F.concat(F.lit(f"<urn:uuid:{archive_id}:"), F.col("refers_to").cast("string"), F.lit(":1>"))))).otherwise(""),
         F.when(more, line("WARC-Segment-Number", F.col("chunk").cast("string"))).otherwise(""),
         F.when(~first, line("WARC-Segment-Origin-ID", F.concat(
-            F.lit(f"<urn:uuid:{archive_id}:"), F.col("page_id").cast("string"), F.lit(":1>")))).otherwise(""),
+            F.lit(f"<urn:uuid:{archive_id}:"), F.col("page_id"), F.lit(":1>")))).otherwise(""),
         line("Content-Type", "application/http; msgtype=response"),
         line("Content-Length", F.octet_length(block).cast("string")))
     value = F.concat(F.lit(_first_line(archive_id)), head, F.lit("\r\n"), block, F.lit("\r\n"))
@@ -83,7 +86,8 @@ def write_archive(pages: DataFrame, folder: str, captured: str = "1970-01-01T00:
 
 
 def read_chunks(spark: SparkSession, folder: str, archive_id: str) -> DataFrame:
-    """The archive as chunk rows: ``page_id``, ``chunk`` (from 1), ``segmented``,
+    """The archive as chunk rows: ``record``, which the chunks of one record
+    share, ``page_id``, ``chunk`` (from 1), ``segmented``,
     ``record_type``, ``refers_to``, ``stated_bytes``, ``stated_digest``, ``url``
     and ``payload``, the chunk's part of the payload."""
     rows = spark.read.option("lineSep", _first_line(archive_id)).text(folder).where("value <> ''")
@@ -98,14 +102,15 @@ def read_chunks(spark: SparkSession, folder: str, archive_id: str) -> DataFrame:
         return F.regexp_extract("head", rf"(?:^|\n){name}: {pattern}", 1)
 
     return split.select(
-        header("WARC-Record-ID", r"<[^>]*:(-?\d+):\d+>").cast("long").alias("page_id"),
+        header("X-Record-Number", r"(\d+)").cast("long").alias("record"),
+        F.nullif(header("WARC-Record-ID", r"<[^>]*:(-?\d+):\d+>"), F.lit("")).cast("long").alias("page_id"),
         header("WARC-Record-ID", r"<[^>]*:(\d+)>").cast("int").alias("chunk"), "segmented",
         header("WARC-Type", r"(\w+)").alias("record_type"),
         F.nullif(header("WARC-Refers-To", r"<[^>]*:(-?\d+):1>"), F.lit("")).cast("long").alias("refers_to"),
         header("X-Payload-Length", r"(\d+)").cast("long").alias("stated_bytes"),
         header("WARC-Payload-Digest", r"sha256:(\w+)").alias("stated_digest"),
         header("WARC-Target-URI", r"([^\r\n]*)").alias("url"), block.alias("block")).select(
-        "page_id", "chunk", "segmented", "record_type", "refers_to", "stated_bytes", "stated_digest", "url",
+        "record", "page_id", "chunk", "segmented", "record_type", "refers_to", "stated_bytes", "stated_digest", "url",
         F.when(F.col("record_type") == "continuation", F.col("block")).otherwise(
             F.substring("block", F.lit(len(_HTTP) + 1), F.length("block"))).alias("payload"))
 
@@ -115,15 +120,15 @@ def _digest_segments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBat
     now, size, digest = None, 0, hashlib.sha256()
 
     def done() -> pa.RecordBatch:
-        return pa.RecordBatch.from_pydict({"page_id": pa.array([now], pa.int64()), "payload_bytes": pa.array([size], pa.int64()),
+        return pa.RecordBatch.from_pydict({"record": pa.array([now], pa.int64()), "payload_bytes": pa.array([size], pa.int64()),
                                            "payload_digest": pa.array([digest.hexdigest()])})
 
     for batch in batches:
-        for page, chunk in zip(batch.column(0), batch.column(1), strict=True):
-            if page.as_py() != now:
+        for record, chunk in zip(batch.column(0), batch.column(1), strict=True):
+            if record.as_py() != now:
                 if now is not None:
                     yield done()
-                now, size, digest = page.as_py(), 0, hashlib.sha256()
+                now, size, digest = record.as_py(), 0, hashlib.sha256()
             data = chunk.as_buffer()
             size += data.size
             digest.update(data)
@@ -145,9 +150,9 @@ def read_records(spark: SparkSession, folder: str, archive_id: str) -> DataFrame
         *known, F.when(revisit, F.col("stated_bytes")).otherwise(F.octet_length("payload").cast("long")).alias("payload_bytes"),
         F.when(revisit, F.col("stated_digest")).otherwise(F.sha2(F.col("payload").cast("binary"), 256)).alias("payload_digest"))
     segments = chunks.where("segmented")
-    digested = segments.select("page_id", "chunk", "payload").repartition("page_id").sortWithinPartitions("page_id", "chunk").select(
-        "page_id", F.col("payload").cast("binary")).mapInArrow(_digest_segments, "page_id long, payload_bytes long, payload_digest string")
-    long = segments.where("chunk = 1").select(*known).join(digested, "page_id")
+    digested = segments.select("record", "chunk", "payload").repartition("record").sortWithinPartitions("record", "chunk").select(
+        "record", F.col("payload").cast("binary")).mapInArrow(_digest_segments, "record long, payload_bytes long, payload_digest string")
+    long = segments.where("chunk = 1").select("record", *known).join(digested, "record").drop("record")
     return whole.unionByName(long).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url",
         ((F.col("payload_bytes") == F.col("stated_bytes")) & (F.col("payload_digest") == F.col("stated_digest"))).alias("intact"))

@@ -10,8 +10,6 @@ like a live credential and is reported as well.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -64,8 +62,9 @@ def find_credentials(documents: DataFrame, text: str = "text", owner: str = "sou
     kind:start:end, in code points) and ``n_live``, how many of them hold a
     value that at most ``most_owners`` owners and ``most_documents`` documents
     hold. Random-looking tokens count as spans (kind ``owned``) only if they are
-    such values and lie outside the others. A null text is empty; documents without an owner share one.
-    ``doc_id`` must be unique and not null.
+    such values and lie outside the others. A null text is empty; documents
+    without an owner share one. Every row is a document of its own, also if its
+    id is null or repeated.
     """
     body = F.coalesce(F.col(text), F.lit(""))
     found = documents.select(
@@ -73,10 +72,12 @@ def find_credentials(documents: DataFrame, text: str = "text", owner: str = "sou
         F.concat(_spans(body, ASSIGN, 1, 2, ASSIGN_LEAST), _spans(body, ACCESS, 2), _spans(body, HEX, 3)).alias("base"),
         _spans(body, TOKEN, 4).alias("tokens"))
     # Positions and hashes only; cut here so that the texts are searched once.
-    found = checkpointed(found.select("doc_id", "owner", "base", F.filter("tokens", lambda t: ~F.exists(
-        F.col("base"), lambda b: (b["start"] < t["end"]) & (b["end"] > t["start"]))).alias("tokens")))
+    found = found.select("doc_id", "owner", "base", F.filter("tokens", lambda t: ~F.exists(
+        F.col("base"), lambda b: (b["start"] < t["end"]) & (b["end"] > t["start"]))).alias("tokens"))
+    # Rows with one key have the same id and spans, and so the same result.
+    found = checkpointed(found.withColumn("key", F.xxhash64("doc_id", "base", "tokens")))
 
-    each = found.select("doc_id", F.explode(F.concat("base", "tokens")).alias("span"))
+    each = found.select("key", F.coalesce("doc_id", F.lit(0)).alias("id"), F.explode(F.concat("base", "tokens")).alias("span"))
     # A document counts once for each value that it holds.
     values = found.select("owner", F.explode(F.array_distinct(F.transform(F.concat("base", "tokens"), lambda s: s["value"]))).alias("value"))
     # One row per value and owner first, so that an example found everywhere
@@ -84,14 +85,14 @@ def find_credentials(documents: DataFrame, text: str = "text", owner: str = "sou
     holders = values.groupBy("value", "owner").agg(F.count(F.lit(1)).alias("documents")).groupBy("value").agg(
         F.count(F.lit(1)).alias("owners"), F.sum("documents").alias("documents"))
     few = holders.where((F.col("owners") <= most_owners) & (F.col("documents") <= most_documents)).select("value")
-    live = each.withColumn("value", F.col("span.value")).join(few, "value").groupBy("doc_id").agg(
-        F.count(F.lit(1)).alias("n_live"), F.collect_list(F.when(F.col("span.rank") == 4, F.col("span"))).alias("owned"))
+    live = each.withColumn("value", F.col("span.value")).join(few, "value").groupBy("id", "key").agg(F.collect_set("span").alias("live"))
 
     def count(rank: int) -> Column:
         return F.size(F.filter("base", lambda s: s["rank"] == rank)).cast("long")
 
-    everything = reduce(F.concat, [F.col("base"), F.coalesce(F.col("owned"), F.array().cast(_SPANS))])
-    return found.join(live, "doc_id", "left").select(
+    alive = F.coalesce(F.col("live"), F.array().cast(_SPANS))
+    everything = F.concat("base", F.filter(alive, lambda s: s["rank"] == 4))
+    return found.withColumn("id", F.coalesce("doc_id", F.lit(0))).join(live, ["id", "key"], "left").select(
         "doc_id", count(1).alias("n_assign"), count(2).alias("n_access"), count(3).alias("n_hex"),
         F.sha2(_listed(F.col("base")).cast("binary"), 256).alias("base_sha256"), _listed(everything).alias("spans"),
-        F.coalesce("n_live", F.lit(0)).alias("n_live"))
+        F.size(alive).cast("long").alias("n_live"))

@@ -96,18 +96,20 @@ def fit_language_model(labelled: DataFrame, per_language: int = 1000, clusters:
     """Learn from rows with ``doc_id``, ``text`` and ``lang``; None if there are none.
 
     Uses at most ``per_language`` documents of each language, those with the
-    smallest hash of their id. Rows with a null text or language are left out.
+    smallest hash of their id. Rows with a null id, text or language are left
+    out; rows that repeat an id and a language count as one.
     """
-    ranked = labelled.where("text is not null and lang is not null").select("doc_id", "lang").withColumn(
+    ranked = labelled.where("doc_id is not null and text is not null and lang is not null").select("doc_id", "lang").distinct().withColumn(
         "_rank", F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")))
-    sample = ranked.where(F.col("_rank") <= per_language).select("doc_id", F.col("lang").alias("_lang")).distinct()
+    sample = ranked.where(F.col("_rank") <= per_language).select("doc_id", F.col("lang").alias("_lang"))
     # At most per_language ids for each language.
-    texts = labelled.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
+    texts = labelled.where("text is not null").select("doc_id", "text").join(F.broadcast(sample), "doc_id")
 
     def pack(batch: pa.Array) -> list[pa.Array]:
         return [pa.array([row.astype(np.float16).tobytes() for x in _vectors(batch) for row in np.log1p(x)], pa.binary())]
 
-    rows = add_columns(texts, "text", [StructField("_vector", BinaryType())], pack).drop("text").orderBy("doc_id", "_lang").toPandas()
+    vectors = add_columns(texts, "text", [StructField("_vector", BinaryType())], pack).groupBy("doc_id", "_lang").agg(F.min("_vector").alias("_vector"))
+    rows = vectors.orderBy("doc_id", "_lang").toPandas()
     if rows.empty:
         return None
     x = np.stack([np.frombuffer(v, dtype=np.float16) for v in rows["_vector"]]).astype(np.float32)

@@ -99,11 +99,13 @@ def _align(least_words: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, removed = [], []
-            for doc, lines, words, numbers, other in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            for doc, mark, lines, words, numbers, other in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 if found := common_blocks(lines, words, other, least_words):
-                    ids.append(doc)
+                    ids.append((doc, mark))
                     removed.append([numbers[i] for i in found])
-            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(removed, pa.list_(pa.int32()))], names=["doc_id", "removed"])
+            docs, marks = zip(*ids, strict=True) if ids else ((), ())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(docs, pa.int64()), pa.array(marks, pa.int64()), pa.array(removed, pa.list_(pa.int32()))], names=["doc_id", "mark", "removed"])
 
     return run
 
@@ -115,20 +117,26 @@ def remove_shared_lines(documents: DataFrame, text: str = "text", least_words: i
     A block is a run of aligned lines, blank ones aside, with at least
     ``least_words`` words in all. Lines are compared as they are. The first
     document that holds a line always keeps it. A document that loses all its
-    lines keeps an empty text; a null text stays null. ``doc_id`` must be unique
-    and not null.
+    lines keeps an empty text; a null text stays null. A row with a null id
+    stays as it is and takes nothing from others. Rows with the same id take
+    nothing from one another.
     """
     fields = [StructField("lines", ArrayType(LongType())), StructField("line_words", ArrayType(IntegerType())), StructField("numbers", ArrayType(IntegerType()))]
-    prints = checkpointed(add_columns(documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col(text).alias("_text")), "_text", fields, _line_hashes).drop("_text"))
+    mark = F.xxhash64(text)  # tells apart the texts of rows with the same id
+    named = documents.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), mark.alias("mark"), F.col(text).alias("_text"))
+    prints = checkpointed(add_columns(named, "_text", fields, _line_hashes).drop("_text"))
     each = prints.select("doc_id", F.explode(F.array_distinct("lines")).alias("line"))
     shared = each.groupBy("line").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
     pairs = each.join(shared, "line").where("doc_id <> first").select("doc_id", "first").distinct()
     earlier = prints.select(F.col("doc_id").alias("first"), F.col("lines").alias("other"))
-    aligned = pairs.join(earlier, "first").join(prints, "doc_id").select("doc_id", "lines", "line_words", "numbers", "other").mapInArrow(
-        _align(least_words), "doc_id long, removed array<int>")
-    removed = aligned.groupBy("doc_id").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("removed")))).alias("removed_lines")).withColumnRenamed("doc_id", "_id")
+    aligned = pairs.join(earlier, "first").join(prints, "doc_id").select("doc_id", "mark", "lines", "line_words", "numbers", "other").mapInArrow(
+        _align(least_words), "doc_id long, mark long, removed array<int>")
+    removed = aligned.groupBy("doc_id", "mark").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("removed")))).alias("lines"))
     own = [c for c in documents.columns if c.lower() != "removed_lines"]
-    joined = documents.select(*own).join(removed, F.col("doc_id") == F.col("_id"), "left")
-    left = F.array_join(F.filter(F.split(text, "\n", -1), lambda line, i: ~F.array_contains("removed_lines", i)), "\n")
-    return joined.withColumn(text, F.when(F.col("removed_lines").isNull(), F.col(text)).otherwise(left)).select(
-        *own, F.coalesce("removed_lines", F.array().cast("array<int>")).alias("removed_lines"))
+    given, cut = documents.select(*own).alias("given"), removed.alias("cut")
+    joined = given.join(cut, (F.col("given.doc_id") == F.col("cut.doc_id")) & (F.xxhash64(f"given.{text}") == F.col("cut.mark")), "left")
+    gone, body = F.col("cut.lines"), F.col(f"given.{text}")
+    left = F.array_join(F.filter(F.split(body, "\n", -1), lambda line, i: ~F.array_contains(gone, i)), "\n")
+    return joined.select(
+        *[F.when(gone.isNull(), body).otherwise(left).alias(c) if c.lower() == text.lower() else F.col(f"given.`{c}`") for c in own],
+        F.coalesce(gone, F.array().cast("array<int>")).alias("removed_lines"))

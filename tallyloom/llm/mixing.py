@@ -72,21 +72,22 @@ def permuted(index: Column, n: Column, seed: Column) -> Column:
 def _numbered(sized: DataFrame) -> DataFrame:
     """Add ``offset``: how many words of its source lie before a document.
     Documents are numbered in slices, so a large source is not one task."""
-    slices = F.pmod(F.xxhash64("doc_id"), F.greatest(F.ceil(F.col("n_docs") / DOCS_PER_SLICE), F.lit(1)))
+    slices = F.pmod(F.xxhash64("doc_id", "mark"), F.greatest(F.ceil(F.col("n_docs") / DOCS_PER_SLICE), F.lit(1)))
     count = sized.groupBy("source_no").agg(F.count(F.lit(1)).alias("n_docs"))
     sliced = sized.join(count, "source_no").withColumn("slice", slices)
     before = Window.partitionBy("source_no").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     starts = sliced.groupBy("source_no", "slice").agg(F.sum("size").alias("words")).select(
         "source_no", "slice", F.coalesce(F.sum("words").over(before), F.lit(0)).alias("start"))
-    within = Window.partitionBy("source_no", "slice").orderBy("doc_id").rowsBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy("source_no", "slice").orderBy("doc_id", "mark").rowsBetween(Window.unboundedPreceding, -1)
     return sliced.join(starts, ["source_no", "slice"]).withColumn(
         "offset", F.col("start") + F.coalesce(F.sum("size").over(within), F.lit(0))).drop("slice", "start", "n_docs")
 
 
 def _slots(sources: DataFrame, seed: int) -> DataFrame:
-    """(``shard``, ``slot``, ``source_no``, ``block``): the mix, block by block."""
+    """(``shard``, ``slot``, ``source_no``, ``block``): the mix, block by block.
+    ``length``: words of a source, repeated rows counted once."""
     spark = sources.sparkSession
-    blocks = F.ceil(F.col("source_size") / BLOCK_WORDS)
+    blocks = F.ceil(F.col("length") / BLOCK_WORDS)
     shares = sources.where("target > 0").select("source_no", blocks.alias("n"), (blocks * F.col("target") / F.col("source_size")).alias("wanted"))
     total = shares.agg(F.sum("wanted")).first()[0] or 0.0
     shards = max(1, -(-round(total) // SHARD_SLOTS))
@@ -120,39 +121,61 @@ def mix_sources(
 
     No part is taken more than ``most`` times. Documents without words, or with
     a null text, take no part but are returned. A null source is a source, the
-    last one. ``doc_id`` must be unique and not null.
+    last one. Rows that repeat id, source and text are taken alike; others with
+    a repeated or null id are documents of their own.
     """
-    sizes = checkpointed(documents.select("doc_id", "source", F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long").alias("size")))
+    return _plan(documents, text, weights, share, most, seed).drop("mark")
+
+
+def _mark(text: str) -> Column:
+    """Tells apart rows with the same id (or none) but another text or source."""
+    return F.xxhash64(text, F.isnull("source"), "source")
+
+
+def _plan(documents: DataFrame, text: str, weights: tuple[int, ...], share: float, most: int, seed: int) -> DataFrame:
+    """The rows of ``mix_sources``, with their ``mark``."""
+    sizes = checkpointed(documents.select(
+        "doc_id", "source", _mark(text).alias("mark"),
+        F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long").alias("size")))
     sources = checkpointed(source_targets(sizes, list(weights), share, float(most)))
     known = sizes.join(sources.withColumnRenamed("source", "name"), F.col("source").eqNullSafe(F.col("name"))).drop("name", "source")
-    numbered = _numbered(known.where("size > 0").select("doc_id", "size", "source_no"))
+    distinct = known.where("size > 0").select("doc_id", "mark", "size", "source_no").distinct()
+    numbered = _numbered(distinct)
 
-    times = _slots(sources, seed).where(F.col("pass") < most).groupBy("source_no", "block").agg(F.count(F.lit(1)).alias("times"))
+    lengths = distinct.groupBy("source_no").agg(F.sum("size").alias("length"))
+    times = _slots(sources.join(lengths, "source_no"), seed).where(F.col("pass") < most).groupBy("source_no", "block").agg(F.count(F.lit(1)).alias("times"))
     end = F.col("offset") + F.col("size")
     parts = numbered.withColumn("block", F.explode(F.sequence(
         F.floor(F.col("offset") / BLOCK_WORDS), F.floor((end - 1) / BLOCK_WORDS))))
     begin = F.greatest(F.col("block") * BLOCK_WORDS, F.col("offset"))
-    parts = parts.select("doc_id", "source_no", "block", (begin - F.col("offset")).alias("first"),
+    parts = parts.select("doc_id", "mark", "source_no", "block", (begin - F.col("offset")).alias("first"),
                          (F.least((F.col("block") + 1) * BLOCK_WORDS, end) - begin).alias("words"))
-    taken = parts.join(times, ["source_no", "block"]).groupBy("doc_id").agg(
+    taken = parts.join(times, ["source_no", "block"]).groupBy("doc_id", "mark").agg(
         F.sum(F.col("words") * F.col("times")).alias("taken"), F.sort_array(F.collect_list(F.struct("first", "words", "times"))).alias("pieces"))
-    return known.join(taken, "doc_id", "left").select(
-        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), "pieces")
+    same = F.col("all.doc_id").eqNullSafe(F.col("some.doc_id")) & (F.col("all.mark") == F.col("some.mark"))
+    return known.alias("all").join(taken.alias("some"), same, "left").select(
+        "all.doc_id", "all.mark", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), "pieces")
 
 
-def mixed_documents(documents: DataFrame, text: str = "text", **options) -> DataFrame:
+def mixed_documents(
+    documents: DataFrame, text: str = "text", weights: tuple[int, ...] = (3, 1, 2), share: float = 1.5, most: int = 2, seed: int = 1
+) -> DataFrame:
     """``documents`` as mixed: a row for the words taken at least once, one for
     those taken at least twice, and so on. A row that keeps all words keeps its
     text as it is. Documents of which nothing is taken are left out."""
-    plan = mix_sources(documents, text, **options).where("taken > 0").select(
-        F.col("doc_id").alias("_id"), F.col("size").alias("_size"), F.col("pieces").alias("_pieces"))
-    copies = F.explode(F.sequence(F.lit(1), F.array_max(F.transform("_pieces", lambda p: p["times"])).cast("int"))).alias("_copy")
-    rows = documents.join(plan, F.col("doc_id") == F.col("_id")).select("*", copies).withColumn(
-        "_pieces", F.filter("_pieces", lambda p: p["times"] >= F.col("_copy")))
-    kept = F.aggregate("_pieces", F.lit(0).cast("long"), lambda n, p: n + p["words"])
-    words = F.regexp_extract_all(text, F.lit(WORD + r"[\x20\x09-\x0D]*"), F.lit(0))
-    cut = F.array_join(F.flatten(F.transform("_pieces", lambda p: F.slice(words, (p["first"] + 1).cast("int"), p["words"].cast("int")))), "")
-    mixed = rows.withColumn(text, F.when(kept == F.col("_size"), F.col(text)).otherwise(cut))
+    plan = _plan(documents, text, weights, share, most, seed).where("taken > 0").groupBy("doc_id", "mark").agg(
+        F.first("size").alias("size"), F.first("pieces").alias("pieces"))  # repeated rows have one plan
+    given = documents.withColumn(text, F.struct(F.col(text).alias("body"), _mark(text).alias("mark")))
+    same = F.col("given.doc_id").eqNullSafe(F.col("plan.doc_id")) & (F.col(f"given.{text}.mark") == F.col("plan.mark"))
+    copies = F.explode(F.sequence(F.lit(1), F.array_max(F.transform("plan.pieces", lambda p: p["times"])).cast("int"))).alias("copy")
+    rows = given.alias("given").join(plan.alias("plan"), same).select(F.struct("given.*").alias("row"), "plan.size", "plan.pieces", copies)
+    rows = rows.withColumn("pieces", F.filter("pieces", lambda p: p["times"] >= F.col("copy")))
+    kept = F.aggregate("pieces", F.lit(0).cast("long"), lambda n, p: n + p["words"])
+    body = F.col(f"row.{text}.body")
+    words = F.regexp_extract_all(body, F.lit(WORD + r"[\x20\x09-\x0D]*"), F.lit(0))
+    cut = F.array_join(F.flatten(F.transform("pieces", lambda p: F.slice(words, (p["first"] + 1).cast("int"), p["words"].cast("int")))), "")
+    rows = rows.withColumn("body", F.when(kept == F.col("size"), body).otherwise(cut))
+    new = {text.lower(): F.col("body")}
     if "n_chars" in documents.columns:
-        mixed = mixed.withColumn("n_chars", F.length(text).cast(documents.schema["n_chars"].dataType))
-    return mixed.select(*documents.columns)
+        new["n_chars"] = F.length("body").cast(documents.schema["n_chars"].dataType)
+    return rows.select(*[new.get(c.lower(), F.col(f"row.`{c}`")).alias(c) for c in documents.columns])

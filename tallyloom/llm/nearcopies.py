@@ -207,7 +207,10 @@ def near_duplicates(documents: DataFrame, text: str = "text", shingle: int = 5,
     ``percent``/100. ``component_id`` is the smallest id that a chain of links
     reaches; that document is kept. A document with fewer words has one
     shingle, its whole text. A null text, or one without words, has none and is
-    linked with nothing. ``doc_id`` must be unique and not null.
+    linked with nothing. A row with a null id joins the group of a document with
+    the same shingles; without one it has a null ``component_id`` and is kept.
+    Repeated rows get the same result. Rows that repeat an id with other texts
+    are compared each, and a link of one counts for the id.
     """
     prints = checkpointed(_fingerprints(documents, text, shingle, percent))
     classes = prints.where("n_shingles > 0").groupBy("set_hash").agg(
@@ -240,7 +243,8 @@ def near_duplicates(documents: DataFrame, text: str = "text", shingle: int = 5,
                 if (c, x, y) != key:
                     links += solve(group)
                     key, group = (c, x, y), []
-                group.append(tuple(row))
+                if not group or group[-1] != tuple(row):  # repeated rows follow one another
+                    group.append(tuple(row))
             if links:
                 yield pa.RecordBatch.from_arrays([pa.array(v, pa.int64()) for v in zip(*links, strict=True)], names=["a", "b"])
                 links = []
@@ -248,7 +252,7 @@ def near_duplicates(documents: DataFrame, text: str = "text", shingle: int = 5,
             yield pa.RecordBatch.from_arrays([pa.array(v, pa.int64()) for v in zip(*links, strict=True)], names=["a", "b"])
 
     keys = ["component", "x", "y"]
-    links = tasks.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(compare, "a long, b long")
+    links = tasks.repartition(*keys).sortWithinPartitions(*keys, "doc_id", "signature").mapInArrow(compare, "a long, b long")
     found = connected_components(links)
 
     copied = classes.where("copies > 1").select("set_hash", "first")
@@ -256,4 +260,4 @@ def near_duplicates(documents: DataFrame, text: str = "text", shingle: int = 5,
         "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("first")).alias("first"))
     one = one.withColumn("node", F.coalesce("first", "doc_id"))
     joined = one.join(found, "node", "left").withColumn("component_id", F.coalesce("component", "node"))
-    return joined.select("doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept"))
+    return joined.select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))

@@ -35,6 +35,7 @@ BLOCK_BYTES = 8 << 20  # text whose runs make up one index block
 BATCH_RUNS = 1_000_000  # runs that are settled with one another before they are sent
 KEY_BYTES = 7  # of a run's hash; the index block it belongs to tells more of it
 _KEY = np.uint64((1 << 8 * KEY_BYTES) - 1)
+_RESULT = "doc_id long, n_words long, n_removed long, factors array<struct<start: long, length: long, source: long>>, kept_text string"
 _PACKED = "at int, docs binary, counts binary, keys binary, sources binary"
 
 
@@ -125,7 +126,8 @@ def remove_repeated_passages(documents: DataFrame, text: str = "text", window: i
     judged as given, not by what is left of the earlier ones. ``factors`` lists
     the copied stretches: first word (from 0), length and the document they
     come from; they may overlap. ``kept_text`` is the rest, joined by single
-    spaces. A null text has no words. ``doc_id`` must be unique and not null.
+    spaces. A null text has no words. A row with a null id keeps all its words
+    and takes none from others. Rows with the same id take none from one another.
     """
     given = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col(text).alias("text"))
     total = given.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -201,10 +203,18 @@ def remove_repeated_passages(documents: DataFrame, text: str = "text", window: i
             "doc_id": ids, "n_words": pa.array(np.concatenate(n_words), pa.int64()), "n_removed": pa.array(np.concatenate(n_removed), pa.int64()),
             "factors": pa.chunked_array(factors), "kept_text": pa.chunked_array(kept)}) if n_words else _NOTHING
 
+    def parse_alone(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        nothing = pa.Table.from_batches([_batch([])])
+        for batch in batches:
+            yield from parse(pa.Table.from_batches([batch]), nothing).to_batches()
+
+    # The Parquet reader skips row groups without null ids.
+    unnamed = given.where("doc_id is null").select(F.lit(0).cast("long").alias("doc_id"), "text").mapInArrow(parse_alone, _RESULT)
+    given = given.where("doc_id is not null")
     answers = given.mapInArrow(index, _PACKED).groupBy("at").applyInArrow(answer, _PACKED)
     placed = given.withColumn("at", F.pmod("doc_id", F.lit(blocks)).cast("int"))
     return placed.groupBy("at").cogroup(answers.groupBy("at")).applyInArrow(
-        parse, "doc_id long, n_words long, n_removed long, factors array<struct<start: long, length: long, source: long>>, kept_text string")
+        parse, _RESULT).union(unnamed.withColumn("doc_id", F.lit(None).cast("long")))
 
 
 _NOTHING = pa.table({

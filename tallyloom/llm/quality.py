@@ -98,18 +98,20 @@ def fit_quality_trees(documents: DataFrame, labels: DataFrame, max_labelled: int
 
     Learns from at most ``max_labelled`` labelled documents, those with the
     smallest hash of their id. Labels that are null or disagree are left out.
+    Rows that repeat an id count as one document.
     """
     one = labels.where("doc_id is not null and quality in (0, 1)").groupBy("doc_id").agg(
         F.min("quality").alias("_label"), F.max("quality").alias("_other"))
     sample = one.where("_label = _other").select("doc_id", "_label").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled)
     # At most max_labelled rows of two numbers.
-    texts = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("text", "_label")
+    texts = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("doc_id", "text", "_label")
 
     def features(batch: pa.Array) -> list[pa.Array]:
         return [pa.array(c) for c in statistics(batch)[1].T]
 
     fields = [StructField(name, DoubleType()) for name in FEATURES]
-    rows = add_columns(texts, "text", fields, features).drop("text").orderBy("_label", *FEATURES).toPandas()
+    one_each = add_columns(texts, "text", fields, features).groupBy("doc_id", "_label").agg(F.min(F.struct(*FEATURES)).alias("x"))
+    rows = one_each.select("_label", "x.*").orderBy("_label", *FEATURES).toPandas()
     y = rows["_label"].to_numpy(dtype=float)
     if len(set(y)) < 2:
         return None

@@ -78,13 +78,14 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 5) -> Da
     integer floor(256 * x), the score is the inner product. A query never finds
     the row with its own id; ties go to the smaller id. Vectors that are null or
     empty, or hold a null or a value that is not finite, take no part, and
-    vectors of different lengths do not meet. Ids must be unique and not null.
+    vectors of different lengths do not meet. Rows with a null id take no part
+    either. Of rows with the same id, the smallest vector counts.
     """
 
     def whole(df: DataFrame) -> DataFrame:
         numbers = F.transform("embedding", lambda x: x.cast("double"))
         fine = F.forall(numbers, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-        return df.where(fine & (F.size("embedding") > 0)).select(
+        return df.where(fine & (F.size("embedding") > 0) & F.col("vec_id").isNotNull()).select(
             F.col("vec_id").cast("long").alias("vec_id"), F.transform(numbers, lambda x: F.floor(x * 256).cast("long")).alias("v"), F.size("embedding").alias("dims"))
 
     vectors, queries = whole(vectors), whole(queries)
@@ -104,9 +105,9 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 5) -> Da
     def search(own: pa.Table, asked: pa.Table) -> pa.Table:
         found: tuple[list, list, list] = ([np.zeros(0, dtype=np.int64)], [np.zeros(0, dtype=np.int64)], [np.zeros(0, dtype=np.int64)])
         if len(own) and len(asked):
-            ids, wanted = own.column("vec_id").to_numpy(), asked.column("vec_id").to_numpy()
-            index = ImpactIndex(_matrix(own))
-            for name, query in zip(wanted, _matrix(asked), strict=True):
+            ids, vectors = _one_per_id(own)
+            index = ImpactIndex(vectors)
+            for name, query in zip(*_one_per_id(asked), strict=True):
                 rows, scores = index.top(query, k, np.flatnonzero(ids == name))
                 best = np.lexsort((ids[rows], -scores))[:k]
                 for column, values in zip(found, (np.full(len(best), name), ids[rows[best]], scores[best]), strict=True):
@@ -118,6 +119,17 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 5) -> Da
     return best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
+def _one_per_id(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """(ids, vectors); rows with the same id are always in one block."""
+    ids, vectors = table.column("vec_id").to_numpy(), _matrix(table)
+    if len(np.unique(ids)) < len(ids):
+        order = np.lexsort((*vectors.T[::-1], ids))
+        ids, vectors = ids[order], vectors[order]
+        first = np.unique(ids, return_index=True)[1]
+        ids, vectors = ids[first], vectors[first]
+    return ids, vectors
+
+
 def _matrix(table: pa.Table) -> np.ndarray:
     flat = table.column("v").combine_chunks()
     flat = flat.flatten() if isinstance(flat, pa.ListArray) else pa.concat_arrays([c.flatten() for c in flat.chunks])
