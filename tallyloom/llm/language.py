@@ -99,7 +99,14 @@ def fit_language_model(labelled: DataFrame, per_language: int = 1000, clusters:
     smallest hash of their id. Rows with a null id, text or language are left
     out; rows that repeat an id and a language count as one.
     """
-    ranked = labelled.where("doc_id is not null and text is not null and lang is not null").select("doc_id", "lang").distinct().withColumn(
+    known = labelled.where("doc_id is not null and text is not null and lang is not null").select("doc_id", "lang").distinct()
+    # Where in the range of all hashes an id lies, from 0 to 1. The smallest
+    # per_language hashes of a language lie in a stretch that holds about twice
+    # as many and 100 more, so only these are ranked, however large the language.
+    place = F.xxhash64("doc_id") / F.lit(2.0**64) + 0.5
+    counts = known.groupBy("lang").agg(F.count(F.lit(1)).alias("_n"))
+    near = known.join(counts, "lang").where(place * F.col("_n") <= 2 * per_language + 100)
+    ranked = near.withColumn(
         "_rank", F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")))
     sample = ranked.where(F.col("_rank") <= per_language).select("doc_id", F.col("lang").alias("_lang"))
     # At most per_language ids for each language.
