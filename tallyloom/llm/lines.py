@@ -3,6 +3,9 @@
 Documents are compared as lists of line hashes. A line found in several
 documents pairs each of them with the first one that has it, never with one
 another, so a line in a third of all documents adds one pair per document.
+So does every shortest run of lines with enough words for a block: its lines
+may each have occurred earlier, in documents that do not hold the run. Single
+lines still count, as an earlier text may have others between those of a block.
 Each pair is aligned by patience diff: lines that occur once in both texts and
 keep their order are anchors, and the stretches between them are aligned in
 the same way. Common blocks that are long enough are cut from the later text.
@@ -21,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField
 
 from tallyloom.llm.arrow import add_columns
-from tallyloom.llm.wordhash import slices
+from tallyloom.llm.wordhash import slices, stretch_hashes
 from tallyloom.session import checkpointed
 
 
@@ -74,25 +77,53 @@ def common_blocks(a: list[int], words: list[int], b: list[int], least_words: int
     return out
 
 
-def _line_hashes(batch: pa.Array) -> list[pa.Array]:
-    """Hash, number of words and line number of every line that has a word."""
-    columns: tuple[list, list, list] = ([], [], [])
-    sizes = []
-    for words in slices(batch):
-        breaks = np.flatnonzero(words.data == 0x0A)
-        begin = np.sort(np.concatenate([words.text_start[:-1], breaks + 1]))
-        end = np.sort(np.concatenate([breaks, words.text_start[1:]]))
-        text = np.repeat(np.arange(len(words)), 1 + np.diff(np.searchsorted(breaks, words.text_start)))
-        number = np.arange(len(text)) - np.searchsorted(text, text)
-        n_words = np.searchsorted(words.start, end) - np.searchsorted(words.start, begin)
-        some = n_words > 0
-        for out, values in zip(columns, (words.span_hashes(begin, end).view(np.int64), n_words, number), strict=True):
-            out.append(values[some])
-        sizes.append(np.bincount(text[some], minlength=len(words)))
-    offsets = np.concatenate([[0], np.cumsum(np.concatenate(sizes))]).astype(np.int32) if sizes else np.zeros(1, dtype=np.int32)
-    flat = [np.concatenate(c) if c else np.zeros(0, dtype=np.int64) for c in columns]
-    return [pa.ListArray.from_arrays(offsets, pa.array(flat[0])), pa.ListArray.from_arrays(offsets, pa.array(flat[1].astype(np.int32))),
-            pa.ListArray.from_arrays(offsets, pa.array(flat[2].astype(np.int32)))]
+def least_runs(words: np.ndarray, least_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of the shortest runs of lines with at least ``least_words``
+    words, from every line on and up to every line. Those inside a longer run
+    cover all of it."""
+    total, at = np.concatenate([[0], np.cumsum(words)]), np.arange(len(words))
+    end = np.searchsorted(total, total[:-1] + max(least_words, 1))
+    start = np.searchsorted(total, total[1:] - max(least_words, 1), side="right") - 1
+    from_each, to_each = end <= len(words), start >= 0
+    both = np.stack([np.concatenate([at[from_each], start[to_each]]), np.concatenate([end[from_each], at[to_each] + 1])])
+    start, end = np.unique(both, axis=1)
+    return start, end
+
+
+def _lists(values: list[np.ndarray], sizes: list[np.ndarray], kind: type) -> pa.Array:
+    """One list per text from the values of all slices and their number per text."""
+    offsets = np.concatenate([[0], np.cumsum(np.concatenate(sizes))]) if sizes else np.zeros(1)
+    return pa.ListArray.from_arrays(offsets.astype(np.int32), pa.array((np.concatenate(values) if values else np.zeros(0)).astype(kind)))
+
+
+def _line_hashes(least_words: int):
+    """Hash, number of words and line number of every line that has a word, and
+    the hashes of the shortest runs of several lines with ``least_words`` words."""
+
+    def compute(batch: pa.Array) -> list[pa.Array]:
+        columns: tuple[list, list, list] = ([], [], [])
+        sizes, runs, run_sizes = [], [], []
+        for words in slices(batch):
+            breaks = np.flatnonzero(words.data == 0x0A)
+            begin = np.sort(np.concatenate([words.text_start[:-1], breaks + 1]))
+            end = np.sort(np.concatenate([breaks, words.text_start[1:]]))
+            text = np.repeat(np.arange(len(words)), 1 + np.diff(np.searchsorted(breaks, words.text_start)))
+            number = np.arange(len(text)) - np.searchsorted(text, text)
+            n_words = np.searchsorted(words.start, end) - np.searchsorted(words.start, begin)
+            some = n_words > 0
+            text, hashes, n_words = text[some], words.span_hashes(begin, end)[some], n_words[some]
+            for out, values in zip(columns, (hashes.view(np.int64), n_words, number[some]), strict=True):
+                out.append(values)
+            sizes.append(np.bincount(text, minlength=len(words)))
+            start, end = least_runs(n_words, least_words)
+            several = (end - start > 1) & (text[start] == text[end - 1])
+            start, end = start[several], end[several]
+            runs.append(stretch_hashes(hashes, start, end).view(np.int64))
+            run_sizes.append(np.bincount(text[start], minlength=len(words)))
+        kinds = (np.int64, np.int32, np.int32)
+        return [*(_lists(c, sizes, kind) for c, kind in zip(columns, kinds, strict=True)), _lists(runs, run_sizes, np.int64)]
+
+    return compute
 
 
 def _align(least_words: int):
@@ -121,11 +152,12 @@ def remove_shared_lines(documents: DataFrame, text: str = "text", least_words: i
     stays as it is and takes nothing from others. Rows with the same id take
     nothing from one another.
     """
-    fields = [StructField("lines", ArrayType(LongType())), StructField("line_words", ArrayType(IntegerType())), StructField("numbers", ArrayType(IntegerType()))]
+    fields = [StructField("lines", ArrayType(LongType())), StructField("line_words", ArrayType(IntegerType())), StructField("numbers", ArrayType(IntegerType())),
+              StructField("runs", ArrayType(LongType()))]
     mark = F.xxhash64(text)  # tells apart the texts of rows with the same id
     named = documents.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), mark.alias("mark"), F.col(text).alias("_text"))
-    prints = checkpointed(add_columns(named, "_text", fields, _line_hashes).drop("_text"))
-    each = prints.select("doc_id", F.explode(F.array_distinct("lines")).alias("line"))
+    prints = checkpointed(add_columns(named, "_text", fields, _line_hashes(least_words)).drop("_text"))
+    each = prints.select("doc_id", F.explode(F.array_union("lines", "runs")).alias("line"))
     shared = each.groupBy("line").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
     pairs = each.join(shared, "line").where("doc_id <> first").select("doc_id", "first").distinct()
     earlier = prints.select(F.col("doc_id").alias("first"), F.col("lines").alias("other"))

@@ -96,6 +96,14 @@ def run_hashes(hashes: np.ndarray, n: int) -> np.ndarray:
     return mix(out)
 
 
+def stretch_hashes(hashes: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A hash for every given stretch of entries; that of a single entry is the entry itself."""
+    sums = np.zeros(len(hashes) + 1, dtype=np.uint64)
+    np.cumsum(hashes * _power_table(BASE, len(hashes)), out=sums[1:])
+    raw = (sums[end] - sums[start]) * _power_table(INVERSE, len(hashes) + 1)[start]
+    return np.where(end - start == 1, raw, mix(raw + (end - start).astype(np.uint64)))
+
+
 def run_starts(words: Words, n: int) -> np.ndarray:
     """True for each word at which a run of ``n`` words of one text starts;
     one entry per run of ``run_hashes(words.hashes, n)``."""

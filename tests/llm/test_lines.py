@@ -39,3 +39,11 @@ def test_blocks_go_from_later_documents_only(spark):
     assert (out[1].text, out[2].text, out[20].text) == (None, "", "\n\n")
     assert out[100].text.startswith("hot0") and all(out[100 + i].text == f"own {i}" for i in range(1, 50))
     assert remove_shared_lines(docs.limit(0)).count() == 0
+
+
+def test_block_of_lines_that_first_occurred_apart(spark):
+    a, b, c = ("one two three four five six seven eight nine", "five more words stand here", "and three more")
+    texts = {1: [a, "x"], 2: ["y", b], 3: [c], 4: ["z", a, b, "", c], 5: ["own", a, b, c, "end"], 6: [a, b, c], 7: [b, c]}
+    docs = spark.createDataFrame([(i, "\n".join(t)) for i, t in texts.items()], "doc_id long, text string")
+    out = {r.doc_id: r.text for r in remove_shared_lines(docs).collect()}
+    assert out == {**{i: "\n".join(t) for i, t in texts.items()}, 5: "own\nend", 6: ""}
