@@ -8,7 +8,10 @@ may each have occurred earlier, in documents that do not hold the run. Single
 lines still count, as an earlier text may have others between those of a block.
 Each pair is aligned by patience diff: lines that occur once in both texts and
 keep their order are anchors, and the stretches between them are aligned in
-the same way. Common blocks that are long enough are cut from the later text.
+the same way; a stretch with repeated lines only is anchored on their first,
+second and further occurrences. Common blocks that are long enough are cut from
+the later text, and so is every repeat or moved copy of a run of lines that the
+earlier text holds.
 """
 
 from __future__ import annotations
@@ -28,6 +31,14 @@ from tallyloom.llm.wordhash import slices, stretch_hashes
 from tallyloom.session import checkpointed
 
 
+def _occurrences(lines: list[int]) -> Iterator[tuple[int, int]]:
+    """Every line with the number of times it came before."""
+    seen: Counter = Counter()
+    for h in lines:
+        yield h, seen[h]
+        seen[h] += 1
+
+
 def patience_match(a: list[int], b: list[int]) -> list[int]:
     """Positions in ``a`` that a patience diff aligns with equal lines of ``b``."""
     found, todo = [], [(0, len(a), 0, len(b))]
@@ -44,6 +55,9 @@ def patience_match(a: list[int], b: list[int]) -> list[int]:
         times_a, times_b = Counter(a[a0:a1]), Counter(b[b0:b1])
         place = {h: j for j, h in enumerate(b[b0:b1], b0) if times_b[h] == 1}
         pairs = [(i, place[a[i]]) for i in range(a0, a1) if times_a[a[i]] == 1 and a[i] in place]
+        if not pairs:
+            place = {key: j for j, key in enumerate(_occurrences(b[b0:b1]), b0)}
+            pairs = [(i, place[key]) for i, key in enumerate(_occurrences(a[a0:a1]), a0) if key in place]
         # Longest run of pairs that keeps the order of both texts.
         ends, tops, back = [], [], {}
         for i, j in pairs:
@@ -65,18 +79,6 @@ def patience_match(a: list[int], b: list[int]) -> list[int]:
     return sorted(found)
 
 
-def common_blocks(a: list[int], words: list[int], b: list[int], least_words: int) -> list[int]:
-    """Aligned positions of ``a`` in runs of at least ``least_words`` words."""
-    out, run = [], []
-    for i in [*patience_match(a, b), len(a) + 1]:
-        if run and i != run[-1] + 1:
-            if sum(words[k] for k in run) >= least_words:
-                out += run
-            run = []
-        run.append(i)
-    return out
-
-
 def least_runs(words: np.ndarray, least_words: int) -> tuple[np.ndarray, np.ndarray]:
     """Start and end of the shortest runs of lines with at least ``least_words``
     words, from every line on and up to every line. Those inside a longer run
@@ -90,6 +92,33 @@ def least_runs(words: np.ndarray, least_words: int) -> tuple[np.ndarray, np.ndar
     return start, end
 
 
+def held_runs(a: list[int], words: list[int], b: list[int], least_words: int) -> list[int]:
+    """Positions of ``a`` in runs of at least ``least_words`` words that ``b`` holds anywhere."""
+    size = dict(zip(a, words, strict=True))
+    keys, spans = [], []
+    # A line that only b has ends a run there; no run of a equals one with it.
+    for lines, counts in ((a, words), (b, [size.get(h, max(least_words, 1)) for h in b])):
+        start, end = least_runs(np.array(counts, dtype=np.int64), least_words)
+        keys.append(stretch_hashes(np.array(lines, dtype=np.int64).view(np.uint64), start, end))
+        spans.append((start, end))
+    start, end = (side[np.isin(keys[0], keys[1])] for side in spans[0])
+    depth = np.bincount(start, minlength=len(a) + 1) - np.bincount(end, minlength=len(a) + 1)
+    return np.flatnonzero(np.cumsum(depth)).tolist()
+
+
+def common_blocks(a: list[int], words: list[int], b: list[int], least_words: int) -> list[int]:
+    """Positions of ``a`` in runs of at least ``least_words`` words that are
+    aligned with ``b``, or that ``b`` holds elsewhere."""
+    out, run = [], []
+    for i in [*patience_match(a, b), len(a) + 1]:
+        if run and i != run[-1] + 1:
+            if sum(words[k] for k in run) >= least_words:
+                out += run
+            run = []
+        run.append(i)
+    return out if len(out) == len(a) else sorted({*out, *held_runs(a, words, b, least_words)})
+
+
 def _lists(values: list[np.ndarray], sizes: list[np.ndarray], kind: type) -> pa.Array:
     """One list per text from the values of all slices and their number per text."""
     offsets = np.concatenate([[0], np.cumsum(np.concatenate(sizes))]) if sizes else np.zeros(1)
@@ -146,7 +175,8 @@ def remove_shared_lines(documents: DataFrame, text: str = "text", least_words: i
     ``doc_id``) hold, and with ``removed_lines``, their numbers from 0.
 
     A block is a run of aligned lines, blank ones aside, with at least
-    ``least_words`` words in all. Lines are compared as they are. The first
+    ``least_words`` words in all, or such a run that an earlier document holds
+    elsewhere; a text that repeats a block loses every copy. Lines are compared as they are. The first
     document that holds a line always keeps it. A document that loses all its
     lines keeps an empty text; a null text stays null. A row with a null id
     stays as it is and takes nothing from others. Rows with the same id take

@@ -18,6 +18,23 @@ def test_alignment():
     assert common_blocks([1, 2, 3, 4], [6, 6, 1, 1], [1, 2, 9, 4], 10) == [0, 1]
 
 
+def test_repeated_and_moved_lines():
+    u, v, x, y, z, p, q = range(7)
+    assert patience_match([u, p, v], [x, p, y, p, z]) == [1]
+    assert patience_match([u, p, q, v], [x, p, y, q, z, p, y, q, x]) == [1, 2]
+    assert common_blocks([u, p, v], [12] * 3, [x, p, y, p, z], 10) == [1]
+    assert common_blocks([p, x, p, y], [12] * 4, [u, p, v], 10) == [0, 2]
+    assert common_blocks([p, q, x, p, q, y, q], [6] * 7, [u, p, q, v], 10) == [0, 1, 3, 4]
+    assert common_blocks([p, q, x, y], [6] * 4, [x, y, u, p, q], 10) == [0, 1, 2, 3]
+    rng = random.Random(3)
+    for _ in range(300):
+        a, b = ([rng.randrange(6) for _ in range(rng.randrange(12))] for _ in range(2))
+        words = [3 + 2 * h for h in a]
+        held = {k for i in range(len(a)) for j in range(i + 1, len(a) + 1) if sum(words[i:j]) >= 10
+                and any(a[i:j] == b[m : m + j - i] for m in range(len(b))) for k in range(i, j)}
+        assert held <= set(common_blocks(a, words, b, 10))
+
+
 def test_blocks_go_from_later_documents_only(spark):
     def line(name, n=6):
         return " ".join(f"{name}{i}" for i in range(n))
