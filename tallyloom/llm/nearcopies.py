@@ -36,6 +36,7 @@ MISSED_AT_THRESHOLD = 1e-6  # chance that a pair right at the threshold shares n
 SIGNATURE_MINIMA = 256
 SIGNATURE_BITS = 2  # low bits kept of each of these minima
 BLOCK = 2048  # most members of a group that one task compares with one another
+BLOCK_SHINGLES = 1 << 23  # 64 MB of hashes
 
 _rng = np.random.Generator(np.random.PCG64(7))
 _FLIP = _rng.integers(0, 1 << 32, 4096, dtype=np.uint32)
@@ -199,6 +200,16 @@ def _links(ids: list[int], sets: list[np.ndarray], signatures: np.ndarray, perce
     return links
 
 
+def block_counts(groups: DataFrame, texts: DataFrame) -> DataFrame:
+    """(``component``, ``n_blocks``): blocks hold about ``BLOCK`` texts and
+    ``BLOCK_SHINGLES`` shingles at most, so that long texts do not fill a task's memory.
+
+    ``groups`` has ``node`` and ``component``, ``texts`` the ``n_shingles`` of each ``first``, a node."""
+    sizes = texts.groupBy(F.col("first").alias("node")).agg(F.sum("n_shingles").alias("n_shingles"))
+    needed = F.greatest(F.count(F.lit(1)) / BLOCK, F.sum("n_shingles") / BLOCK_SHINGLES)
+    return groups.join(sizes, "node").groupBy("component").agg(F.ceil(needed).cast("int").alias("n_blocks"))
+
+
 def near_duplicates(documents: DataFrame, text: str = "text", shingle: int = 5, percent: int = 80) -> DataFrame:
     """(``doc_id``, ``n_shingles``, ``component_id``, ``kept``) for every document.
 
@@ -214,13 +225,13 @@ def near_duplicates(documents: DataFrame, text: str = "text", shingle: int = 5,
     """
     prints = checkpointed(_fingerprints(documents, text, shingle, percent))
     classes = prints.where("n_shingles > 0").groupBy("set_hash").agg(
-        F.min("doc_id").alias("first"), F.min("bands").alias("bands"), F.count(F.lit(1)).alias("copies"))
+        F.min("doc_id").alias("first"), F.min("bands").alias("bands"), F.max("n_shingles").alias("n_shingles"), F.count(F.lit(1)).alias("copies"))
     bands = classes.select(F.col("first").alias("id"), F.explode("bands").alias("band"))
     heads = bands.groupBy("band").agg(F.min("id").alias("head"), F.count(F.lit(1)).alias("members")).where("members > 1")
     chained = bands.join(heads, "band").where("id <> head").select(F.col("id").alias("a"), F.col("head").alias("b"))
     groups = connected_components(chained)
 
-    blocks = groups.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("n_blocks"))
+    blocks = block_counts(groups, classes)
     members = groups.join(blocks, "component").withColumnRenamed("node", "doc_id")
     sets = _with_sets(documents.select("doc_id", F.col(text).alias("_text")).join(members, "doc_id"), "_text", shingle)
     own = F.pmod(F.xxhash64("doc_id"), F.col("n_blocks")).cast("int")

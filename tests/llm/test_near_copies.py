@@ -69,3 +69,9 @@ def test_components_of_a_long_chain_and_a_star(spark):
     out = connected_components(spark.createDataFrame(chain + star + star, "a long, b long")).collect()
     assert dict(out) == {i: 100 for i in range(100, 161)} | {i: 7 for i in [7, *range(500, 540)]}
     assert len(out) == 102
+
+
+def test_groups_of_long_texts_are_cut_into_more_blocks(spark):
+    groups = spark.createDataFrame([(i, i // 100 * 100) for i in range(200)], "node long, component long")
+    texts = spark.createDataFrame([(i, 500_000 if i < 100 else 50) for i in range(200)], "first long, n_shingles int")
+    assert {r.component: r.n_blocks for r in nearcopies.block_counts(groups, texts).collect()} == {0: 6, 100: 1}
