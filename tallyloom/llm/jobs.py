@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.llm import archive, credentials, language, lines, mixing, nearcopies, passages, pieces, quality, search
+from tallyloom.llm import archive, bytepairs, credentials, language, lines, mixing, nearcopies, passages, pieces, quality, search
 
 from tallyloom.session import fresh_dir
 
@@ -76,3 +76,12 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five best inner products of every fiftieth vector with all others."""
     vectors = table(spark, folder, "embeddings")
     return search.top_inner_products(vectors, vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def byte_encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Number and digest of the byte-pair tokens of every document, and the digest
+    of what they decode to. A null text counts as an empty one."""
+    texts = table(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    found = bytepairs.packed_ids(bytepairs.decode_bytes(bytepairs.encode_bytes(texts).drop("text", "token_starts")))
+    return found.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"), F.sha2("packed", 256).alias("ids_sha256"),
+                        F.sha2("decoded", 256).alias("decoded_sha256"))
