@@ -12,7 +12,7 @@ from __future__ import annotations
 import base64
 import os
 import re
-from collections.abc import Iterator
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -23,10 +23,13 @@ from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 from tallyloom.llm.arrow import add_columns
 
 # The pattern that goes with the rank file: contractions, letters, digits, other signs, white space.
-WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-# White space after a letter or digit always opens a new match, so long texts may be cut there.
-CUT = re.compile(r"\w(?=[ \n])")
-SEGMENT = 1 << 18  # characters encoded at once
+PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# White space after another character always opens a new match, so a text may be cut there.
+SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+WORD = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
+KNOWN_WORDS = 200_000  # words with their ids that a worker remembers before it starts afresh
+LONG_WORD = 64  # characters of the longest word that it remembers
+AT_ONCE = 1_000  # words that the library encodes together
 
 
 def byte_characters() -> list[str]:
@@ -37,7 +40,7 @@ def byte_characters() -> list[str]:
     return [chr(b if b in printable else next(free)) for b in range(256)]
 
 
-def tokenizer_of_ranks(rank_file: str, pattern: str = WORDS) -> str:
+def tokenizer_of_ranks(rank_file: str, pattern: str = PATTERN) -> str:
     """A tokenizer of the library, as JSON, for lines of base64 bytes and rank.
 
     Two neighbours merge whenever their joined bytes have a rank, lowest rank
@@ -56,33 +59,31 @@ def tokenizer_of_ranks(rank_file: str, pattern: str = WORDS) -> str:
 
 
 class _Coder:
-    """A tokenizer loaded in a worker, with the bytes of every token."""
+    """A tokenizer loaded in a worker, and the words it met."""
 
     def __init__(self, saved: str):
         self.tokenizer = Tokenizer.from_str(saved)
-        to_byte = {c: b for b, c in enumerate(byte_characters())}
-        self.surface = {i: bytes(map(to_byte.__getitem__, token)) for token, i in self.tokenizer.get_vocab().items()}
-
-    def encode(self, text: str) -> tuple[np.ndarray, np.ndarray]:
-        """(ids, first character of each token)."""
-        ids, starts = [np.zeros(0, np.int32)], [np.zeros(0, np.int32)]
-        for begin, part in _segments(text):
-            found = self.tokenizer.encode(part, add_special_tokens=False)
-            ids.append(np.array(found.ids, np.int32))
-            starts.append(np.fromiter((first for first, _ in found.offsets), np.int32, len(ids[-1])) + np.int32(begin))
-        return np.concatenate(ids), np.concatenate(starts)
-
-    def decode(self, ids: list[int]) -> bytes:
-        return b"".join([self.surface.get(i, b"") for i in ids])
-
-
-def _segments(text: str) -> Iterator[tuple[int, str]]:
-    begin = 0
-    while begin < len(text):
-        cut = CUT.search(text, begin + SEGMENT)
-        end = cut.end() if cut else len(text)
-        yield begin, text[begin:end]
-        begin = end
+        self.known: dict[str, tuple[bytes, bytes]] = {}
+
+    def encode(self, text: str) -> tuple[bytes, bytes]:
+        """Ids, and the characters from the start of each token to the start of
+        the next, both as 32-bit integers."""
+        words = WORD.findall(text)
+        new = list({w for w in words if w not in self.known})
+        for first in range(0, len(new), AT_ONCE):
+            part = new[first : first + AT_ONCE]
+            for word, found in zip(part, self.tokenizer.encode_batch(part, add_special_tokens=False), strict=True):
+                starts = [begin for begin, _ in found.offsets]
+                steps = map(int.__sub__, starts[1:] + [len(word)], starts)
+                self.known[word] = array("i", found.ids).tobytes(), array("i", steps).tobytes()
+        pairs = list(map(self.known.__getitem__, words))
+        if len(self.known) > KNOWN_WORDS:
+            self.known.clear()
+        else:
+            for word in new:
+                if len(word) > LONG_WORD:
+                    del self.known[word]
+        return b"".join([ids for ids, _ in pairs]), b"".join([steps for _, steps in pairs])
 
 
 # Workers outlive their tasks, and so does the tokenizer that they loaded.
@@ -103,13 +104,14 @@ def _saved(rank_file: str | None) -> str:
 
 def encode_bytes(documents: DataFrame, rank_file: str | None = None, text: str = "text") -> DataFrame:
     """``documents`` with ``token_ids`` and ``token_starts``, both arrays of int:
-    each token and the position of its first character in the text.
+    each token and the position of its first character in the text. ``packed_ids``
+    has the ids as little-endian 32-bit integers, as files for training hold them.
 
     ``rank_file`` defaults to ``byte_bpe_50k.tiktoken`` in the folder that the
     environment variable TOKENIZER_DIR names; only the driver reads it. Strings
     that look like special tokens are ordinary text. Every row stands for itself,
     whatever its id, and columns with the names of the new ones are replaced. A
-    null text has null arrays, an empty one empty arrays. Tokens that share a
+    null text has nulls, an empty one no tokens. Tokens that share a
     split character have the same start.
     """
     saved = _saved(rank_file)
@@ -117,33 +119,46 @@ def encode_bytes(documents: DataFrame, rank_file: str | None = None, text: str =
     def encode(batch: pa.Array) -> list[pa.Array]:
         coder = _coder(saved)
         found = [None if value is None else coder.encode(value) for value in batch.to_pylist()]
-        ends = np.cumsum([0] + [0 if f is None else len(f[0]) for f in found]).astype(np.int32)
-        offsets = pa.array(ends, mask=np.array([f is None for f in found] + [False]))
-        empty = np.zeros(0, np.int32)
-        return [pa.ListArray.from_arrays(offsets, pa.array(np.concatenate([empty] + [f[i] for f in found if f is not None]))) for i in (0, 1)]
+        ends = np.cumsum([0] + [0 if f is None else len(f[0]) // 4 for f in found])
+        offsets = pa.array(ends.astype(np.int32), mask=np.array([f is None for f in found] + [False]))
+        ids, steps = (np.frombuffer(b"".join([f[i] for f in found if f is not None]), np.int32) for i in (0, 1))
+        passed = np.concatenate([[0], np.cumsum(steps)])
+        starts = passed[:-1] - np.repeat(passed[ends[:-1]], np.diff(ends))
+        lists = [pa.ListArray.from_arrays(offsets, pa.array(values)) for values in (ids, starts.astype(np.int32))]
+        return [*lists, pa.array([f and f[0] for f in found], pa.binary())]
+
+    numbers = ArrayType(IntegerType())
+    return add_columns(documents, text, [StructField("token_ids", numbers), StructField("token_starts", numbers), StructField("packed_ids", BinaryType())], encode)
+
+
+def _bytes_of_ids(saved: str) -> tuple[np.ndarray, np.ndarray]:
+    """(all tokens' bytes in the order of their ids, where each id's bytes begin
+    and the last ones end)."""
+    to_byte = {c: b for b, c in enumerate(byte_characters())}
+    surface = {i: bytes(map(to_byte.__getitem__, token)) for token, i in Tokenizer.from_str(saved).get_vocab().items()}
+    table = [surface.get(i, b"") for i in range(max(surface) + 1)]
+    return np.frombuffer(b"".join(table), np.uint8), np.cumsum([0] + [len(t) for t in table])
+
 
-    return add_columns(documents, text, [StructField("token_ids", ArrayType(IntegerType())), StructField("token_starts", ArrayType(IntegerType()))], encode)
+def _per_row(lists: pa.ListArray) -> list[np.ndarray | None]:
+    values, ends = lists.values.to_numpy(zero_copy_only=False), lists.offsets.to_numpy()
+    return [values[a:b] if fine else None for a, b, fine in zip(ends[:-1], ends[1:], lists.is_valid().to_pylist(), strict=True)]
 
 
 def decode_bytes(encoded: DataFrame, rank_file: str | None = None, ids: str = "token_ids") -> DataFrame:
     """``encoded`` with ``decoded``, the bytes of its token ids.
 
     Cast to string, they are the text; ids cut inside a character leave bytes
-    that are not UTF-8. Null ids give null, ids outside the vocabulary nothing.
+    that are not UTF-8. Null ids give null, ids outside the vocabulary an error.
     """
-    saved = _saved(rank_file)
+    surface, begins = _bytes_of_ids(_saved(rank_file))
+
+    def decode_one(ids: np.ndarray) -> bytes:
+        length = begins[ids + 1] - begins[ids]
+        ends = np.cumsum(length)
+        return surface[np.arange(length.sum()) + np.repeat(begins[ids] - (ends - length), length)].tobytes()
 
     def decode(batch: pa.Array) -> list[pa.Array]:
-        coder = _coder(saved)
-        return [pa.array([None if v is None else coder.decode(v) for v in batch.to_pylist()], pa.binary())]
+        return [pa.array([None if v is None else decode_one(v) for v in _per_row(batch)], pa.binary())]
 
     return add_columns(encoded, ids, [StructField("decoded", BinaryType())], decode)
-
-
-def packed_ids(encoded: DataFrame, ids: str = "token_ids") -> DataFrame:
-    """``encoded`` with ``packed``: its ids as little-endian 32-bit integers."""
-
-    def pack(batch: pa.Array) -> list[pa.Array]:
-        return [pa.array([None if v is None else np.array(v, "<u4").tobytes() for v in batch.to_pylist()], pa.binary())]
-
-    return add_columns(encoded, ids, [StructField("packed", BinaryType())], pack)

@@ -82,6 +82,6 @@ def byte_encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Number and digest of the byte-pair tokens of every document, and the digest
     of what they decode to. A null text counts as an empty one."""
     texts = table(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    found = bytepairs.packed_ids(bytepairs.decode_bytes(bytepairs.encode_bytes(texts).drop("text", "token_starts")))
-    return found.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"), F.sha2("packed", 256).alias("ids_sha256"),
+    found = bytepairs.decode_bytes(bytepairs.encode_bytes(texts).drop("text", "token_starts"))
+    return found.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"), F.sha2("packed_ids", 256).alias("ids_sha256"),
                         F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -5,6 +5,7 @@ import hashlib
 import os
 import random
 
+import numpy as np
 import pytest
 import tiktoken
 
@@ -17,7 +18,7 @@ RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 def library():
     with open(RANKS, "rb") as lines:
         ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, lines)}
-    return tiktoken.Encoding("own", pat_str=bytepairs.WORDS, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("own", pat_str=bytepairs.PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 def texts():
@@ -26,7 +27,7 @@ def texts():
     return [None, "", " ", "   lead", "tail  ", "x" * 5000, "aa" * 700 + " b"] + ["".join(rng.choices(parts, k=rng.randint(1, 60))) for _ in range(1500)]
 
 
-def test_same_ids_as_the_library_and_exact_round_trip(spark, library, monkeypatch):
+def test_same_ids_as_the_library_and_exact_round_trip(spark, library):
     rows = [(i, t, "old") for i, t in enumerate(texts())]
     docs = spark.createDataFrame(rows, "doc_id long, text string, token_ids string")
     out = {r.doc_id: r for r in bytepairs.decode_bytes(bytepairs.encode_bytes(docs, RANKS), RANKS).collect()}
@@ -41,14 +42,14 @@ def test_same_ids_as_the_library_and_exact_round_trip(spark, library, monkeypatc
     assert bytepairs.encode_bytes(docs.limit(0), RANKS).count() == 0
 
 
-def test_long_texts_are_cut_where_no_word_crosses(library, monkeypatch):
+def test_a_worker_forgets_words_without_changing_ids(library, monkeypatch):
+    monkeypatch.setattr(bytepairs, "KNOWN_WORDS", 20)
+    monkeypatch.setattr(bytepairs, "LONG_WORD", 3)
     coder = bytepairs._Coder(bytepairs.tokenizer_of_ranks(RANKS))
-    monkeypatch.setattr(bytepairs, "SEGMENT", 7)
     for text in texts():
         if text:
-            ids, starts = coder.encode(text)
-            assert ids.tolist() == library.encode_ordinary(text)
-            assert starts.tolist() == library.decode_with_offsets(ids.tolist())[1]
+            assert np.frombuffer(coder.encode(text)[0], np.int32).tolist() == library.encode_ordinary(text)
+            assert len(coder.known) <= 20
 
 
 def test_digests_of_a_table(spark, library, tmp_path):
