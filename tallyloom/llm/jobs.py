@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.llm import archive, bytepairs, credentials, language, lines, mixing, nearcopies, passages, pieces, quality, search
+from tallyloom.llm import archive, bytepairs, codes, credentials, language, lines, mixing, nearcopies, passages, pieces, quality, search
 
-from tallyloom.session import fresh_dir
+from tallyloom.session import checkpointed, fresh_dir
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -85,3 +85,11 @@ def byte_encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     found = bytepairs.decode_bytes(bytepairs.encode_bytes(texts).drop("text", "token_starts"))
     return found.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"), F.sha2("packed_ids", 256).alias("ids_sha256"),
                         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def coded_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Eight-part codes of all vectors, with codebooks learnt from them."""
+    whole = codes.whole_vectors(table(spark, folder, "embeddings").select("vec_id", "embedding", "label"))
+    books = codes.fit_codebooks(whole)
+    found = codes.with_label_error(checkpointed(codes.encode_vectors(whole, books)))
+    return found.select("vec_id", "code", "error", "label_error", F.lit(codes.digest(books)).alias("codebooks_sha256"))
