@@ -83,3 +83,42 @@ def nearest_rank_percentiles(
     return upto.groupBy(*groups).agg(*[
         F.min(F.when(reached >= F.greatest(F.ceil(F.lit(p) * F.col("_total")), F.lit(1)), F.col(value))).alias(name)
         for name, p in probs.items()])
+
+
+def with_value_in_force(rows: DataFrame, changes: DataFrame, keys: Sequence[str], at: str, width: int) -> DataFrame:
+    """``rows`` with the columns of the latest of ``changes`` that has the same
+    keys and an ``at`` (a whole number) no greater than theirs, or nulls.
+
+    ``changes`` hold one row per keys and ``at``; its ``at`` is not returned. Both
+    are cut into slices of ``width``. Each change is copied into the slices up to
+    the next one of its keys, so that a slice knows all it needs and a key with very
+    many rows is spread over tasks. Rows with a null key have no change.
+    """
+    last = rows.agg(F.max(at)).first()[0]
+    own = [c for c in changes.columns if c not in (*keys, at)]
+    following = F.lead(at).over(Window.partitionBy(*keys).orderBy(at))
+    until = F.least(F.coalesce(following, F.lit(last)), F.lit(last))
+    copies = F.explode(F.sequence(F.floor(F.col(at) / width), F.floor(F.col("_until") / width)))
+    known = changes.withColumn("_until", until).where(F.col(at) <= F.col("_until")).select(
+        *keys, F.col(at).alias("_at"), F.struct(*own).alias("_value"), copies.alias("_slice"))
+    both = rows.select("*", F.col(at).alias("_at"), F.floor(F.col(at) / width).alias("_slice"), F.lit(1).alias("_row")).unionByName(
+        known, allowMissingColumns=True)
+    so_far = Window.partitionBy(*keys, "_slice").orderBy("_at", F.asc_nulls_first("_row")).rowsBetween(Window.unboundedPreceding, 0)
+    found = both.withColumn("_value", F.last("_value", ignorenulls=True).over(so_far)).where("_row = 1")
+    return found.select(*rows.columns, "_value.*")
+
+
+def sessions(rows: DataFrame, keys: Sequence[str], at: str, gap: int) -> DataFrame:
+    """(keys, ``first``, ``last``, ``rows``): runs of rows in which each ``at`` (a
+    whole number) follows the one before by less than ``gap``.
+
+    Rows in the same stretch of length ``gap`` always belong together, so each task
+    adds them up before the shuffle, and only stretches are put in order.
+    """
+    stretches = rows.groupBy(*keys, F.floor(F.col(at) / gap).alias("_stretch")).agg(
+        F.min(at).alias("first"), F.max(at).alias("last"), F.count(F.lit(1)).alias("rows"))
+    order = Window.partitionBy(*keys).orderBy("first")
+    opens = F.coalesce(F.col("first") - F.lag("last").over(order) >= gap, F.lit(True)).cast("int")
+    numbered = stretches.withColumn("_opens", opens).withColumn("_session", F.sum("_opens").over(order))
+    return numbered.groupBy(*keys, "_session").agg(
+        F.min("first").alias("first"), F.max("last").alias("last"), F.sum("rows").alias("rows")).drop("_session")

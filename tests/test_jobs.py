@@ -10,7 +10,7 @@ from compare import assert_same, duck, spark_rows
 from conftest import data_dir
 from tallyloom.operators.legacy import decode_count_store, decode_prop_store
 from tallyloom.operators.store import VersionedTable
-from tallyloom.plans import events, events_sql, keyvalue, keyvalue_sql, releases, releases_sql, requests, requests_sql, sketches
+from tallyloom.plans import events, events_sql, hosts, hosts_sql, keyvalue, keyvalue_sql, releases, releases_sql, requests, requests_sql, sketches
 from tallyloom.plans import stores, stores_sql, words, words_sql
 from tallyloom.sources.tables import MissingInput, count_store_raw, prop_lines, prop_store_raw, run_requests
 
@@ -85,6 +85,10 @@ PAIRS = [
     (releases.release_traffic_change, releases_sql.EVENTS_AROUND_RELEASES_SQL),
     (stores.word_count_incremental, stores_sql.STORE_WITH_NEW_ARRIVALS_SQL),
     (stores.kv_store_history, stores_sql.VALUES_OF_EVERY_VERSION_SQL),
+    (hosts.setting_at_event, hosts_sql.RELEASE_IN_FORCE_SQL),
+    (hosts.host_sessions, hosts_sql.HALF_HOUR_SESSIONS_SQL),
+    (hosts.similar_host_configs, hosts_sql.HOST_FAMILIES_SQL),
+    (hosts.setting_rules, hosts_sql.KEYS_SET_TOGETHER_SQL),
 ]
 
 SCALES = os.environ.get("JOB_SCALES", "sf0.001,odd").split(",")
