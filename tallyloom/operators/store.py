@@ -138,105 +138,3 @@ class VersionedTable:
         record = self.spark.createDataFrame([(version, folder, rows, mark)], _COMMIT_SCHEMA)
         record.coalesce(1).write.mode("append").json(f"{self.root}/commits")
         return version
-
-
-_BATCH_SCHEMA = "batch BIGINT, attempt STRING"
-
-
-class ChangeLog:
-    """Append-only log of keyed updates, one committed folder per batch.
-
-    A streaming job writes what each micro-batch changed. Every attempt at a
-    batch writes to its own new folder ``data/batch=<n>/attempt=<id>`` and
-    then appends a commit record, so a batch that is retried after a failure
-    never overwrites or deletes an earlier attempt; readers only see
-    committed attempts, one per batch.
-
-    ``compact`` folds everything up to the newest batch into a base holding
-    the latest row per key; readers then take the newest committed base and
-    only the batches after it, so reading does not grow with the stream's age.
-    """
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-
-    def append(self, batch_id: int, df: DataFrame) -> None:
-        attempt = "a" + uuid.uuid4().hex[:12]
-        df.write.mode("errorifexists").parquet(f"{self.root}/data/batch={batch_id}/attempt={attempt}")
-        record = self.spark.createDataFrame([(batch_id, attempt)], _BATCH_SCHEMA)
-        record.coalesce(1).write.mode("append").json(f"{self.root}/commits")
-
-    def _records(self, name: str) -> DataFrame | None:
-        records = _read_records(self.spark, _BATCH_SCHEMA, f"{self.root}/{name}")
-        return None if records is None else records.groupBy("batch").agg(F.min("attempt").alias("attempt"))
-
-    def _commits(self) -> DataFrame | None:
-        return self._records("commits")
-
-    def _base(self, before_batch: int | None) -> tuple[int, str] | None:
-        """(last batch folded in, folder) of the newest usable base."""
-        bases = self._records("bases")
-        if bases is None:
-            return None
-        if before_batch is not None:
-            bases = bases.where(F.col("batch") < before_batch)
-        row = bases.orderBy(F.col("batch").desc()).limit(1).collect()
-        if not row:
-            return None
-        return int(row[0]["batch"]), f"{self.root}/base/upto={row[0]['batch']}/attempt={row[0]['attempt']}"
-
-    def batches(self) -> list[int]:
-        commits = self._commits()
-        return [] if commits is None else sorted(r["batch"] for r in commits.select("batch").collect())
-
-    def read(self, before_batch: int | None = None) -> DataFrame | None:
-        """All committed rows, with their ``batch``; None before any commit.
-
-        Rows folded into a base carry the base's last batch number.
-        """
-        commits = self._commits()
-        if commits is None:
-            return None
-        base = self._base(before_batch)
-        if before_batch is not None:
-            commits = commits.where(F.col("batch") < before_batch)
-        if base is not None:
-            commits = commits.where(F.col("batch") > base[0])
-        # One record per batch since the base; only their folders are opened.
-        parts = [f"{self.root}/data/batch={r['batch']}/attempt={r['attempt']}" for r in commits.collect()]
-        rows = self.spark.read.option("basePath", f"{self.root}/data").parquet(*parts).drop("attempt") if parts else None
-        if base is None:
-            return rows
-        folded = self.spark.read.parquet(base[1]).withColumn("batch", F.lit(base[0]).cast("int"))
-        return folded if rows is None else folded.unionByName(rows)
-
-    def latest(self, key: Sequence[str] | str, order: Sequence[str] = ()) -> DataFrame | None:
-        """The last committed row per key, by batch and then ``order``."""
-        rows = self.read()
-        if rows is None:
-            return None
-        keys = [key] if isinstance(key, str) else list(key)
-        values = [c for c in rows.columns if c not in keys and c != "batch"]
-        ordering = F.struct(F.col("batch"), *[F.col(c) for c in order])
-        best = rows.groupBy(*keys).agg(F.max_by(F.struct(*[F.col(c) for c in values]), ordering).alias("_v"))
-        return best.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
-
-    def compact(self, key: Sequence[str] | str, order: Sequence[str] = ()) -> int | None:
-        """Fold all committed batches into a new base of the latest row per
-        key; returns the last batch folded in, or None for an empty log."""
-        done = self.batches()
-        if not done:
-            return None
-        upto = done[-1]
-        rows = self.read(before_batch=upto + 1)
-        keys = [key] if isinstance(key, str) else list(key)
-        values = [c for c in rows.columns if c not in keys and c != "batch"]
-        ordering = F.struct(F.col("batch"), *[F.col(c) for c in order])
-        best = rows.groupBy(*keys).agg(F.max_by(F.struct(*[F.col(c) for c in values]), ordering).alias("_v"))
-        latest = best.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
-        attempt = "a" + uuid.uuid4().hex[:12]
-        latest.write.mode("errorifexists").parquet(f"{self.root}/base/upto={upto}/attempt={attempt}")
-        record = self.spark.createDataFrame([(upto, attempt)], _BATCH_SCHEMA)
-        record.coalesce(1).write.mode("append").json(f"{self.root}/bases")
-        return upto

@@ -3,8 +3,8 @@ file is upserted into the key-value table, each malformed file is rejected.
 
 Files are applied in arrival order. A file is atomic: a single malformed line
 rejects the whole file, which then changes nothing; its malformed lines are
-quarantined. The table is the starting store overlaid with the change log of
-accepted updates, so every micro-batch writes only what it changed.
+quarantined. The table is the starting store overlaid with the accepted
+updates, so every micro-batch writes only what it changed.
 """
 
 from __future__ import annotations
@@ -14,14 +14,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyloom.operators.keyvalue import is_malformed
-from tallyloom.operators.store import ChangeLog, upsert
+from tallyloom.operators.store import upsert
 from tallyloom.plans.stores import loadable_lines
+from tallyloom.streaming.batches import add_batch, latest_rows
 
 LINE_ORDER = ("file_ts", "file_path", "line_no")
+UPDATES = "key STRING, value STRING, file_ts TIMESTAMP, file_path STRING, line_no INT"
+REJECTED = "file_path STRING, file_ts TIMESTAMP, line_no INT, line STRING"
 
 
 def start_kv_upsert(
-    lines: DataFrame, result_root: str, checkpoint: str, trigger: dict | None = None, compact_every: int = 100
+    lines: DataFrame, result_root: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
     """Upsert each arriving well-formed property file; see module docs.
 
@@ -30,9 +33,6 @@ def start_kv_upsert(
     files are done; accepted updates go to ``<result_root>/updates`` and
     rejected files with their malformed lines to ``<result_root>/rejected``.
     """
-    spark = lines.sparkSession
-    updates_log = ChangeLog(spark, f"{result_root}/updates")
-    rejected_log = ChangeLog(spark, f"{result_root}/rejected")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         good, _ = loadable_lines(batch)
@@ -40,10 +40,8 @@ def start_kv_upsert(
         best = good.groupBy("key").agg(F.max_by(F.struct("value", *LINE_ORDER), order).alias("b"))
         updates = best.select("key", "b.value", "b.file_ts", "b.file_path", "b.line_no")
         rejected = batch.where(is_malformed()).select("file_path", "file_ts", "line_no", "line")
-        rejected_log.append(batch_id, rejected)
-        updates_log.append(batch_id, updates)
-        if compact_every and (batch_id + 1) % compact_every == 0:
-            updates_log.compact("key", LINE_ORDER)
+        add_batch(rejected, f"{result_root}/rejected", batch_id)
+        add_batch(updates, f"{result_root}/updates", batch_id)
 
     return (
         lines.writeStream.foreachBatch(write_batch)
@@ -56,12 +54,10 @@ def start_kv_upsert(
 def kv_table(spark: SparkSession, base: DataFrame, result_root: str) -> DataFrame:
     """The key-value table after every batch so far: ``base`` (key, value)
     with each key's latest accepted value applied."""
-    latest = ChangeLog(spark, f"{result_root}/updates").latest("key", LINE_ORDER)
-    if latest is None:
-        return base.select("key", "value")
+    latest = latest_rows(spark, f"{result_root}/updates", UPDATES, ["key"], LINE_ORDER)
     return upsert(base.select("key", "value"), latest.select("key", "value"), "key")
 
 
-def rejected_lines(spark: SparkSession, result_root: str) -> DataFrame | None:
+def rejected_lines(spark: SparkSession, result_root: str) -> DataFrame:
     """Malformed lines of every rejected file so far."""
-    return ChangeLog(spark, f"{result_root}/rejected").read()
+    return latest_rows(spark, f"{result_root}/rejected", REJECTED, ["file_path", "line_no", "line"])

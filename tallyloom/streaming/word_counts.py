@@ -14,15 +14,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyloom.functions.text import decode_utf8
-from tallyloom.operators.store import ChangeLog
+from tallyloom.functions.text import decode_utf8, utc_hour
 from tallyloom.operators.tokens import remove_stopwords, tokenize
+from tallyloom.streaming.batches import add_batch, latest_rows
 
 DEFAULT_TRIGGER = {"availableNow": True}
 
-# Change logs are folded into a base every this many micro-batches.
-COMPACT_EVERY = 100
-
 
 def _kept(events: DataFrame, stop: DataFrame, keep=()) -> DataFrame:
     text = events.select(*keep, decode_utf8("body").alias("text"))
@@ -38,25 +35,17 @@ def start_word_count(
     result_root: str,
     checkpoint: str,
     trigger: dict | None = None,
-    compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Maintain the count of every non-stop word as events arrive.
 
     The counts live in Spark's checkpointed state store; after each
-    micro-batch the words whose count changed are appended to a change log at
-    ``result_root``. ``word_count_result`` reads the current table.
+    micro-batch the words whose count changed are added to ``result_root``.
+    ``word_count_result`` reads the current table.
     """
     counts = _kept(events, stop).groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
-    log = ChangeLog(events.sparkSession, result_root)
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        log.append(batch_id, batch)
-        if compact_every and (batch_id + 1) % compact_every == 0:
-            log.compact("word")
-
     return (
         counts.writeStream.outputMode("update")
-        .foreachBatch(write_batch)
+        .foreachBatch(lambda batch, batch_id: add_batch(batch, result_root, batch_id))
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or DEFAULT_TRIGGER))
         .start()
@@ -65,10 +54,7 @@ def start_word_count(
 
 def word_count_result(spark, result_root: str) -> DataFrame:
     """The current (word, cnt) table written by ``start_word_count``."""
-    latest = ChangeLog(spark, result_root).latest("word")
-    if latest is None:
-        return spark.createDataFrame([], "word STRING, cnt BIGINT")
-    return latest.select("word", "cnt")
+    return latest_rows(spark, result_root, "word STRING, cnt BIGINT", ["word"])
 
 
 # ---------------------------------------------------------------- hourly windows
@@ -82,28 +68,26 @@ def start_windowed_word_count(
     stop: DataFrame,
     result_root: str,
     checkpoint: str,
-    clock_skew_hours: int = 1,
     trigger: dict | None = None,
 ) -> tuple[StreamingQuery, StreamingQuery]:
     """Count non-stop words in tumbling UTC hours of event time, accepting a
     row only if it arrives (ingest_ts) before its window start plus two hours,
     that is within one hour after the window closes.
 
-    The arrival rule is applied to each row exactly. Windows are emitted once,
-    in append mode, when the event-time watermark passes them; the watermark
-    trails by the allowed lateness plus ``clock_skew_hours``, so producers whose
-    clocks run slightly ahead never cause an accepted row to be dropped.
+    The arrival rule is applied to each row exactly. The watermark follows the earlier
+    of a row's event and arrival times, so a producer whose clock runs ahead never
+    closes the windows of others. Its own rows are counted apart until the result is
+    read, as they belong to a later window than the hour in which they arrive.
     Rejected rows are written to ``<result_root>/late`` by a second query.
     Returns (counts query, late-rows query).
     """
-    window_start = F.window("ts", WINDOW).start
+    window_start = utc_hour("ts")
     deadline = window_start + F.expr(f"INTERVAL {ALLOWED_LATENESS_HOURS + 1} HOURS")
     tagged = events.withColumn("_on_time", F.col("ingest_ts") < deadline)
-    delay = f"{ALLOWED_LATENESS_HOURS + clock_skew_hours} hours"
-    on_time = tagged.where("_on_time").withWatermark("ts", delay)
-    kept = _kept(on_time, stop, keep=("ts",))
-    counts = kept.groupBy(F.window("ts", WINDOW).alias("w"), "word").agg(F.count(F.lit(1)).alias("cnt"))
-    out = counts.select(F.col("w.start").alias("window_start"), "word", "cnt")
+    timed = tagged.where("_on_time").select("body", window_start.alias("window_start"), F.least("ts", "ingest_ts").alias("clock"))
+    kept = _kept(timed.withWatermark("clock", f"{ALLOWED_LATENESS_HOURS + 1} hours"), stop, keep=("window_start", "clock"))
+    counts = kept.groupBy(F.window("clock", WINDOW), "window_start", "word").agg(F.count(F.lit(1)).alias("cnt"))
+    out = counts.select("window_start", "word", "cnt")
     counts_query = (
         out.writeStream.outputMode("append")
         .format("parquet")
@@ -126,21 +110,9 @@ def start_windowed_word_count(
     return counts_query, late_query
 
 
-def require_nothing_dropped(counts: StreamingQuery) -> None:
-    """Raise if the watermark made the counts query drop accepted rows.
-
-    That happens when a producer's clock runs further ahead than
-    ``clock_skew_hours``: it moves the watermark past windows that other
-    producers still fill. Looks at the progress reports that Spark keeps.
-    """
-    dropped = sum(s["numRowsDroppedByWatermark"] for p in counts.recentProgress for s in p["stateOperators"])
-    if dropped:
-        raise RuntimeError(f"{dropped} accepted (window, word) rows came after the watermark; raise clock_skew_hours and count again")
-
-
 def windowed_word_count_result(spark, result_root: str) -> DataFrame:
     """(window_start, word, cnt) for every window emitted so far."""
-    return spark.read.parquet(f"{result_root}/windows")
+    return spark.read.parquet(f"{result_root}/windows").groupBy("window_start", "word").agg(F.sum("cnt").alias("cnt"))
 
 
 def late_rows_result(spark, result_root: str) -> DataFrame:
@@ -166,14 +138,13 @@ def start_first_seen_words(
     held it; a word is reported by that micro-batch alone, also when it is
     retried, as its time is part of the checkpoint.
     """
-    log = ChangeLog(events.sparkSession, result_root)
     kept = _kept(events, stop, keep=("event_id", "ingest_ts")).withColumn("batch_time", F.current_timestamp())
     seen = kept.groupBy("word").agg(
         F.min(F.struct("ingest_ts", "event_id")).alias("f"), F.min("batch_time").alias("born"), F.max("batch_time").alias("now"))
     found = seen.where("born = now").select("word", F.col("f.event_id").alias("event_id"), F.col("f.ingest_ts").alias("ingest_ts"))
     return (
         found.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, batch_id: log.append(batch_id, batch))
+        .foreachBatch(lambda batch, batch_id: add_batch(batch, result_root, batch_id))
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or DEFAULT_TRIGGER))
         .start()
@@ -182,8 +153,4 @@ def start_first_seen_words(
 
 def first_seen_result(spark, result_root: str) -> DataFrame:
     """(word, event_id, ingest_ts) for every word reported so far."""
-    rows = ChangeLog(spark, result_root).read()
-    if rows is None:
-        return spark.createDataFrame([], "word STRING, event_id BIGINT, ingest_ts TIMESTAMP")
-    return rows.select("word", "event_id", "ingest_ts")
-
+    return latest_rows(spark, result_root, "word STRING, event_id BIGINT, ingest_ts TIMESTAMP", ["word"])

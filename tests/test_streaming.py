@@ -5,6 +5,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from tallyloom.streaming.batches import add_batch, latest_rows
 from tallyloom.streaming.kv_upsert import kv_table, rejected_lines, start_kv_upsert
 from tallyloom.streaming.sources import EVENT_SCHEMA, PROP_LINE_SCHEMA, event_stream, prop_line_stream
 from tallyloom.streaming.word_counts import (
@@ -40,13 +41,22 @@ def stop_list(spark):
     return spark.createDataFrame([("the",)], "word STRING")
 
 
+def test_a_batch_that_is_tried_again_changes_nothing(spark, tmp_path):
+    root, schema = str(tmp_path / "rows"), "word STRING, cnt BIGINT"
+    assert latest_rows(spark, root, schema, ["word"]).count() == 0
+    for batch, rows in enumerate([[("a", 1), ("b", 1)], [("a", 3)], []]):
+        for _ in range(2):
+            add_batch(spark.createDataFrame(rows, schema), root, batch)
+    assert table(latest_rows(spark, root, schema, ["word"]), "word", "cnt") == [("a", 3), ("b", 1)]
+
+
 def test_word_count_survives_a_restart(spark, tmp_path):
     landing, out, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
     land(spark, landing, [event(1, at(1), at(1), "the cat the hat"), event(2, at(1), at(2), None)])
     start_word_count(event_stream(spark, landing, max_files=1), stop_list(spark), out, ckpt).awaitTermination()
     assert table(word_count_result(spark, out), "word", "cnt") == [("cat", 1), ("hat", 1)]
     land(spark, landing, [event(3, at(2), at(3), "cat\tdog\n"), event(3, at(2), at(3), "cat\tdog\n")])
-    start_word_count(event_stream(spark, landing, max_files=1), stop_list(spark), out, ckpt, compact_every=2).awaitTermination()
+    start_word_count(event_stream(spark, landing, max_files=1), stop_list(spark), out, ckpt).awaitTermination()
     assert table(word_count_result(spark, out), "word", "cnt") == [("cat", 3), ("dog", 2), ("hat", 1)]
 
 
@@ -63,6 +73,17 @@ def test_hourly_windows_drop_and_report_late_rows(spark, tmp_path):
     assert table(late_rows_result(spark, out), "event_id") == [(3,)]
 
 
+def test_a_clock_that_runs_ahead_closes_no_window(spark, tmp_path):
+    landing, out, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    for rows in ([event(1, at(1, 10), at(1, 20), "a"), event(2, at(9, 30), at(1, 30), "ahead a")],
+                 [event(3, at(1, 40), at(2, 50), "a")], [event(4, at(9, 40), at(9, 50), "a")], [event(99, at(23), at(23), None)]):
+        land(spark, landing, rows)
+        for query in start_windowed_word_count(event_stream(spark, landing), stop_list(spark), out, ckpt):
+            query.awaitTermination()
+    got = table(windowed_word_count_result(spark, out).select(F.hour("window_start").alias("h"), "word", "cnt"), "h", "word", "cnt")
+    assert got == [(1, "a", 2), (9, "a", 2), (9, "ahead", 1)]
+
+
 def test_first_sightings_are_reported_once(spark, tmp_path):
     landing, out, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
     land(spark, landing, [event(5, at(1), at(1, 5), "x y"), event(4, at(1), at(1, 5), "y z")])
@@ -79,7 +100,7 @@ def test_kv_upsert_applies_whole_files_and_rejects_malformed_ones(spark, tmp_pat
     land(spark, landing, [(1, "/f1", 1, "a=1", at(1)), (2, "/f1", 2, "a = 2", at(1))], PROP_LINE_SCHEMA)
     land(spark, landing, [(3, "/f2", 1, "a=9", at(2)), (4, "/f2", 2, "broken", at(2)), (5, "/f3", 1, "b=7", at(2))],
          PROP_LINE_SCHEMA)
-    start_kv_upsert(prop_line_stream(spark, landing, max_files=1), out, ckpt, compact_every=1).awaitTermination()
+    start_kv_upsert(prop_line_stream(spark, landing, max_files=1), out, ckpt).awaitTermination()
     base = spark.createDataFrame([("a", "0"), ("c", "3")], "key STRING, value STRING")
     assert table(kv_table(spark, base, out), "key", "value") == [("a", "2"), ("b", "7"), ("c", "3")]
     assert table(rejected_lines(spark, out), "file_path", "line") == [("/f2", "broken")]
