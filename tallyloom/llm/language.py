@@ -92,11 +92,13 @@ def _cluster(x: np.ndarray, k: int, rounds: int = 10) -> np.ndarray:
     return centers
 
 
-def fit_language_model(labelled: DataFrame, per_language: int = 1000, clusters: int = 4) -> LanguageModel | None:
+def fit_language_model(labelled: DataFrame, per_language: int = 1000, clusters: int = 4, most_languages: int = 200, most_texts: int = 20_000) -> LanguageModel | None:
     """Learn from rows with ``doc_id``, ``text`` and ``lang``; None if there are none.
 
     Uses at most ``per_language`` documents of each language, those with the
-    smallest hash of their id. Rows with a null id, text or language are left
+    smallest hash of their id, and fewer where all languages together would pass
+    ``most_texts``. Only the ``most_languages`` most frequent languages are learnt,
+    so stray language names cannot fill the driver. Rows with a null id, text or language are left
     out; rows that repeat an id and a language count as one.
     """
     known = labelled.where("doc_id is not null and text is not null and lang is not null").select("doc_id", "lang").distinct()
@@ -104,7 +106,8 @@ def fit_language_model(labelled: DataFrame, per_language: int = 1000, clusters:
     # per_language hashes of a language lie in a stretch that holds about twice
     # as many and 100 more, so only these are ranked, however large the language.
     place = F.xxhash64("doc_id") / F.lit(2.0**64) + 0.5
-    counts = known.groupBy("lang").agg(F.count(F.lit(1)).alias("_n"))
+    counts = known.groupBy("lang").agg(F.count(F.lit(1)).alias("_n")).orderBy(F.desc("_n"), "lang").limit(most_languages)
+    per_language = min(per_language, most_texts // max(1, counts.count()))
     near = known.join(counts, "lang").where(place * F.col("_n") <= 2 * per_language + 100)
     ranked = near.withColumn(
         "_rank", F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")))
@@ -129,9 +132,9 @@ def fit_language_model(labelled: DataFrame, per_language: int = 1000, clusters:
         centers = _cluster(own, clusters)
         centroids.append(centers)
         owner += [i] * len(centers)
-        # Half the closeness of the 1% of known texts that are furthest out:
-        # short and untidy texts of a known language stay well above it.
-        floor += [0.5 * float(np.quantile((own @ centers.T).max(axis=1), 0.01))] * len(centers)
+        # Seven tenths of the closeness of the 1% of known texts that are furthest
+        # out. Texts in other languages seldom come so near, shorter known ones do.
+        floor += [0.7 * float(np.quantile((own @ centers.T).max(axis=1), 0.01))] * len(centers)
     return LanguageModel(languages, idf, np.concatenate(centroids), np.array(owner), np.array(floor))
 
 

@@ -35,6 +35,25 @@ def test_held_out_accuracy_and_odd_texts(spark):
     assert out[1004].lang_pred == "de"
 
 
+def test_texts_of_unknown_languages_are_rejected(spark):
+    schema = "doc_id long, text string, lang string"
+    everything = rows(0, 900, 3)
+    for left_out in WORDS:
+        known = spark.createDataFrame([r for r in everything if r[2] != left_out], schema)
+        found = identify_language(spark.createDataFrame(rows(0, 400, 4), schema), fit_language_model(known)).collect()
+        far = [r.rejected for r in found if r.lang == left_out]
+        near = [r.rejected for r in found if r.lang != left_out]
+        assert sum(far) > 0.5 * len(far) and sum(near) <= 0.01 * len(near)
+
+
+def test_many_stray_languages_do_not_widen_the_sample(spark):
+    stray = [(10_000 + i, "stray words", f"x{i:03}") for i in range(50)]
+    known = spark.createDataFrame(rows(0, 300, 5) + stray, "doc_id long, text string, lang string")
+    assert fit_language_model(known, most_languages=5).languages == ["de", "en", "fr", "x000", "x001"]
+    model = fit_language_model(known, most_texts=60)
+    assert len(model.languages) == 53 and len(model.centroids) == 53
+
+
 def test_no_labelled_text(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, lang string")
     assert fit_language_model(empty) is None

@@ -4,6 +4,7 @@ import os
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tallyloom.llm import archive, credentials, language, lines, mixing, nearcopies, passages, pieces, quality, search
@@ -88,7 +89,12 @@ def test_archived_pages(spark, tmp_path, monkeypatch):
 def test_pipeline_keeps_one_of_repeated_rows(spark, docs):
     kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
     assert kept.columns == docs.columns
-    assert found(kept, "doc_id", "text") == Counter([(None, GREEK), (None, None), (None, OTHER), (1, GREEK)])
+    assert found(kept, "doc_id", "text") == Counter([(None, None), (None, OTHER), (1, GREEK), (2, "short\nx")])
     for stage in (corpus_pipeline.keep_known_languages, corpus_pipeline.cut_shared_lines):
         out = stage(spark, docs, "")
         assert out.columns == docs.columns and all(v == 7 for r in out.collect() for v in r[5:])
+
+
+def test_pipeline_keeps_texts_where_no_language_is_known(spark, docs):
+    unknown = docs.withColumn("lang", F.lit(None).cast("string"))
+    assert corpus_pipeline.keep_known_languages(spark, unknown, "").count() == len(ROWS)
