@@ -26,9 +26,13 @@ def _own_names(docs: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without letters and texts far from every known language."""
+    """Drop texts without letters and texts far from every known language. If no
+    document has a language, there is nothing to tell texts apart by, and all stay."""
     named = _own_names(docs)
-    found = identify_language(named, fit_language_model(named)).where("not rejected")
+    model = fit_language_model(named)
+    if model is None:
+        return docs
+    found = identify_language(named, model).where("not rejected")
     return found.select(*named.columns).toDF(*docs.columns)
 
 
@@ -41,10 +45,19 @@ def cut_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of every near-duplicate group, and one of the rows
-    that repeat an id and a text. Rows without an id stay if their texts differ."""
-    copies = near_duplicates(docs).groupBy("doc_id").agg(F.max("kept").alias("kept")).where("not kept").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
+    """Keep the first document of every near-duplicate group, and one of equal rows.
+
+    Each text is judged on its own, also where several rows share an id or have none:
+    of these only one goes by its id, the others get numbers above all ids.
+    """
+    mark = F.xxhash64("text")
+    shared = docs.groupBy("doc_id").agg(F.min(mark).alias("first"), F.max(mark).alias("last")).where("first <> last").select(F.col("doc_id").alias("of"), "first")
+    further = F.col("doc_id").isNull() | (F.col("first") != mark)
+    number = F.lit(1 << 62) + F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 62))
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "doc_id", "text").join(shared, F.col("doc_id") == F.col("of"), "left")
+    rows = rows.select("row", F.when(further, number).otherwise(F.col("doc_id")).alias("doc_id"), "text")
+    copies = near_duplicates(rows.select("doc_id", "text")).where("not kept").select("doc_id")
+    return rows.join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id"]).select("row.*")
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
