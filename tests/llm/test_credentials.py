@@ -39,12 +39,28 @@ def test_tokens_of_few_owners_are_added(spark):
     assert out == {i: "" for i in range(6)} | {10: "owned:2:29", 11: "owned:0:27"}
 
 
-def test_tokens_of_many_documents_are_examples(spark):
+def test_tokens_of_two_owners_in_many_documents_are_examples(spark):
     forked, own = "Zx9" + "QwErTy12" * 3, "Ab3" + "kLmNoP45" * 3
-    rows = [(i, forked, "s1") for i in range(4)] + [(10, f"{own} {own} {own} {own}", "s1")]
+    rows = [(i, forked, f"s{i % 2}") for i in range(4)] + [(10, f"{own} {own} {own} {own}", "s1")]
     found = find_credentials(spark.createDataFrame(rows, "doc_id long, text string, source string"), most_documents=3)
     assert {r.doc_id: r.n_live for r in found.collect()} == {0: 0, 1: 0, 2: 0, 3: 0, 10: 4}
 
 
+def test_a_token_of_one_owner_is_found_in_any_number_of_documents(spark):
+    own = "Ab3" + "kLmNoP45" * 3
+    docs = spark.range(1000).selectExpr("id as doc_id", f"concat('page ', id, ' {own}') as text", "'s1' as source")
+    assert find_credentials(docs).where("n_live = 1 and spans like 'owned:%'").count() == 1000
+
+
+def test_a_text_with_very_many_matches(spark):
+    rng = random.Random(3)
+    words = [rng.choice(["%016x" % rng.getrandbits(63), "token=" + "%013d" % i, "Ab3kLmNoP45kLmNoP45%06d" % i, "é"]) for i in range(100_000)]
+    text = " ".join(words)
+    found, = find_credentials(spark.createDataFrame([(1, text, "a")], "doc_id long, text string, source string")).collect()
+    expected = base_spans(text)
+    assert found.base_sha256 == hashlib.sha256(",".join(expected).encode()).hexdigest()
+    assert found.n_live == sum(w != "é" for w in words) and found.spans.count("owned") == sum(w[0] == "A" for w in words)
+
+
 def test_no_documents(spark):
     assert find_credentials(spark.createDataFrame([], "doc_id long, text string, source string")).count() == 0
