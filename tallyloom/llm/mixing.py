@@ -74,7 +74,8 @@ def _numbered(sized: DataFrame) -> DataFrame:
     Documents are numbered in slices, so a large source is not one task."""
     slices = F.pmod(F.xxhash64("doc_id", "mark"), F.greatest(F.ceil(F.col("n_docs") / DOCS_PER_SLICE), F.lit(1)))
     count = sized.groupBy("source_no").agg(F.count(F.lit(1)).alias("n_docs"))
-    sliced = sized.join(count, "source_no").withColumn("slice", slices)
+    # Dealt out by slice, since rows that already lie together by source would stay so.
+    sliced = sized.join(count, "source_no").withColumn("slice", slices).repartition("source_no", "slice")
     before = Window.partitionBy("source_no").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     starts = sliced.groupBy("source_no", "slice").agg(F.sum("size").alias("words")).select(
         "source_no", "slice", F.coalesce(F.sum("words").over(before), F.lit(0)).alias("start"))

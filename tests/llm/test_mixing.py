@@ -54,6 +54,15 @@ def test_targets_and_taken_words(spark, monkeypatch):
     assert dict(again) == {i: r.taken for i, r in out.items()}
 
 
+def test_a_large_source_is_numbered_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "DOCS_PER_SLICE", 50)
+    sized = spark.range(4000).selectExpr("id as doc_id", "id as mark", "3L as size", "if(id < 0, 2, 1) as source_no")
+    numbered = mixing._numbered(sized)
+    plan = numbered._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"RepartitionByExpression \[source_no#\d+, slice#\d+L?\]", plan)
+    assert sorted(r.offset for r in numbered.collect()) == list(range(0, 12000, 3))
+
+
 def test_mixed_texts_hold_the_taken_words(spark):
     rows = [(i, " ".join(f"{i}.{k}" for k in range(n)), s, 1) for i, (n, s) in enumerate([(700, "a"), (3000, "b"), (10, "a"), (900, "c"), (0, "c")])]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string, n_chars int")
