@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField, StructType
@@ -18,6 +19,12 @@ def _parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         yield batch.slice(first, rows)
 
 
+def arrays_of(lists: pa.ListArray) -> list[np.ndarray | None]:
+    """The numbers of each list, not copied; null for a null list."""
+    values, ends = lists.values.to_numpy(zero_copy_only=False), lists.offsets.to_numpy()
+    return [values[a:b] if fine else None for a, b, fine in zip(ends[:-1], ends[1:], lists.is_valid().to_pylist(), strict=True)]
+
+
 def add_columns(
     df: DataFrame, text: str, fields: list[StructField], compute: Callable[[pa.Array], list[pa.Array]]
 ) -> DataFrame:

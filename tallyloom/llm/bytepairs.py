@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField
 from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 
-from tallyloom.llm.arrow import add_columns
+from tallyloom.llm.arrow import add_columns, arrays_of
 
 # The pattern that goes with the rank file: contractions, letters, digits, other signs, white space.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -140,11 +140,6 @@ def _bytes_of_ids(saved: str) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(b"".join(table), np.uint8), np.cumsum([0] + [len(t) for t in table])
 
 
-def _per_row(lists: pa.ListArray) -> list[np.ndarray | None]:
-    values, ends = lists.values.to_numpy(zero_copy_only=False), lists.offsets.to_numpy()
-    return [values[a:b] if fine else None for a, b, fine in zip(ends[:-1], ends[1:], lists.is_valid().to_pylist(), strict=True)]
-
-
 def decode_bytes(encoded: DataFrame, rank_file: str | None = None, ids: str = "token_ids") -> DataFrame:
     """``encoded`` with ``decoded``, the bytes of its token ids.
 
@@ -159,6 +154,6 @@ def decode_bytes(encoded: DataFrame, rank_file: str | None = None, ids: str = "t
         return surface[np.arange(length.sum()) + np.repeat(begins[ids] - (ends - length), length)].tobytes()
 
     def decode(batch: pa.Array) -> list[pa.Array]:
-        return [pa.array([None if v is None else decode_one(v) for v in _per_row(batch)], pa.binary())]
+        return [pa.array([None if v is None else decode_one(v) for v in arrays_of(batch)], pa.binary())]
 
     return add_columns(encoded, ids, [StructField("decoded", BinaryType())], decode)

@@ -1,11 +1,11 @@
 """Lines that a document shares with earlier ones, found by pairwise alignment.
 
-Documents are compared as lists of line hashes. A line found in several
-documents pairs each of them with the first one that has it, never with one
-another, so a line in a third of all documents adds one pair per document.
-So does every shortest run of lines with enough words for a block: its lines
-may each have occurred earlier, in documents that do not hold the run. Single
-lines still count, as an earlier text may have others between those of a block.
+Documents are compared as lists of line hashes. Lines with enough words for a block
+are rare, and so are the shortest runs of lines that have as many together. Each of
+them pairs the documents that hold it with the first one of them, never with one
+another, so a line in a third of all documents adds one pair per document. Shorter
+lines pair nothing, however common. Of the first document only the lines that the
+later one holds are aligned.
 Each pair is aligned by patience diff: lines that occur once in both texts and
 keep their order are anchors, and the stretches between them are aligned in
 the same way; a stretch with repeated lines only is anchored on their first,
@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField
 
-from tallyloom.llm.arrow import add_columns
+from tallyloom.llm.arrow import add_columns, arrays_of
 from tallyloom.llm.wordhash import slices, stretch_hashes
 from tallyloom.session import checkpointed
 
@@ -155,11 +155,20 @@ def _line_hashes(least_words: int):
     return compute
 
 
+def _lines_in(other: np.ndarray, lines: list[int]) -> list[int]:
+    """The lines of ``other`` that are in ``lines``, and one line wherever others were left out."""
+    held = np.isin(other, lines)
+    held[1:] |= held[:-1] & ~held[1:]
+    return other[held].tolist()
+
+
 def _align(least_words: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, removed = [], []
-            for doc, mark, lines, words, numbers, other in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            *own, others = batch.columns
+            for doc, mark, lines, words, numbers, other in zip(*(c.to_pylist() for c in own), arrays_of(others), strict=True):
+                other = _lines_in(other, lines)
                 if found := common_blocks(lines, words, other, least_words):
                     ids.append((doc, mark))
                     removed.append([numbers[i] for i in found])
@@ -187,7 +196,8 @@ def remove_shared_lines(documents: DataFrame, text: str = "text", least_words: i
     mark = F.xxhash64(text)  # tells apart the texts of rows with the same id
     named = documents.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), mark.alias("mark"), F.col(text).alias("_text"))
     prints = checkpointed(add_columns(named, "_text", fields, _line_hashes(least_words)).drop("_text"))
-    each = prints.select("doc_id", F.explode(F.array_union("lines", "runs")).alias("line"))
+    long_lines = F.filter("lines", lambda _, i: F.col("line_words")[i] >= least_words)
+    each = prints.select("doc_id", F.explode(F.array_union(long_lines, "runs")).alias("line"))
     shared = each.groupBy("line").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
     pairs = each.join(shared, "line").where("doc_id <> first").select("doc_id", "first").distinct()
     earlier = prints.select(F.col("doc_id").alias("first"), F.col("lines").alias("other"))

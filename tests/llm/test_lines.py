@@ -64,3 +64,29 @@ def test_block_of_lines_that_first_occurred_apart(spark):
     docs = spark.createDataFrame([(i, "\n".join(t)) for i, t in texts.items()], "doc_id long, text string")
     out = {r.doc_id: r.text for r in remove_shared_lines(docs).collect()}
     assert out == {**{i: "\n".join(t) for i, t in texts.items()}, 5: "own\nend", 6: ""}
+
+
+def test_every_run_that_an_earlier_text_holds_is_cut(spark):
+    rng = random.Random(12)
+    pool = [" ".join(f"w{i}" for _ in range(rng.choice([1, 3, 4, 6, 11]))) for i in range(40)]
+    texts = {i: [rng.choice(pool) for _ in range(rng.randint(1, 9))] for i in range(120)}
+    for i in range(20, 120, 3):  # copies of a part of an earlier text
+        part = texts[rng.randrange(i)]
+        texts[i][1:1] = part[rng.randrange(len(part)) :]
+    docs = spark.createDataFrame([(i, "\n".join(t)) for i, t in texts.items()], "doc_id long, text string")
+    out = {r.doc_id: set(r.removed_lines) for r in remove_shared_lines(docs).collect()}
+    seen, lines = set(), set()
+    for i, t in texts.items():
+        runs = [(a, b) for a in range(len(t)) for b in range(a + 1, len(t) + 1) if len(" ".join(t[a:b]).split()) >= 10]
+        held = {k for a, b in runs if tuple(t[a:b]) in seen for k in range(a, b)}
+        assert held <= out[i] and all(t[k] in lines for k in out[i]), i
+        assert held or not out[i]
+        seen |= {tuple(t[a:b]) for a, b in runs}
+        lines |= set(t)
+
+
+def test_common_lines_of_a_very_long_first_text(spark):
+    long_line = " ".join(["all rights reserved"] * 5)
+    first = "\n".join([*(f"line {i} of the long text" for i in range(20_000)), "footer", long_line])
+    docs = spark.createDataFrame([(0, first)] + [(i, f"own {i}\nfooter\n{long_line}") for i in range(1, 1001)], "doc_id long, text string")
+    assert remove_shared_lines(docs).where("text like 'own%' and not text like '%rights%'").count() == 1000
