@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyloom.functions.text import utc_day
+from tallyloom.functions.text import decode_utf8, utc_day
 from tallyloom.operators.dedup import distinct_rows
-from tallyloom.operators.keyvalue import latest_per_key, well_formed_pairs
+from tallyloom.operators.keyvalue import latest_per_key
 from tallyloom.operators.ordered import total_before, with_previous
-from tallyloom.plans.keyvalue import host_col
-from tallyloom.session import checkpointed
-from tallyloom.sources.tables import prop_lines, stream_events
+from tallyloom.operators.tokens import remove_stopwords, tokenize
+from tallyloom.plans.hosts import host_settings
+from tallyloom.session import checkpointed, spread
+from tallyloom.sources.tables import DEFAULT_STOP_LIST, stop_words, stream_events
 
 HOUR = 3_600_000_000  # microseconds
 MINUTE = HOUR // 60
@@ -21,7 +22,7 @@ def setting_changes(spark: SparkSession, folder: str, key: str) -> DataFrame:
     """(file_path, host, changed_at, old_value, new_value) for every property
     file that gives its host another value of ``key`` than the host's previous
     file with it, or its first one (old_value null)."""
-    lines = well_formed_pairs(prop_lines(spark, folder)).withColumn("host", host_col()).where((F.col("host") != "") & (F.col("key") == key))
+    lines = host_settings(spark, folder).where(F.col("key") == key)
     files = latest_per_key(lines, ["line_no", "line_id"], by=("host", "file_path", "file_ts")).withColumnsRenamed(
         {"file_ts": "changed_at", "value": "new_value"})
     known = with_previous(files, ["host"], ["changed_at", "file_path"], "new_value", utc_day("changed_at"), out="old_value")
@@ -49,3 +50,55 @@ def release_traffic_change(spark: SparkSession, folder: str, key: str = "app.rel
     counts = totals.groupBy("file_path").agg(
         F.sum(F.col("before") * F.col("total")).alias("events_before"), F.sum(F.col("after") * F.col("total")).alias("events_after"))
     return changes.join(counts, "file_path")
+
+
+def release_new_words(
+    spark: SparkSession, folder: str, key: str = "app.release", hours: int = 24, list_path: str | None = DEFAULT_STOP_LIST
+) -> DataFrame:
+    """Non-stop words that a host's events hold for the first time in the
+    ``hours`` after a change of its release, and in how many distinct events of
+    that time. A host's first release changes nothing.
+
+    One pass finds when each host first sent each word. Only these first times
+    meet the changes, and only words found new meet the events again. Both joins
+    go by host and quarter of a day, so that a busy host is spread over tasks.
+    """
+    quarter = 6 * HOUR
+    changes = checkpointed(setting_changes(spark, folder, key).where("old_value is not null").select(
+        "host", "file_path", F.unix_micros("changed_at").alias("since"), (F.unix_micros("changed_at") + hours * HOUR).alias("until")))
+
+    def part(at: str) -> Column:
+        return F.floor(F.col(at) / quarter)
+
+    near = F.explode(F.sequence(part("since"), F.floor((F.col("until") - 1) / quarter))).alias("part")
+    sent = stream_events(spark, folder).select(F.col("source").alias("host"), F.unix_micros("ts").alias("at"), "event_id", "body")
+    sent = sent.withColumn("part", part("at"))
+    stop = stop_words(spark, folder, list_path)
+
+    def words(events: DataFrame, *cols: str) -> DataFrame:
+        return remove_stopwords(tokenize(spread(events).select(*cols, decode_utf8("body").alias("text")), keep=cols), stop)
+
+    first = words(sent.join(changes.select("host").distinct(), "host", "left_semi"), "host", "at").groupBy("host", "word").agg(F.min("at").alias("first"))
+    periods = changes.select("*", near)
+    fresh = first.withColumn("part", part("first")).join(periods, ["host", "part"]).where("first >= since and first < until")
+    after = words(sent.join(periods.select("host", "part").distinct(), ["host", "part"], "left_semi"), "host", "part", "at", "event_id").distinct()
+    found = after.join(fresh.select("host", "word", "file_path", "since", "until", near), ["host", "word", "part"]).where("at < until")
+    return found.groupBy("file_path", "word", "host").agg(F.count(F.lit(1)).alias("events"))
+
+
+def release_rollout_daily(spark: SparkSession, folder: str, key: str = "app.release") -> DataFrame:
+    """Number of hosts on every value of ``key`` at the end of each UTC day on
+    which some host's file sets it.
+
+    A host counts for its value from the day it set it until the day of its next
+    one. These stays are added up per value and pair of days before they are
+    spread over the days between.
+    """
+    lines = host_settings(spark, folder).where(F.col("key") == key).withColumn("day", utc_day("file_ts"))
+    latest = checkpointed(latest_per_key(lines, ["file_ts", "file_path", "line_no", "line_id"], by=("host", "day")))
+    days = latest.select("day").distinct()
+    following = F.lead("day").over(Window.partitionBy("host").orderBy("day"))
+    stays = latest.withColumn("until", following).groupBy("value", "day", "until").agg(F.count(F.lit(1)).alias("hosts"))
+    last = F.coalesce(F.date_sub("until", 1), F.lit(days.agg(F.max("day")).first()[0]).cast("date"))
+    held = stays.select("value", "hosts", F.explode(F.sequence("day", last)).alias("day")).groupBy("day", "value").agg(F.sum("hosts").alias("hosts"))
+    return held.join(days, "day", "left_semi").select("day", "value", "hosts")

@@ -140,6 +140,24 @@ def test_events_around_releases(spark, hosts):
         ("h1", "-", "1", 1, 2), ("h1", "1", "2", 2, 1), ("h2", "-", "2", 0, 0)]
 
 
+def test_hosts_per_release(spark, hosts):
+    got = releases.release_rollout_daily(spark, hosts)
+    assert sorted((r.day.day, r.value, r.hosts) for r in got.collect()) == [(2, "1", 1), (2, "2", 1), (3, "2", 2), (4, "2", 2)]
+
+
+def test_words_new_after_a_release(spark, hosts, tmp_path):
+    """A word counts from its first event on the host; the first release is no change."""
+    spark.read.parquet(f"{hosts}/prop_lines.parquet").write.parquet(f"{tmp_path}/prop_lines.parquet")
+    sent = [(1, "h1", at(2), "old the"), (2, "h1", at(3), "old new new the"), (2, "h1", at(3), "old new new the"), (3, "h1", at(3, 23, 59), "new last"),
+            (4, "h1", at(4), "late new"), (5, "h2", at(3), "new"), (6, None, at(3), "none"), (7, "h1", at(3), None)]
+    spark.createDataFrame(sent, "event_id BIGINT, source STRING, ts TIMESTAMP, body STRING").selectExpr(
+        "event_id", "source", "ts", "cast(body as binary) as body").write.parquet(f"{tmp_path}/stream_events.parquet")
+    spark.createDataFrame([("/s", "basic", 1, "the")], "list_path STRING, list_id STRING, line_no INT, entry STRING").write.parquet(f"{tmp_path}/stop_lists.parquet")
+    got = releases.release_new_words(spark, str(tmp_path), list_path="/s")
+    assert rows(got, "file_path", "word", "host", "events") == [
+        ("/landing/config/h1/2/a", "last", "h1", 1), ("/landing/config/h1/2/a", "new", "h1", 2)]
+
+
 def test_hosts_compared(spark, hosts):
     same = [("app.release", "2", "2", "same"), ("x", "1", "1", "same"), ("y", "1", None, "only_a")]
     assert rows(keyvalue.kv_host_config_diff(spark, hosts), "key", "value_a", "value_b", "status") == same

@@ -83,6 +83,8 @@ PAIRS = [
     (keyvalue.kv_host_config_diff, keyvalue_sql.BUSIEST_HOSTS_COMPARED_SQL),
     (keyvalue.kv_config_drift, keyvalue_sql.UNCOMMON_SETTINGS_SQL),
     (releases.release_traffic_change, releases_sql.EVENTS_AROUND_RELEASES_SQL),
+    (releases.release_new_words, releases_sql.WORDS_NEW_AFTER_RELEASES_SQL),
+    (releases.release_rollout_daily, releases_sql.HOSTS_PER_RELEASE_AND_DAY_SQL),
     (stores.word_count_incremental, stores_sql.STORE_WITH_NEW_ARRIVALS_SQL),
     (stores.kv_store_history, stores_sql.VALUES_OF_EVERY_VERSION_SQL),
     (hosts.setting_at_event, hosts_sql.RELEASE_IN_FORCE_SQL),
