@@ -11,12 +11,13 @@ into blocks by hash, and each document is held against every block:
    block once per batch, not once per document.
 2. A block finds the first document of each run and answers which later
    documents repeat it, and from where.
-3. Each document is parsed greedily: a factor goes on while the next run comes
-   from the same reference. At its end the runs that cross the boundary are
-   looked up too, and start the next factor if they are copies themselves.
+3. Each document is parsed greedily into the longest factors: from the first
+   run that a reference has, a factor takes every next run that this reference
+   has too. Runs that cross the end of a factor are then checked, and the first
+   that is a copy itself starts the next factor.
 
-Factors are therefore at least ``window`` words long, and their union is
-exactly what repeats. Rows carry packed arrays, so no row is made per run.
+Factors are therefore at least ``window`` words long, and the words that they
+cover are the repeated ones. Rows carry packed arrays, so no row is made per run.
 """
 
 from __future__ import annotations
@@ -75,6 +76,36 @@ def _unpack(docs: bytes, counts: bytes, keys: bytes) -> tuple[np.ndarray, np.nda
     return np.repeat(np.frombuffer(docs, dtype=np.int64), np.frombuffer(counts, dtype=np.int32)), _unsqueeze(keys)
 
 
+SPREAD = 0x9E3779B1  # 2**32 divided by the golden ratio
+_LOW = (1 << 32) - 1
+
+
+def _group(docs: np.ndarray, blocks: int) -> np.ndarray:
+    """The group of texts that each id belongs to; ids with a common stride are spread as well."""
+    folded = (docs ^ (docs >> 31)) & 0x7FFFFFFF
+    return (folded * SPREAD & _LOW) * blocks >> 32
+
+
+def _group_column(doc_id: str, blocks: int) -> F.Column:
+    """The same as ``_group``, in Spark."""
+    folded = F.col(doc_id).bitwiseXOR(F.shiftright(doc_id, 31)).bitwiseAND(F.lit(0x7FFFFFFF))
+    return F.shiftright((folded * F.lit(SPREAD)).bitwiseAND(F.lit(_LOW)) * F.lit(blocks), 32).cast("int")
+
+
+def _factors(at: np.ndarray, source: np.ndarray, text: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(first word, end, reference) of the longest factors, from left to right.
+
+    ``at`` holds the words where copied runs start, with the ``source`` and the
+    ``text`` of each. A factor ends before the first run that its reference
+    lacks; the next copied run, which may cross that end, opens another.
+    """
+    goes_on = np.zeros(len(at), dtype=bool)
+    goes_on[1:] = (at[1:] == at[:-1] + 1) & (source[1:] == source[:-1]) & (text[1:] == text[:-1])
+    opens = np.flatnonzero(~goes_on)
+    closes = np.append(opens[1:], len(at))[: len(opens)] - 1
+    return at[opens], at[closes] + window, source[opens]
+
+
 def _settle(keys: list[np.ndarray], docs: list[np.ndarray], blocks: int) -> Iterator[pa.RecordBatch]:
     """Pack the runs of some documents: each run's first document among them
     goes to the run's index block, the other documents get their answer."""
@@ -86,7 +117,7 @@ def _settle(keys: list[np.ndarray], docs: list[np.ndarray], blocks: int) -> Iter
     block = ((h >> np.uint64(32)) * np.uint64(blocks) >> np.uint64(32)).astype(np.int64)
     yield _batch(_packed(block[own], d[own], h[own] & _KEY, None))
     if not own.all():  # filled sources mark these rows as answers
-        yield _batch(_packed(d[~own] % blocks, d[~own], h[~own] & _KEY, first[~own]))
+        yield _batch(_packed(_group(d[~own], blocks), d[~own], h[~own] & _KEY, first[~own]))
 
 
 def _first_of_each(keys: np.ndarray, docs: np.ndarray) -> np.ndarray:
@@ -162,7 +193,7 @@ def remove_repeated_passages(documents: DataFrame, text: str = "text", window: i
             first = _first_of_each(k, d)
             late = first < d
             if late.any():
-                out += _packed(d[late] % blocks, d[late], k[late], first[late])
+                out += _packed(_group(d[late], blocks), d[late], k[late], first[late])
         return pa.Table.from_batches([_batch(out)])
 
     def parse(texts: pa.Table, found: pa.Table) -> pa.Table:
@@ -184,20 +215,16 @@ def remove_repeated_passages(documents: DataFrame, text: str = "text", window: i
             place = np.searchsorted(mark, wanted)
             hit = (place < len(mark)) & (mark[np.minimum(place, max(len(mark) - 1, 0))] == wanted) if len(mark) else np.zeros(len(at), dtype=bool)
             at, come = at[hit], source[place[hit]]
-            cover = np.zeros(len(owner) + 1, dtype=np.int64)
-            cover[at] += 1
-            cover[at + window] -= 1
+            begin, end, reference = _factors(at, come, owner[at], window)
+            # Factors overlap where a copied run crosses the end of one.
+            cover = np.bincount(begin, minlength=len(owner) + 1) - np.bincount(end, minlength=len(owner) + 1)
             removed = np.cumsum(cover[:-1]) > 0
             n_words.append(np.diff(words.word_from))
             n_removed.append(np.bincount(owner[removed], minlength=len(words)))
-            begins = np.concatenate([[True], (at[1:] != at[:-1] + 1) | (come[1:] != come[:-1]) | (owner[at[1:]] != owner[at[:-1]])]) if len(at) else hit[:0]
-            start = np.flatnonzero(begins)
-            last = np.concatenate([start[1:], [len(at)]])[: len(start)] - 1
-            first_word = words.word_from[owner[at[start]]]
             spans = pa.StructArray.from_arrays(
-                [pa.array(at[start] - first_word, pa.int64()), pa.array(at[last] - at[start] + window, pa.int64()), pa.array(come[start], pa.int64())],
+                [pa.array(begin - words.word_from[owner[begin]], pa.int64()), pa.array(end - begin, pa.int64()), pa.array(reference, pa.int64())],
                 names=["start", "length", "source"])
-            factors.append(pa.ListArray.from_arrays(np.searchsorted(owner[at[start]], np.arange(len(words) + 1)).astype(np.int32), spans))
+            factors.append(pa.ListArray.from_arrays(np.searchsorted(owner[begin], np.arange(len(words) + 1)).astype(np.int32), spans))
             kept.append(_kept_texts(words, removed))
         return pa.table({
             "doc_id": ids, "n_words": pa.array(np.concatenate(n_words), pa.int64()), "n_removed": pa.array(np.concatenate(n_removed), pa.int64()),
@@ -212,7 +239,7 @@ def remove_repeated_passages(documents: DataFrame, text: str = "text", window: i
     unnamed = given.where("doc_id is null").select(F.lit(0).cast("long").alias("doc_id"), "text").mapInArrow(parse_alone, _RESULT)
     given = given.where("doc_id is not null")
     answers = given.mapInArrow(index, _PACKED).groupBy("at").applyInArrow(answer, _PACKED)
-    placed = given.withColumn("at", F.pmod("doc_id", F.lit(blocks)).cast("int"))
+    placed = given.withColumn("at", _group_column("doc_id", blocks))
     return placed.groupBy("at").cogroup(answers.groupBy("at")).applyInArrow(
         parse, _RESULT).union(unnamed.withColumn("doc_id", F.lit(None).cast("long")))
 
