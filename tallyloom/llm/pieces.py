@@ -1,13 +1,21 @@
 """SentencePiece encoding as a shortest path, and the way back.
 
-A byte-pair model is compiled into a transducer over characters. Its states
-are pieces, an arc reads the characters of the next piece, and a character
-that is no piece is written as its UTF-8 bytes. In the tropical semiring an arc
-weighs 0 if merging the text of both pieces by the model's scores would leave
-just these two, and infinity otherwise. Of all ways to cut a text exactly one
-has a finite weight, and that is the model's own encoding: no merge in it ever
-crosses the border of two neighbours. The shortest path to each character
-therefore is the only one, which the search through the composition relies on.
+A byte-pair model is compiled into one weighted transducer, held as lists of
+arcs by state:
+
+- The normaliser writes a space as the model's own mark and puts one in front of
+  a text. Composed with the pieces, this is a second arc wherever they read the mark.
+- The pieces share their beginnings: a state stands for the characters read so
+  far, and a state where a piece ends writes its id.
+- A character that is no piece is written as its UTF-8 bytes.
+
+After a piece the next one starts. In the tropical semiring, where weights along
+a path add up and the smallest sum wins, this step weighs 0 if merging the text of
+both pieces by the model's scores would leave just these two, and infinity
+otherwise. Composing the transducer with a text gives a graph over its positions,
+whose shortest path is the model's own encoding: no merge in it ever crosses the
+border of two neighbours. One path of finite weight leads to each position, so
+the search keeps a single piece for each.
 
 No piece spans two words, so a word is encoded once and then looked up.
 """
@@ -27,7 +35,8 @@ from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StringType, S
 from tallyloom.llm.arrow import add_columns
 
 SPACE = "▁"  # stands for a space in pieces
-KNOWN_WORDS = 200_000  # encoded words that a worker remembers before it starts afresh
+KNOWN_PAIRS = 1_000_000  # weights that a worker remembers before it starts afresh
+KNOWN_BYTES = 64 << 20  # the same for encoded words, with about 150 bytes of overhead each
 
 
 class PieceTransducer:
@@ -56,19 +65,33 @@ class PieceTransducer:
                 self.bytes[value], self.surface[i] = i, bytes([value])
             elif p.type == kinds.NORMAL:
                 self.surface[i] = p.piece.replace(SPACE, " ").encode()
-        # How long the pieces that begin with the same two characters get.
-        self.reach: dict[str, int] = {}
-        for p in self.ids:
-            self.reach[p[:2]] = max(len(p), self.reach.get(p[:2], 1))
+        self._compile()
         if any(SPACE in p.lstrip(SPACE) for p in self.ids):
             raise ValueError("a piece of the model spans two words")
         # Control characters that no longer piece holds end a word as well.
         inside = {c for p in self.ids if len(p) > 1 for c in p}
         breaks = "".join(re.escape(c) for c in "\n\t\r\x0b\x0c" if c not in inside)
-        self.word = f"{SPACE}*[^{SPACE}{breaks}]+|{SPACE}+" + (f"|[{breaks}]" if breaks else "")
+        self.word = f"[ {SPACE}]*[^ {SPACE}{breaks}]+|[ {SPACE}]+" + (f"|[{breaks}]" if breaks else "")
         self._fits: dict[tuple[str, str], bool] = {}
         self._grown: dict[str, list[tuple[float, str, str]] | None] = {}
 
+    def _compile(self) -> None:
+        """``arcs``: for each state, the next one by character; ``writes``: the
+        piece that ends in a state, if any."""
+        self.arcs: list[dict[str, int]] = [{}]
+        self.writes: list[str | None] = [None]
+        for piece in self.ids:
+            state = 0
+            for c in piece:
+                if c not in self.arcs[state]:
+                    self.arcs[state][c] = len(self.arcs)
+                    if c == SPACE:
+                        self.arcs[state][" "] = len(self.arcs)
+                    self.arcs.append({})
+                    self.writes.append(None)
+                state = self.arcs[state][c]
+            self.writes[state] = piece
+
     def _growth(self, piece: str) -> list[tuple[float, str, str]] | None:
         """The merges that build a piece from its characters, best score first
         and leftmost among equals: (score, first part, last part) after each.
@@ -87,7 +110,7 @@ class PieceTransducer:
     def _weight_is_finite(self, left: str, right: str) -> bool:
         """Whether merging both texts side by side never joins them. The start
         of a word, an empty text, fits every piece that a text can have."""
-        if len(self._fits) > KNOWN_WORDS:
+        if len(self._fits) > KNOWN_PAIRS:
             self._fits.clear()
         known = self._fits[left, right] = self._stay_apart(left, right)
         return known
@@ -113,32 +136,33 @@ class PieceTransducer:
                 begin, j = b[j][1], j + 1
 
     def encode_word(self, word: str) -> list[int]:
-        """The path of finite weight through the transducer composed with ``word``.
-
-        Tries long pieces first. Only one path of finite weight leads to each
-        position, so one from which there is no way on is never tried again.
-        """
-        ids, fits, reach, size = self.ids, self._fits, self.reach, len(word)
-        dead, pieces, before, begin = set(), [], "", 0
-        end = min(size, reach.get(word[:2], 1))
-        while begin < size:
-            while end > begin:
-                piece = word[begin:end]
-                if (piece in ids or end == begin + 1) and end not in dead:
+        """The shortest path through the transducer composed with ``word``."""
+        arcs, writes, fits, size = self.arcs, self.writes, self._fits, len(word)
+        # The piece that ends the path to each position, and where it begins.
+        last: list[str | None] = [""] + [None] * size
+        begin = [0] * (size + 1)
+        for i in range(size):
+            before, state, j = last[i], 0, i
+            if before is None:
+                continue
+            while j < size:
+                state = arcs[state].get(word[j])
+                j += 1
+                piece = writes[state] if state else None
+                if piece is None and j == i + 1:
+                    piece = word[i].replace(" ", SPACE)  # to be written as bytes
+                if piece is not None and last[j] is None:
                     fit = fits.get((before, piece))
                     if fit or fit is None and self._weight_is_finite(before, piece):
-                        break
-                end -= 1
-            if end > begin:
-                pieces.append(piece)
-                before, begin = piece, end
-                end = min(size, begin + reach.get(word[begin : begin + 2], 1))
-            else:
-                dead.add(begin)
-                end = begin - 1
-                begin -= len(pieces.pop())
-                before = pieces[-1] if pieces else ""
-        return [i for p in pieces for i in ([ids[p]] if p in ids else [self.bytes[b] for b in p.encode()])]
+                        last[j], begin[j] = piece, i
+                if not state:
+                    break
+        path, j = [], size
+        while j:
+            path.append(last[j])
+            j = begin[j]
+        ids = self.ids
+        return [i for p in reversed(path) for i in ([ids[p]] if p in ids else [self.bytes[b] for b in p.encode()])]
 
 
 class _Coder:
@@ -148,6 +172,7 @@ class _Coder:
         self.transducer = transducer
         self.words = re.compile(transducer.word)
         self.known: dict[str, bytes] = {}
+        self.held = 0
         self.length = np.array([len(s) for s in transducer.surface])
         self.begin = np.cumsum(self.length) - self.length
         self.surface = np.frombuffer(b"".join(transducer.surface), dtype=np.uint8)
@@ -156,12 +181,14 @@ class _Coder:
         """Piece ids, 4 bytes each."""
         if not text:
             return b""
-        words = self.words.findall(SPACE + text.replace(" ", SPACE))
+        words = self.words.findall(" " + text)
         for word in [w for w in set(words) if w not in self.known]:
             self.known[word] = array("i", self.transducer.encode_word(word)).tobytes()
+            self.held += 150 + len(word) + len(self.known[word])
         out = b"".join(map(self.known.__getitem__, words))
-        if len(self.known) > KNOWN_WORDS:
+        if self.held > KNOWN_BYTES:
             self.known.clear()
+            self.held = 0
         return out
 
     def decode(self, ids: np.ndarray) -> bytes:
