@@ -14,8 +14,7 @@ a path add up and the smallest sum wins, this step weighs 0 if merging the text
 both pieces by the model's scores would leave just these two, and infinity
 otherwise. Composing the transducer with a text gives a graph over its positions,
 whose shortest path is the model's own encoding: no merge in it ever crosses the
-border of two neighbours. One path of finite weight leads to each position, so
-the search keeps a single piece for each.
+border of two neighbours.
 
 No piece spans two words, so a word is encoded once and then looked up.
 """
@@ -135,34 +134,50 @@ class PieceTransducer:
             else:
                 begin, j = b[j][1], j + 1
 
+    def _steps(self, word: str, at: int) -> list[str]:
+        """The pieces that the transducer can read from a position on, shortest first."""
+        arcs, writes, state, found = self.arcs, self.writes, 0, []
+        for c in word[at:] if at else word:
+            state = arcs[state].get(c)
+            if state is None:
+                break
+            if writes[state] is not None:
+                found.append(writes[state])
+        if not found or len(found[0]) > 1:
+            found.insert(0, word[at].replace(" ", SPACE))  # to be written as bytes
+        return found
+
     def encode_word(self, word: str) -> list[int]:
-        """The shortest path through the transducer composed with ``word``."""
-        arcs, writes, fits, size = self.arcs, self.writes, self._fits, len(word)
-        # The piece that ends the path to each position, and where it begins.
-        last: list[str | None] = [""] + [None] * size
-        begin = [0] * (size + 1)
-        for i in range(size):
-            before, state, j = last[i], 0, i
-            if before is None:
-                continue
-            while j < size:
-                state = arcs[state].get(word[j])
-                j += 1
-                piece = writes[state] if state else None
-                if piece is None and j == i + 1:
-                    piece = word[i].replace(" ", SPACE)  # to be written as bytes
-                if piece is not None and last[j] is None:
+        """The shortest path through the transducer composed with ``word``.
+
+        A path of weight 0 can't be beaten, so the search goes ahead with the longest
+        piece and returns to a shorter one where only infinite weights follow. As one
+        path of finite weight leads to each position, none is entered twice.
+        """
+        fits, size = self._fits, len(word)
+        path: list[tuple[int, str, list[str]]] = []
+        dead: set[int] = set()
+        at, before, steps = 0, "", self._steps(word, 0)
+        while True:
+            while steps:
+                piece = steps.pop()
+                end = at + len(piece)
+                if end not in dead:
                     fit = fits.get((before, piece))
                     if fit or fit is None and self._weight_is_finite(before, piece):
-                        last[j], begin[j] = piece, i
-                if not state:
-                    break
-        path, j = [], size
-        while j:
-            path.append(last[j])
-            j = begin[j]
+                        break
+            else:
+                dead.add(at)
+                at, before, steps = path.pop()
+                continue
+            path.append((at, before, steps))
+            at, before = end, piece
+            if end == size:
+                break
+            steps = self._steps(word, end)
         ids = self.ids
-        return [i for p in reversed(path) for i in ([ids[p]] if p in ids else [self.bytes[b] for b in p.encode()])]
+        pieces = [p for _, p, _ in path[1:]] + [before]
+        return [i for p in pieces for i in ([ids[p]] if p in ids else [self.bytes[b] for b in p.encode()])]
 
 
 class _Coder:
@@ -172,6 +187,7 @@ class _Coder:
         self.transducer = transducer
         self.words = re.compile(transducer.word)
         self.known: dict[str, bytes] = {}
+        self.earlier: dict[str, bytes] = {}
         self.held = 0
         self.length = np.array([len(s) for s in transducer.surface])
         self.begin = np.cumsum(self.length) - self.length
@@ -183,12 +199,14 @@ class _Coder:
             return b""
         words = self.words.findall(" " + text)
         for word in [w for w in set(words) if w not in self.known]:
-            self.known[word] = array("i", self.transducer.encode_word(word)).tobytes()
-            self.held += 150 + len(word) + len(self.known[word])
+            ids = self.earlier.get(word)
+            if ids is None:
+                ids = array("i", self.transducer.encode_word(word)).tobytes()
+            self.known[word] = ids
+            self.held += 150 + len(word) + len(ids)
         out = b"".join(map(self.known.__getitem__, words))
-        if self.held > KNOWN_BYTES:
-            self.known.clear()
-            self.held = 0
+        if self.held > KNOWN_BYTES:  # frequent words come back from the earlier ones
+            self.known, self.earlier, self.held = {}, self.known, 0
         return out
 
     def decode(self, ids: np.ndarray) -> bytes:
