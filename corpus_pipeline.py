@@ -14,9 +14,10 @@ from tallyloom.llm.lines import remove_shared_lines
 from tallyloom.llm.mixing import mixed_documents
 from tallyloom.llm.nearcopies import near_duplicates
 from tallyloom.llm.pieces import encode_texts
-from tallyloom.session import fresh_dir
+from tallyloom.session import checkpointed, fresh_dir
 
 
+SENT_ROWS = 1_000_000  # of one or two numbers each, 16 MB
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
@@ -51,13 +52,23 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     of these only one goes by its id, the others get numbers above all ids.
     """
     mark = F.xxhash64("text")
-    shared = docs.groupBy("doc_id").agg(F.min(mark).alias("first"), F.max(mark).alias("last")).where("first <> last").select(F.col("doc_id").alias("of"), "first")
+    repeated = _few(docs.groupBy("doc_id").agg(F.min(mark).alias("first"), F.count(F.lit(1)).alias("rows")).where("rows > 1").select(
+        F.col("doc_id").alias("of"), "first"))
     further = F.col("doc_id").isNull() | (F.col("first") != mark)
     number = F.lit(1 << 62) + F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 62))
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "doc_id", "text").join(shared, F.col("doc_id") == F.col("of"), "left")
-    rows = rows.select("row", F.when(further, number).otherwise(F.col("doc_id")).alias("doc_id"), "text")
-    copies = near_duplicates(rows.select("doc_id", "text")).where("not kept").select("doc_id")
-    return rows.join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id"]).select("row.*")
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "doc_id", "text").join(repeated, F.col("doc_id") == F.col("of"), "left")
+    rows = rows.select("row", F.when(further, number).otherwise(F.col("doc_id")).alias("doc_id"), "text", (further | F.col("of").isNotNull()).alias("again"))
+    copies = _few(near_duplicates(rows.select("doc_id", "text")).where("not kept").select("doc_id"))
+    kept = rows.select("row", "doc_id", F.coalesce("again", F.lit(False)).alias("again")).join(copies, "doc_id", "left_anti")
+    # Only rows that may have an equal one are shuffled to find it.
+    return kept.where("not again").select("row.*").union(kept.where("again").dropDuplicates(["doc_id"]).select("row.*"))
+
+
+def _few(ids: DataFrame) -> DataFrame:
+    """``ids``, computed once; sent to all tasks if they are at most ``SENT_ROWS``, so that
+    joining them shuffles no texts. With more of them, Spark chooses the join."""
+    known = checkpointed(ids)
+    return F.broadcast(known) if known.count() <= SENT_ROWS else known
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
