@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyloom.operators.components import connected_components
 from tallyloom.operators.dedup import distinct_rows
 from tallyloom.operators.keyvalue import latest_per_key, well_formed_pairs
-from tallyloom.operators.ordered import rank_within_groups, sessions, with_value_in_force
+from tallyloom.operators.ordered import sessions, with_value_in_force
 from tallyloom.plans.keyvalue import host_col
 from tallyloom.session import checkpointed
 from tallyloom.sources.tables import prop_lines, stream_events
@@ -76,23 +76,33 @@ def similar_host_configs(spark: SparkSession, folder: str, percent: int = 90) ->
         (F.col("members") - 1 + F.coalesce("others", F.lit(0))).alias("similar_hosts"), F.coalesce("family", "name").alias("family"))
 
 
+KEYS_TOGETHER = 256  # keys that are counted with each other in one go
+
+
 def setting_rules(spark: SparkSession, folder: str, hosts: int = 10, percent: int = 90) -> DataFrame:
     """Pairs of keys that at least ``hosts`` hosts set both, these being at least
     ``percent`` of the hosts that set the first one.
 
-    A key that follows from another is missing on few of its hosts. So it is looked
-    for only on as many hosts as may lack it and one more, those with the fewest keys.
+    Keys are dealt into parts and numbered there. Each host sends one row for every
+    two parts that it has keys of, and all hosts of two parts meet in one task. So
+    pairs of keys are first listed where they are counted, and never shuffled one
+    by one. One count serves both directions of a pair.
     """
     kept = host_settings(spark, folder).select("host", "key").distinct()
-    per_key = kept.groupBy("key").agg(F.count(F.lit(1)).alias("hosts")).where(F.col("hosts") >= hosts)
-    known = checkpointed(kept.join(per_key, "key"))
-    keys = known.groupBy("host").agg(F.count(F.lit(1)).alias("keys")).withColumn("part", F.xxhash64("host") % 1024)
-    ranked = rank_within_groups(known.join(keys, "host"), ["key"], ["keys", "part", "host"], F.struct("keys", "part"))
-    enough = F.ceil(F.greatest(F.col("hosts") * percent / 100, F.lit(hosts)))
-    places = ranked.where(F.col("rank") <= F.col("hosts") - enough + 1).select(F.col("key").alias("if_key"), "host")
-    then = known.select("host", F.col("key").alias("then_key"), F.col("hosts").alias("hosts_then"))
-    maybe = places.join(then, "host").where("if_key <> then_key").select("if_key", "then_key", "hosts_then").distinct()
-    having = known.select("host", F.col("key").alias("if_key"), F.col("hosts").alias("hosts_if"))
-    both = having.join(maybe, "if_key").join(then.drop("hosts_then"), ["host", "then_key"])
-    counted = both.groupBy("if_key", "then_key", "hosts_if", "hosts_then").agg(F.count(F.lit(1)).alias("hosts_both"))
-    return counted.where((F.col("hosts_both") >= hosts) & (F.col("hosts_both") * 100 >= F.col("hosts_if") * percent))
+    per_key = checkpointed(kept.groupBy("key").agg(F.count(F.lit(1)).alias("hosts")).where(F.col("hosts") >= hosts))
+    parts = per_key.count() // KEYS_TOGETHER + 1
+    together = per_key.groupBy(F.pmod(F.xxhash64("key"), F.lit(parts)).cast("int").alias("part")).agg(F.collect_list(F.struct("key", "hosts")).alias("keys"))
+    keys = checkpointed(together.select("part", F.posexplode("keys").alias("at", "k")).select("part", "at", "k.*"))
+    own = checkpointed(kept.join(keys.drop("hosts"), "key").groupBy("host", "part").agg(F.collect_list("at").alias("keys")))
+
+    a, b = (own.select("host", F.col("part").alias(f"part_{side}"), F.col("keys").alias(f"keys_{side}")) for side in "ab")
+    met = a.join(b, "host").where("part_a <= part_b").drop("host").repartition("part_a", "part_b")
+    pairs = met.select("part_a", "part_b", F.explode("keys_a").alias("at_a"), "keys_b").select("part_a", "part_b", "at_a", F.explode("keys_b").alias("at_b"))
+    both = pairs.where("part_a < part_b or at_a < at_b").groupBy("part_a", "part_b", "at_a", "at_b").agg(F.count(F.lit(1)).alias("hosts_both"))
+    named = both.where(F.col("hosts_both") >= hosts)
+    for side in "ab":
+        named = named.join(keys.select(*[F.col(c).alias(f"{c}_{side}") for c in keys.columns]), [f"part_{side}", f"at_{side}"])
+    ways = F.explode(F.array(*[
+        F.struct(F.col(f"key_{x}").alias("if_key"), F.col(f"key_{y}").alias("then_key"), F.col(f"hosts_{x}").alias("hosts_if"), F.col(f"hosts_{y}").alias("hosts_then"))
+        for x, y in ("ab", "ba")]))
+    return named.select(ways.alias("way"), "hosts_both").select("way.*", "hosts_both").where(F.col("hosts_both") * 100 >= F.col("hosts_if") * percent)

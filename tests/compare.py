@@ -74,3 +74,20 @@ def assert_same(df, con, sql: str) -> None:
         raise AssertionError(
             f"rows differ: spark {len(got)} vs duckdb {len(want)}; only in spark {extra}; only in duckdb {missing}"
         )
+
+
+def rows_shuffled(df) -> int:
+    """Runs ``df`` and returns how many rows its own plan (without the steps that
+    were checkpointed before) sent through shuffles."""
+    df.collect()
+
+    def below(node) -> int:
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            return below(node.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return below(node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if kind == "ShuffleExchangeExec" else 0
+        return own + sum(below(node.children().apply(i)) for i in range(node.children().size()))
+
+    return below(df._jdf.queryExecution().executedPlan())

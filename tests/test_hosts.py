@@ -4,6 +4,7 @@ import datetime as dt
 import random
 
 import pytest
+from compare import rows_shuffled
 
 from tallyloom.operators.ordered import sessions, with_value_in_force
 from tallyloom.plans import hosts
@@ -82,3 +83,19 @@ def test_rules_match_counts_of_all_pairs(spark, fleet):
         wanted = {(a, b, len(having[a]), len(having[b]), n) for (a, b), n in both.items() if n >= least and 100 * n >= percent * len(having[a])}
         out = [tuple(r) for r in hosts.setting_rules(spark, folder, least, percent).collect()]
         assert len(out) == len(wanted) and set(out) == wanted
+
+
+def test_rules_between_many_keys_shuffle_no_pair_for_each_host(spark, tmp_path):
+    """Made-up hosts that all set the same keys, so that every pair of keys is a rule."""
+    keys, fleet = 280, 12
+    lines = spark.range(keys * fleet).selectExpr(
+        "id as line_id", f"concat('/landing/config/h', id % {fleet}, '/d/app.properties') as file_path", "cast(id as int) as line_no",
+        f"concat('k', id div {fleet}, ' = 1') as line", "timestamp'2026-03-01' as file_ts")
+    lines.write.parquet(f"{tmp_path}/prop_lines.parquet")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with tables too large to broadcast
+    try:
+        out = hosts.setting_rules(spark, str(tmp_path))
+        assert rows_shuffled(out) < 3 * keys * keys
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert out.count() == keys * (keys - 1) and out.where(f"hosts_if <> {fleet} or hosts_then <> {fleet} or hosts_both <> {fleet}").isEmpty()
