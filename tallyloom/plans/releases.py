@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyloom.functions.text import decode_utf8, utc_day
+from tallyloom.functions.text import decode_utf8, token_array, utc_day
 from tallyloom.operators.dedup import distinct_rows
 from tallyloom.operators.keyvalue import latest_per_key
 from tallyloom.operators.ordered import total_before, with_previous
-from tallyloom.operators.tokens import remove_stopwords, tokenize
+from tallyloom.operators.tokens import remove_stopwords
 from tallyloom.plans.hosts import host_settings
-from tallyloom.session import checkpointed, spread
+from tallyloom.session import checkpointed
 from tallyloom.sources.tables import DEFAULT_STOP_LIST, stop_words, stream_events
 
 HOUR = 3_600_000_000  # microseconds
@@ -59,31 +59,27 @@ def release_new_words(
     ``hours`` after a change of its release, and in how many distinct events of
     that time. A host's first release changes nothing.
 
-    One pass finds when each host first sent each word. Only these first times
-    meet the changes, and only words found new meet the events again. Both joins
-    go by host and quarter of a day, so that a busy host is spread over tasks.
+    Whole events are shuffled by host and day, which also spreads a busy host.
+    There each word of a day becomes one row with the times of its events. Of these
+    rows only those near a word's first time on its host meet the changes.
     """
-    quarter = 6 * HOUR
+    span, day = hours * HOUR, 24 * HOUR
     changes = checkpointed(setting_changes(spark, folder, key).where("old_value is not null").select(
-        "host", "file_path", F.unix_micros("changed_at").alias("since"), (F.unix_micros("changed_at") + hours * HOUR).alias("until")))
-
-    def part(at: str) -> Column:
-        return F.floor(F.col(at) / quarter)
-
-    near = F.explode(F.sequence(part("since"), F.floor((F.col("until") - 1) / quarter))).alias("part")
+        "host", "file_path", F.unix_micros("changed_at").alias("since")))
     sent = stream_events(spark, folder).select(F.col("source").alias("host"), F.unix_micros("ts").alias("at"), "event_id", "body")
-    sent = sent.withColumn("part", part("at"))
-    stop = stop_words(spark, folder, list_path)
-
-    def words(events: DataFrame, *cols: str) -> DataFrame:
-        return remove_stopwords(tokenize(spread(events).select(*cols, decode_utf8("body").alias("text")), keep=cols), stop)
-
-    first = words(sent.join(changes.select("host").distinct(), "host", "left_semi"), "host", "at").groupBy("host", "word").agg(F.min("at").alias("first"))
-    periods = changes.select("*", near)
-    fresh = first.withColumn("part", part("first")).join(periods, ["host", "part"]).where("first >= since and first < until")
-    after = words(sent.join(periods.select("host", "part").distinct(), ["host", "part"], "left_semi"), "host", "part", "at", "event_id").distinct()
-    found = after.join(fresh.select("host", "word", "file_path", "since", "until", near), ["host", "word", "part"]).where("at < until")
-    return found.groupBy("file_path", "word", "host").agg(F.count(F.lit(1)).alias("events"))
+    sent = sent.join(changes.select("host").distinct(), "host", "left_semi").withColumn("day", F.floor(F.col("at") / day)).repartition("host", "day")
+    once = sent.dropDuplicates(["host", "day", "event_id"])
+    held = once.select("host", "day", "at", F.explode(F.array_distinct(token_array(decode_utf8("body")))).alias("word"))
+    daily = remove_stopwords(held, stop_words(spark, folder, list_path)).groupBy("host", "day", "word").agg(F.collect_list("at").alias("times"))
+
+    of_word = Window.partitionBy("host", "word")
+    begun = daily.withColumn("first", F.min(F.array_min("times")).over(of_word)).where(F.array_min("times") < F.col("first") + span)
+    words = begun.groupBy("host", "word", "first").agg(F.flatten(F.collect_list("times")).alias("times")).withColumn("part", F.floor(F.col("first") / span))
+    own = F.floor(F.col("since") / span)
+    near = changes.withColumn("part", F.explode(F.array(own, own + 1)))
+    fresh = words.join(near, ["host", "part"]).where((F.col("first") >= F.col("since")) & (F.col("first") < F.col("since") + span))
+    events = F.size(F.filter("times", lambda at: at < F.col("since") + span)).cast("long")
+    return fresh.select("file_path", "word", "host", events.alias("events"))
 
 
 def release_rollout_daily(spark: SparkSession, folder: str, key: str = "app.release") -> DataFrame:
