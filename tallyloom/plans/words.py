@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from tallyloom.functions.text import decode_utf8, length_of, line_array, token_array, utc_day
 from tallyloom.functions.unicode import normalize_words
 from tallyloom.operators.dedup import distinct_rows
-from tallyloom.operators.ordered import rank_within_groups
 from tallyloom.operators.tokens import (
     blank_stopwords,
     count_words,
@@ -232,6 +231,19 @@ def event_keywords(spark: SparkSession, folder: str, k: int = 10, list_path: str
     return top_k_per_group(scored, k, ("event_id",), count_col="score")
 
 
+ID_RANGE = 100_000  # ids whose postings are gathered together
+
+
+def postings(spark: SparkSession, folder: str, list_path: str | None) -> DataFrame:
+    """(word, part, ids): the ascending distinct ids of the events that hold a word,
+    one row for each range of ids. Every task gathers its own ids before the shuffle,
+    which so carries each word once for many ids."""
+    text = event_text(spark, folder)
+    held = text.select("event_id", F.explode(F.array_distinct(token_array("text"))).alias("word"))
+    kept = remove_stopwords(held, stop_words(spark, folder, list_path))
+    return kept.groupBy("word", F.floor(F.col("event_id") / ID_RANGE).alias("part")).agg(F.array_sort(F.collect_set("event_id")).alias("ids"))
+
+
 def inverted_index(spark: SparkSession, folder: str, list_path: str | None = DEFAULT_STOP_LIST) -> DataFrame:
     """Word -> ascending distinct event ids whose body holds it.
 
@@ -243,7 +255,6 @@ def inverted_index(spark: SparkSession, folder: str, list_path: str | None = DEF
 
 
 POSTING_BLOCK = 10_000
-ID_RANGE = 100_000  # ids that are numbered together
 
 
 def inverted_index_blocks(
@@ -252,13 +263,19 @@ def inverted_index_blocks(
     """Word -> event ids in blocks of at most ``block_size`` ascending ids.
 
     Block ``b`` of a word holds its ids ranked b*block_size+1 to
-    (b+1)*block_size. Ids are numbered within ranges of ids, so a word found in
-    most events is cut into many bounded rows and many tasks.
+    (b+1)*block_size. Ids are gathered within ranges of ids, which are then cut
+    where blocks end, so a word found in most events is spread over many bounded
+    rows and many tasks.
     """
-    pairs = kept_tokens(spark, folder, list_path, ("event_id",)).distinct()
-    ranked = rank_within_groups(pairs, ["word"], ["event_id"], F.floor(F.col("event_id") / ID_RANGE), out="_rank")
-    blocks = ranked.withColumn("block", ((F.col("_rank") - 1) / F.lit(block_size)).cast("int"))
-    return blocks.groupBy("word", "block").agg(F.array_sort(F.collect_list("event_id")).alias("event_ids"))
+    ranges = postings(spark, folder, list_path).withColumn("n", F.size("ids"))
+    earlier = Window.partitionBy("word").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    placed = ranges.join(ranges.select("word", "part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before")), ["word", "part"])
+    first, last = F.floor(F.col("before") / block_size), F.floor((F.col("before") + F.col("n") - 1) / block_size)
+    cut = placed.withColumn("block", F.explode(F.sequence(first, last).cast("array<int>")))
+    start = F.greatest(F.col("block").cast("long") * block_size - F.col("before"), F.lit(0))
+    end = F.least((F.col("block").cast("long") + 1) * block_size - F.col("before"), F.col("n"))
+    pieces = cut.select("word", "block", F.slice("ids", (start + 1).cast("int"), (end - start).cast("int")).alias("ids"))
+    return pieces.groupBy("word", "block").agg(F.array_sort(F.flatten(F.collect_list("ids"))).alias("event_ids"))
 
 
 def word_bigram_count(spark: SparkSession, folder: str) -> DataFrame:
