@@ -247,11 +247,11 @@ def postings(spark: SparkSession, folder: str, list_path: str | None) -> DataFra
 def inverted_index(spark: SparkSession, folder: str, list_path: str | None = DEFAULT_STOP_LIST) -> DataFrame:
     """Word -> ascending distinct event ids whose body holds it.
 
-    Pairs are de-duplicated (partially, per task) before the postings of a
-    word are gathered, so a posting list holds each event once.
+    The ids of a word come in sorted ranges, so that the last step only puts
+    arrays one after the other.
     """
-    pairs = kept_tokens(spark, folder, list_path, ("event_id",)).distinct()
-    return pairs.groupBy("word").agg(F.array_sort(F.collect_list("event_id")).alias("event_ids"))
+    ranges = F.array_sort(F.collect_list(F.struct("part", "ids")))
+    return postings(spark, folder, list_path).groupBy("word").agg(F.flatten(ranges["ids"]).alias("event_ids"))
 
 
 POSTING_BLOCK = 10_000
