@@ -130,20 +130,36 @@ def frequent_phrases(spark: SparkSession, folder: str, percent: float = 1.0) ->
     Sequences grow by one word per step. A sequence can only be frequent if both the
     one without its last and the one without its first word are, so each step looks
     only where two frequent ones overlap. There are at most 100 / ``percent`` frequent
-    sequences of one length per word of a mean event, however large the log is.
+    sequences of one length per word of a mean event, however large the log is. Only
+    pairs of words that occur often enough are shuffled by event.
     """
-    events = checkpointed(distinct_rows(stream_events(spark, folder).select("event_id", "body")).select("event_id", token_array(decode_utf8("body")).alias("words")))
+    events = checkpointed(distinct_rows(stream_events(spark, folder).select("event_id", "body")).select("event_id", decode_utf8("body").alias("text")))
     enough = max(2, math.ceil(events.count() * percent / 100))
     in_event = Window.partitionBy("event_id").orderBy("at")
-    found = events.select("event_id", F.posexplode("words").alias("at", "word")).select("event_id", "at", F.xxhash64("word").alias("id"), F.lit(None).cast("long").alias("first"), F.lit(None).cast("long").alias("second"))
-    longest, words = [], 1
+
+    def common(ids: DataFrame) -> DataFrame:
+        return F.broadcast(checkpointed(ids.groupBy("id").agg(F.count(F.lit(1)).alias("events")).where(F.col("events") >= enough).select("id")))
+
+    hashed = events.select("event_id", F.transform(token_array("text"), lambda w: F.xxhash64(w)).alias("ids"))
+    single = common(hashed.select(F.explode(F.array_distinct("ids")).alias("id")))
+    neighbours = F.zip_with("ids", F.slice("ids", F.lit(2), F.size("ids")), lambda a, b: F.struct(a.alias("first"), b.alias("second")))
+
+    def of_common_words(pairs: DataFrame) -> DataFrame:
+        for side in ("first", "second"):
+            pairs = pairs.join(single.withColumnRenamed("id", side), side, "left_semi")
+        return pairs.withColumn("id", F.xxhash64("first", "second"))
+
+    placed = of_common_words(hashed.select("event_id", F.posexplode(neighbours).alias("at", "p")).select("event_id", "at", "p.*"))
+    # A pair found in enough events occurs at least as often; the loop below counts its events.
+    found = checkpointed(placed.join(common(placed), "id", "left_semi").select("event_id", "at", "id", "first", "second"))
+    longest, words = [], 2
     before = None
     while True:
         # One occurrence per event counts; the least one serves as the example.
         once = found.groupBy("event_id", "id").agg(F.min("at").alias("at"), F.any_value("first").alias("first"), F.any_value("second").alias("second"))
         example = F.min(F.struct("event_id", "at")).alias("example")
         frequent = checkpointed(once.groupBy("id").agg(F.count(F.lit(1)).alias("events"), example, F.any_value("first").alias("first"), F.any_value("second").alias("second")).where(F.col("events") >= enough))
-        if before is not None and words > 2:
+        if before is not None:
             inside = frequent.select(F.col("first").alias("id")).union(frequent.select("second"))
             longest.append(before.join(inside, "id", "left_anti").select("example", "events", F.lit(words - 1).alias("words")))
         if frequent.isEmpty():
@@ -159,4 +175,4 @@ def frequent_phrases(spark: SparkSession, folder: str, percent: float = 1.0) ->
     for more in longest[1:]:
         all_found = all_found.union(more)
     named = all_found.select("example.event_id", "example.at", F.col("words").alias("n"), "events").join(events, "event_id")
-    return named.select(F.array_join(F.slice("words", F.col("at") + 1, F.col("n")), " ").alias("phrase"), F.col("n").alias("words"), "events")
+    return named.select(F.array_join(F.slice(token_array("text"), F.col("at") + 1, F.col("n")), " ").alias("phrase"), F.col("n").alias("words"), "events")
