@@ -6,6 +6,7 @@ import itertools
 import math
 import random
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -98,6 +99,19 @@ def test_phrases_match_counts_of_all_runs_of_words(spark, log):
         assert len(out) == len(wanted) and set(out) == wanted
 
 
+def test_rare_pairs_of_common_words_are_not_written(spark, log):
+    rng = random.Random(3)
+    rows = [(i, 0, " ".join(f"w{rng.randrange(200)}" for _ in range(100))) for i in range(400)]
+    kept = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+
+    def written():
+        return sum(f.stat().st_size for f in kept.rglob("*") if f.is_file())
+
+    folder, before = log(rows), written()
+    vocabulary.frequent_phrases(spark, folder).collect()
+    assert 0 < written() - before < 4 * sum(len(text) for _, _, text in rows)
+
+
 def test_no_events(spark, log):
     folder = log([(1, 0, None)])
     for job in (vocabulary.word_misspellings, vocabulary.word_bursts, vocabulary.frequent_phrases):
