@@ -30,7 +30,7 @@ from tallyloom.operators.tokens import (
     top_k,
     top_k_per_group,
 )
-from tallyloom.session import spread
+from tallyloom.session import checkpointed, spread
 from tallyloom.sources.tables import DEFAULT_STOP_LIST, stop_lists, stop_words, stream_events
 
 
@@ -212,23 +212,35 @@ def word_document_frequency(spark: SparkSession, folder: str, list_path: str | N
     return kept.groupBy("word").agg(F.sum("first").cast("bigint").alias("events"), F.sum("copies").cast("bigint").alias("cnt"))
 
 
+TASK_BYTES = 8_000_000  # text whose words one task counts
+COMMON = 5  # a word is common if more events than this, times the number of tasks, hold it
+
+
 def event_keywords(spark: SparkSession, folder: str, k: int = 10, list_path: str | None = DEFAULT_STOP_LIST) -> DataFrame:
     """The ``k`` non-stop words that set each event apart from the rest of the
     log: (event_id, rank, word, score), score being the word's occurrences in
     the event times ln(events / events with the word), to 6 decimals.
 
-    Copies of an event are folded by one shuffle on its id, and its words are
-    counted where it then lies. Only the words' event counts, pre-counted in
-    every task, and the join with them move data again.
+    Copies of an event are folded first. The number of tasks follows the amount of
+    text, so that a task's memory does not grow with the log. How many events hold a
+    common word is broadcast, and only the best ``k`` common words of an event move on.
+    All others are joined by a shuffle, in which no single word can fill a task.
     """
     events = stream_events(spark, folder).select("event_id", "body")
-    total = events.agg(F.count_distinct("event_id")).scalar()
-    text = distinct_rows(spread(events)).select("event_id", decode_utf8("body").alias("text"))
-    per_event = count_words(remove_stopwords(tokenize(text, keep=("event_id",)), stop_words(spark, folder, list_path)), ("event_id",))
-    holding = per_event.groupBy("word").agg(F.count(F.lit(1)).alias("events"))
-    scored = per_event.join(holding, "word").select(
-        "event_id", "word", F.round(F.col("cnt") * F.log(total / F.col("events")), 6).alias("score"))
-    return top_k_per_group(scored, k, ("event_id",), count_col="score")
+    text = checkpointed(distinct_rows(spread(events)).select("event_id", decode_utf8("body").alias("text")))
+    total, size = text.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+    tasks = max(spark.sparkContext.defaultParallelism, size // TASK_BYTES + 1)
+    stop = stop_words(spark, folder, list_path)
+    held = remove_stopwords(text.select(F.explode(F.array_distinct(token_array("text"))).alias("word")), stop)
+    holding = checkpointed(held.groupBy("word").agg(F.count(F.lit(1)).alias("events")))
+    common = F.broadcast(holding.where(F.col("events") > COMMON * tasks))
+    kept = remove_stopwords(tokenize(text.repartition(tasks, "event_id"), keep=("event_id",)), stop)
+    score = F.round(F.col("cnt") * F.log(F.lit(total) / F.col("events")), 6).alias("score")
+    in_common = count_words(kept.join(common, "word"), ("event_id", "events")).select("event_id", "word", score)
+    others = count_words(remove_stopwords(kept, common.select("word")), ("event_id",)).repartition(tasks, "word")
+    scored = others.join(holding.repartition(tasks, "word"), "word").select("event_id", "word", score)
+    best_common = top_k_per_group(in_common, k, ("event_id",), count_col="score").drop("rank")
+    return top_k_per_group(best_common.unionByName(scored).repartition(tasks, "event_id"), k, ("event_id",), count_col="score")
 
 
 ID_RANGE = 100_000  # ids whose postings are gathered together

@@ -89,6 +89,17 @@ def test_keywords_ignore_redelivered_copies(spark, folder):
         (1, 1, "data", 3.89182), (1, 2, "Data", 1.94591), (2, 1, "late", 3.89182), (6, 1, "more", 1.252763)]
 
 
+@pytest.mark.parametrize("common", [0, 1])
+def test_keywords_take_more_tasks_for_more_text(spark, folder, monkeypatch, common):
+    # All words are common with 0, none with 1.
+    expected = rows(words.event_keywords(spark, folder, 2, LIST), "event_id", "rank", "word", "score")
+    monkeypatch.setattr(words, "TASK_BYTES", 1)
+    monkeypatch.setattr(words, "COMMON", common)
+    job = words.event_keywords(spark, folder, 2, LIST)
+    assert job.rdd.getNumPartitions() > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert rows(job, "event_id", "rank", "word", "score") == expected
+
+
 @pytest.fixture(scope="module")
 def with_stores(spark, folder):
     # Two keys whose bad bytes decode alike, and one count of the wrong length.
