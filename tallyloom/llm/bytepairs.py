@@ -1,10 +1,9 @@
-"""Byte-level byte-pair encoding with the tokenizers library, and the way back.
+"""Byte-level byte-pair encoding with the tiktoken library, and the way back.
 
-The library works on characters, so each of the 256 bytes stands for a printable
-character of its own. A vocabulary given as ranks of byte strings is written in
-these characters once, on the driver; tasks get the finished tokenizer as text.
-Decoding turns the characters back into bytes and joins them before it reads
-UTF-8, since a character may be split over several tokens.
+A text is cut at white space first, so that each distinct word is encoded once
+and then looked up. What an id stands for comes from tables over all ids: its
+bytes, and how many characters begin in it. Decoding joins the bytes before it
+reads UTF-8, since a character may be split over several tokens.
 """
 
 from __future__ import annotations
@@ -16,89 +15,88 @@ from array import array
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField
-from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 
 from tallyloom.llm.arrow import add_columns, arrays_of
 
 # The pattern that goes with the rank file: contractions, letters, digits, other signs, white space.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-# White space after another character always opens a new match, so a text may be cut there.
+# Words are cut as the pattern cuts white space: before the last white space in front of
+# another character. Inside a word, the pattern therefore needs no look ahead, for which
+# the library would run out of stack on very long runs of white space.
 SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-WORD = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
+WORD = re.compile(f"[{SPACE}]?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])")
+INSIDE_WORDS = PATTERN.replace(r"|\s+(?!\S)", "")
 KNOWN_WORDS = 200_000  # words with their ids that a worker remembers before it starts afresh
 LONG_WORD = 64  # characters of the longest word that it remembers
-AT_ONCE = 1_000  # words that the library encodes together
 
 
-def byte_characters() -> list[str]:
-    """The character that stands for each byte: printable Latin-1 characters for
-    themselves, the others in order from U+0100."""
-    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
-    free = iter(range(0x100, 0x200))
-    return [chr(b if b in printable else next(free)) for b in range(256)]
+def tokenizer_of_ranks(rank_file: str) -> bytes:
+    """A tokenizer as tasks get it: lines of base64 bytes and rank.
 
-
-def tokenizer_of_ranks(rank_file: str, pattern: str = PATTERN) -> str:
-    """A tokenizer of the library, as JSON, for lines of base64 bytes and rank.
-
-    Two neighbours merge whenever their joined bytes have a rank, lowest rank
-    first, so every cut of a token into two tokens is one of its merges.
+    Two neighbours merge whenever their joined bytes have a rank, lowest rank first.
     """
     with open(rank_file, "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    to_text = {b: c for b, c in enumerate(byte_characters())}
-    name = {token: token.decode("latin-1").translate(to_text) for token in ranks}
-    merges = [(name[token[:i]], name[token[i:]]) for token in sorted(ranks, key=ranks.__getitem__)
-              for i in range(1, len(token)) if token[:i] in ranks and token[i:] in ranks]
-    tokenizer = Tokenizer(models.BPE(vocab={name[t]: r for t, r in ranks.items()}, merges=merges, ignore_merges=True))
-    tokenizer.pre_tokenizer = pre_tokenizers.Sequence([
-        pre_tokenizers.Split(Regex(pattern), "isolated"), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
-    return tokenizer.to_str()
+        return lines.read()
+
+
+def _ranks(saved: bytes) -> dict[bytes, int]:
+    return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, saved.splitlines())}
+
+
+def _bytes_of_ids(ranks: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
+    """(all tokens' bytes in the order of their ids, where each id's bytes begin
+    and the last ones end)."""
+    surface = {i: token for token, i in ranks.items()}
+    table = [surface.get(i, b"") for i in range(max(surface) + 1)]
+    return np.frombuffer(b"".join(table), np.uint8), np.cumsum([0] + [len(t) for t in table])
 
 
 class _Coder:
     """A tokenizer loaded in a worker, and the words it met."""
 
-    def __init__(self, saved: str):
-        self.tokenizer = Tokenizer.from_str(saved)
-        self.known: dict[str, tuple[bytes, bytes]] = {}
+    def __init__(self, saved: bytes):
+        ranks = _ranks(saved)
+        self.tokenizer = tiktoken.Encoding("ranks", pat_str=INSIDE_WORDS, mergeable_ranks=ranks, special_tokens={})
+        self.known: dict[str, bytes] = {}
+        surface, begins = _bytes_of_ids(ranks)
+        first = np.concatenate([[0], np.cumsum(surface & 0xC0 != 0x80)])  # characters that begin before each byte
+        self.characters = np.diff(first[begins])
+        # A token that starts inside a character has the start of that character.
+        self.back = (np.append(surface, 0)[begins[:-1]] & 0xC0 == 0x80).astype(np.int64)
 
     def encode(self, text: str) -> tuple[bytes, bytes]:
-        """Ids, and the characters from the start of each token to the start of
-        the next, both as 32-bit integers."""
+        """Ids, and the position of the first character of each token, both as 32-bit integers."""
         words = WORD.findall(text)
-        new = list({w for w in words if w not in self.known})
-        for first in range(0, len(new), AT_ONCE):
-            part = new[first : first + AT_ONCE]
-            for word, found in zip(part, self.tokenizer.encode_batch(part, add_special_tokens=False), strict=True):
-                starts = [begin for begin, _ in found.offsets]
-                steps = map(int.__sub__, starts[1:] + [len(word)], starts)
-                self.known[word] = array("i", found.ids).tobytes(), array("i", steps).tobytes()
-        pairs = list(map(self.known.__getitem__, words))
+        new = set(words).difference(self.known)
+        for word in new:
+            self.known[word] = array("i", self.tokenizer.encode_ordinary(word)).tobytes()
+        ids = b"".join(map(self.known.__getitem__, words))
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
         else:
             for word in new:
                 if len(word) > LONG_WORD:
                     del self.known[word]
-        return b"".join([ids for ids, _ in pairs]), b"".join([steps for _, steps in pairs])
+        tokens = np.frombuffer(ids, np.int32)
+        characters = self.characters[tokens]
+        return ids, (np.cumsum(characters) - characters - self.back[tokens]).astype(np.int32).tobytes()
 
 
 # Workers outlive their tasks, and so does the tokenizer that they loaded.
-_coders: dict[str, _Coder] = {}
+_coders: dict[bytes, _Coder] = {}
 
 
-def _coder(saved: str) -> _Coder:
+def _coder(saved: bytes) -> _Coder:
     if saved not in _coders:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         _coders.clear()
         _coders[saved] = _Coder(saved)
     return _coders[saved]
 
 
-def _saved(rank_file: str | None) -> str:
+def _saved(rank_file: str | None) -> bytes:
     return tokenizer_of_ranks(rank_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
 
 
@@ -121,32 +119,21 @@ def encode_bytes(documents: DataFrame, rank_file: str | None = None, text: str =
         found = [None if value is None else coder.encode(value) for value in batch.to_pylist()]
         ends = np.cumsum([0] + [0 if f is None else len(f[0]) // 4 for f in found])
         offsets = pa.array(ends.astype(np.int32), mask=np.array([f is None for f in found] + [False]))
-        ids, steps = (np.frombuffer(b"".join([f[i] for f in found if f is not None]), np.int32) for i in (0, 1))
-        passed = np.concatenate([[0], np.cumsum(steps)])
-        starts = passed[:-1] - np.repeat(passed[ends[:-1]], np.diff(ends))
-        lists = [pa.ListArray.from_arrays(offsets, pa.array(values)) for values in (ids, starts.astype(np.int32))]
+        ids, starts = (np.frombuffer(b"".join([f[i] for f in found if f is not None]), np.int32) for i in (0, 1))
+        lists = [pa.ListArray.from_arrays(offsets, pa.array(values)) for values in (ids, starts)]
         return [*lists, pa.array([f and f[0] for f in found], pa.binary())]
 
     numbers = ArrayType(IntegerType())
     return add_columns(documents, text, [StructField("token_ids", numbers), StructField("token_starts", numbers), StructField("packed_ids", BinaryType())], encode)
 
 
-def _bytes_of_ids(saved: str) -> tuple[np.ndarray, np.ndarray]:
-    """(all tokens' bytes in the order of their ids, where each id's bytes begin
-    and the last ones end)."""
-    to_byte = {c: b for b, c in enumerate(byte_characters())}
-    surface = {i: bytes(map(to_byte.__getitem__, token)) for token, i in Tokenizer.from_str(saved).get_vocab().items()}
-    table = [surface.get(i, b"") for i in range(max(surface) + 1)]
-    return np.frombuffer(b"".join(table), np.uint8), np.cumsum([0] + [len(t) for t in table])
-
-
 def decode_bytes(encoded: DataFrame, rank_file: str | None = None, ids: str = "token_ids") -> DataFrame:
     """``encoded`` with ``decoded``, the bytes of its token ids.
 
     Cast to string, they are the text; ids cut inside a character leave bytes
     that are not UTF-8. Null ids give null, ids outside the vocabulary an error.
     """
-    surface, begins = _bytes_of_ids(_saved(rank_file))
+    surface, begins = _bytes_of_ids(_ranks(_saved(rank_file)))
 
     def decode_one(ids: np.ndarray) -> bytes:
         length = begins[ids + 1] - begins[ids]

@@ -4,10 +4,12 @@ import base64
 import hashlib
 import os
 import random
+import time
 
 import numpy as np
 import pytest
 import tiktoken
+from tokenizers import Tokenizer
 
 from tallyloom.llm import bytepairs, jobs
 
@@ -52,6 +54,38 @@ def test_a_worker_forgets_words_without_changing_ids(library, monkeypatch):
             assert len(coder.known) <= 20
 
 
+def test_same_ids_as_another_library():
+    other = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    other.encode_special_tokens = True
+    coder = bytepairs._Coder(bytepairs.tokenizer_of_ranks(RANKS))
+    for text in texts():
+        if text:
+            assert np.frombuffer(coder.encode(text)[0], np.int32).tolist() == other.encode(text, add_special_tokens=False).ids
+
+
+def test_very_long_runs_of_white_space():
+    coder = bytepairs._Coder(bytepairs.tokenizer_of_ranks(RANKS))
+    for text in (" " * 1_500_000 + "end", "start" + "\n" * 1_500_000):
+        ids, starts = (np.frombuffer(x, np.int32) for x in coder.encode(text))
+        surface, begins = bytepairs._bytes_of_ids(bytepairs._ranks(bytepairs.tokenizer_of_ranks(RANKS)))
+        assert b"".join(surface[begins[i] : begins[i + 1]].tobytes() for i in ids).decode() == text
+        assert starts.tolist() == np.cumsum([0, *(begins[ids + 1] - begins[ids])])[:-1].tolist()
+
+
+def test_new_words_take_little_longer_than_the_library(library):
+    rng = random.Random(6)
+    text = " ".join("".join(rng.choices("etaoinshr", k=9)) for _ in range(50_000))
+
+    def seconds(encode):
+        start = time.process_time()
+        encode(text)
+        return time.process_time() - start
+
+    saved = bytepairs.tokenizer_of_ranks(RANKS)
+    own = min(seconds(bytepairs._Coder(saved).encode) for _ in range(3))
+    assert own < 10 * min(seconds(library.encode_ordinary) for _ in range(3))
+
+
 def test_digests_of_a_table(spark, library, tmp_path):
     rows = [(1, "Some words, é"), (1, "Some words, é"), (None, None), (3, "")]
     spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
