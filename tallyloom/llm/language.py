@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, BooleanType, DoubleType, StringType, StructField
 
 from tallyloom.llm.arrow import add_columns
-from tallyloom.llm.wordhash import slices
+from tallyloom.llm.wordhash import byte_slices
 
 DIMENSIONS = 2048
 NGRAMS = (1, 2, 3)
@@ -35,11 +35,10 @@ _FOLD[128:] = np.arange(128, 256)
 
 def _vectors(texts: pa.Array) -> Iterator[np.ndarray]:
     """n-gram counts, a row per text, for up to 256 texts at a time."""
-    for words in slices(texts):
-        folded = _FOLD[words.data]
-        for first in range(0, len(words), _TEXTS_AT_ONCE):
-            edges = words.text_start[first : first + _TEXTS_AT_ONCE + 1]
-            part = folded[edges[0] : edges[-1]]
+    for _, data, text_start in byte_slices(texts):
+        for first in range(0, len(text_start) - 1, _TEXTS_AT_ONCE):
+            edges = text_start[first : first + _TEXTS_AT_ONCE + 1]
+            part = _FOLD[data[edges[0] : edges[-1]]]
             row = np.repeat(np.arange(len(edges) - 1, dtype=np.int64), np.diff(edges)) * DIMENSIONS
             counts = np.zeros((len(edges) - 1) * DIMENSIONS, dtype=np.int64)
             gram = np.zeros(len(part), dtype=np.uint32)
@@ -146,16 +145,18 @@ def identify_language(documents: DataFrame, model: LanguageModel | None, text: s
     language of the nearest centroid, even if they are rejected as too far.
     """
     fields = [StructField("lang_pred", StringType()), StructField("score", DoubleType()), StructField("rejected", BooleanType())]
-    readable = documents.withColumn("_letters", F.when(F.col(text).rlike(r"\p{L}"), F.col(text)))
+    # Only a flag goes along with each text, not a second copy of it.
+    readable = documents.withColumn("_letters", F.col(text).rlike(r"\p{L}"))
 
     def classify(batch: pa.Array) -> list[pa.Array]:
-        known = batch.is_valid().to_numpy(zero_copy_only=False)
         if model is None:
-            known = np.zeros(len(batch), dtype=bool)
-            k, cosine, far = np.zeros(len(batch), dtype=np.int64), np.zeros(len(batch)), known
-        else:
-            k, cosine, far = model.classify(batch)
-        names = np.array([*(model.languages if model else []), UNDETERMINED], dtype=object)
-        return [pa.array(names[np.where(known, k, -1)], pa.string()), pa.array(np.where(known, cosine, 0.0)), pa.array(far | ~known)]
-
-    return add_columns(readable, "_letters", fields, classify).drop("_letters")
+            return [pa.nulls(len(batch), pa.string()), pa.nulls(len(batch), pa.float64()), pa.nulls(len(batch), pa.bool_())]
+        k, cosine, far = model.classify(batch)
+        return [pa.array(np.array(model.languages, dtype=object)[k], pa.string()), pa.array(cosine), pa.array(far)]
+
+    found = add_columns(readable, text, fields, classify)
+    known = F.col("_letters") if model else F.lit(False)
+    return found.withColumns({
+        "lang_pred": F.when(known, F.col("lang_pred")).otherwise(UNDETERMINED),
+        "score": F.when(known, F.col("score")).otherwise(0.0),
+        "rejected": F.when(known, F.col("rejected")).otherwise(True)}).drop("_letters")

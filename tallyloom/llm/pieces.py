@@ -35,7 +35,7 @@ from tallyloom.llm.arrow import add_columns
 
 SPACE = "▁"  # stands for a space in pieces
 KNOWN_PAIRS = 1_000_000  # weights that a worker remembers before it starts afresh
-KNOWN_BYTES = 64 << 20  # the same for encoded words, with about 150 bytes of overhead each
+KNOWN_BYTES = 32 << 20  # the same for encoded words, with about 150 bytes of overhead each
 
 
 class PieceTransducer:

@@ -113,10 +113,11 @@ def run_starts(words: Words, n: int) -> np.ndarray:
     return text[: len(text) - n + 1] == text[n - 1 :]
 
 
-def slices(texts: pa.Array, lower: bool = False) -> Iterator[Words]:
-    """Split a batch of texts into slices of bounded size and find their words.
+def byte_slices(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Split a batch of texts into slices of bounded size: row of the first text,
+    the slice's bytes, and where each text begins (one more entry ends the last).
 
-    Null texts count as empty. ``lower``: fold A-Z to a-z first.
+    Null texts count as empty.
     """
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
@@ -129,11 +130,19 @@ def slices(texts: pa.Array, lower: bool = False) -> Iterator[Words]:
     first = 0
     while first < len(texts):
         last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + SLICE_BYTES, side="right")) - 1)
-        part = everything[offsets[first] : offsets[last]]
-        yield _words(first, _LOWER[part] if lower else part, offsets[first : last + 1] - offsets[first])
+        yield first, everything[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first]
         first = last
 
 
+def slices(texts: pa.Array, lower: bool = False) -> Iterator[Words]:
+    """The words of a batch of texts, a slice of bounded size at a time.
+
+    Null texts count as empty. ``lower``: fold A-Z to a-z first.
+    """
+    for first, data, text_start in byte_slices(texts):
+        yield _words(first, _LOWER[data] if lower else data, text_start)
+
+
 def _words(first: int, data: np.ndarray, text_start: np.ndarray) -> Words:
     inside = ~SEPARATOR[data]
     # A text's first byte starts a word even when the text before ends in one.

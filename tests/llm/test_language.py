@@ -2,6 +2,7 @@
 
 import random
 
+from tallyloom.llm import language
 from tallyloom.llm.language import fit_language_model, identify_language
 
 # Frequent words of three languages, strung together at random for the tests.
@@ -59,3 +60,17 @@ def test_no_labelled_text(spark):
     assert fit_language_model(empty) is None
     docs = spark.createDataFrame([(1, "some text", None)], "doc_id long, text string, lang string")
     assert [(r.lang_pred, r.rejected) for r in identify_language(docs, None).collect()] == [("und", True)]
+
+
+def test_each_text_is_sent_to_the_workers_once(spark, monkeypatch):
+    sent = []
+
+    def noted(df, *others):
+        sent.append([f.name for f in df.schema if f.dataType.simpleString() == "string"])
+        return add_columns(df, *others)
+
+    add_columns = language.add_columns
+    monkeypatch.setattr(language, "add_columns", noted)
+    docs = spark.createDataFrame([(1, "some text"), (2, None)], "doc_id long, text string")
+    assert [r.lang_pred for r in identify_language(docs, None).collect()] == ["und", "und"]
+    assert sent == [["text"]]
